@@ -139,7 +139,7 @@ def resolve_team(df: DataFrame, url: Column, out_col: str, teams: DataFrame) ->
 
 
 # --------------------------------------------------------------------------------------------
-# Events, athletes and game selection (N1-N3)
+# Events, athletes and game selection
 # --------------------------------------------------------------------------------------------
 
 def game_events(docs: DataFrame, teams: DataFrame) -> DataFrame:
@@ -259,7 +259,7 @@ def number_in_order(df: DataFrame, order: list[str], out_col: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------------------------
-# Plays, participants and statistics (N4-N12)
+# Plays, participants and statistics
 # --------------------------------------------------------------------------------------------
 
 def _parsed_plays(docs: DataFrame) -> DataFrame:
@@ -478,7 +478,7 @@ def team_stat_totals(facts: DataFrame, by_play: bool = False) -> DataFrame:
 
 
 # --------------------------------------------------------------------------------------------
-# Play index pages (resolve refs) and the play-fact refresh (N13)
+# Play index pages (resolve refs) and the play-fact refresh
 # --------------------------------------------------------------------------------------------
 
 def resolve_play_refs(docs: DataFrame) -> DataFrame:
@@ -546,7 +546,7 @@ def refresh_play_facts(spark: SparkSession, docs: DataFrame, teams: DataFrame, f
 
 
 # --------------------------------------------------------------------------------------------
-# Salary files (N14)
+# Salary files
 # --------------------------------------------------------------------------------------------
 
 def _csv_fields(line: Column) -> Column:
@@ -661,7 +661,7 @@ def ingest_salary_inbox(spark: SparkSession, lines: DataFrame, folder: str, as_o
 
 
 # --------------------------------------------------------------------------------------------
-# Team names, injury pages, depth charts and stat tables (N15-N18)
+# Team names, injury pages, depth charts and stat tables
 # --------------------------------------------------------------------------------------------
 
 def _squash(col: Column) -> Column:
@@ -830,7 +830,7 @@ def stat_tables(pages: DataFrame, id_col: str = "page_id", html_col: str = "html
 
 
 # --------------------------------------------------------------------------------------------
-# Player pool (N19) and checks
+# Player pool and checks
 # --------------------------------------------------------------------------------------------
 
 def active_player_pool(profiles: DataFrame, teams: DataFrame, season: int = DEFAULT_SEASON,

@@ -32,7 +32,7 @@ ZONES = [(0.6, "Recovery"), (0.7, "Fat Burn"), (0.8, "Cardio"), (0.9, "Threshold
 
 
 # --------------------------------------------------------------------------------------------
-# Metric points (H1-H11)
+# Metric points
 # --------------------------------------------------------------------------------------------
 
 def metric_points(raw: DataFrame, names: list[str] | None = None) -> DataFrame:
@@ -129,7 +129,7 @@ def sleep_nights(raw: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------------------------
-# Workouts (H12-H19)
+# Workouts
 # --------------------------------------------------------------------------------------------
 
 def _workout_rows(raw: DataFrame) -> DataFrame:
@@ -273,7 +273,7 @@ def workout_summary(ws: DataFrame, adjustment: DataFrame, summary: DataFrame, ru
 
 
 # --------------------------------------------------------------------------------------------
-# Heart-rate zones, HRV and sleep marts (H20-H27)
+# Heart-rate zones, HRV and sleep marts
 # --------------------------------------------------------------------------------------------
 
 def age_years(birth: Column, on: Column) -> Column:
@@ -398,7 +398,7 @@ def daily_workout_stats(ws: DataFrame, min_minutes: float = 5.0) -> DataFrame:
 
 
 # --------------------------------------------------------------------------------------------
-# Freshness and checks (Q7, Q8 on health marts)
+# Freshness and checks on health marts
 # --------------------------------------------------------------------------------------------
 
 def freshness(sources: dict[str, DataFrame], as_of) -> DataFrame:

@@ -44,7 +44,7 @@ TERM = r"[\p{L}\p{N}]+"
 
 
 # --------------------------------------------------------------------------------------------
-# Intake and extraction (S3, D1-D3)
+# Intake and extraction
 # --------------------------------------------------------------------------------------------
 
 def read_document_inbox(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +128,7 @@ def route_extraction(pages: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------------------------
-# Redaction and model requests (D4, D5, D7)
+# Redaction and model requests
 # --------------------------------------------------------------------------------------------
 
 def redact_documents(docs: DataFrame) -> DataFrame:
@@ -166,7 +166,7 @@ def statement_chunks(docs: DataFrame, enrichments: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------------------------
-# Model replies (D6, D8) and user updates (M8)
+# Model replies and user updates
 # --------------------------------------------------------------------------------------------
 
 _AMOUNT = T.StructType([T.StructField("label", T.StringType()), T.StructField("value", T.DecimalType(12, 2))])
@@ -273,7 +273,7 @@ def apply_actions(enrichments: DataFrame, updates: DataFrame) -> tuple[DataFrame
 
 
 # --------------------------------------------------------------------------------------------
-# Marts (D9-D11, D14, D15)
+# Marts
 # --------------------------------------------------------------------------------------------
 
 def amounts_total(amounts: Column) -> Column:
@@ -373,7 +373,7 @@ def answer_context(results: DataFrame, stg: DataFrame, n: int = 10) -> DataFrame
 
 
 # --------------------------------------------------------------------------------------------
-# Full-text postings and keyword search (D12, D13)
+# Full-text postings and keyword search
 # --------------------------------------------------------------------------------------------
 
 def terms(text: Column) -> Column:
@@ -449,7 +449,7 @@ def keyword_search(postings: DataFrame, stg: DataFrame, queries: DataFrame, k: i
 
 
 # --------------------------------------------------------------------------------------------
-# Audit log and freshness (S7, Q7)
+# Audit log and freshness
 # --------------------------------------------------------------------------------------------
 
 def processing_outcomes(docs: DataFrame, pages: DataFrame, responses: DataFrame) -> DataFrame:

@@ -31,6 +31,8 @@ from tidewater.functions.bands import (
 from tidewater.functions.keys import surrogate_key
 from tidewater.functions.timeparse import floor_hour, instant, strict_wall_clock
 from tidewater.operators.merge import latest_per_key
+from tidewater.session import run_folder
+from tidewater.sources.messages import write_messages
 from tidewater.sources.tables import read_table
 
 TOPIC_OBSERVATIONS = "weather.observations.raw"
@@ -83,7 +85,7 @@ WMO_CODES = {
 
 
 # --------------------------------------------------------------------------------------------
-# Message decoding (T2) and current-state tables (W3, W4)
+# Message decoding and current-state tables
 # --------------------------------------------------------------------------------------------
 
 def _value_schema(kind: str) -> T.StructType:
@@ -209,7 +211,7 @@ def stage_weather(observations: DataFrame, air_quality: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------------------------
-# Hourly conditions (W5-W9)
+# Hourly conditions
 # --------------------------------------------------------------------------------------------
 
 def hourly_rollup(observations: DataFrame) -> DataFrame:
@@ -312,7 +314,7 @@ def combined_hourly(observations: DataFrame, air_quality: DataFrame) -> DataFram
 
 
 # --------------------------------------------------------------------------------------------
-# Daily marts (W10-W12)
+# Daily marts
 # --------------------------------------------------------------------------------------------
 
 def daily_summary(combined: DataFrame) -> DataFrame:
@@ -493,7 +495,7 @@ def freshness(messages: DataFrame, as_of) -> DataFrame:
 
 
 # --------------------------------------------------------------------------------------------
-# Provider responses to rows (W1, W2) and rows to messages (T1)
+# Provider responses to rows and rows to messages
 # --------------------------------------------------------------------------------------------
 
 def _block(names: list[str], with_code: bool = False) -> T.StructType:
@@ -568,15 +570,31 @@ def flatten_air_quality(responses: DataFrame, locations: DataFrame) -> DataFrame
     return _explode_block(df, "hourly", "hourly", AIR_VARS, "forecast-api-air", {}, False, AIR_QUALITY_COLUMNS)
 
 
+# ISO texts with microseconds, so that parsing a message gives back its row exactly.
+JSON_TIME_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def to_messages(df: DataFrame, topic: str, key: str = "location_id") -> DataFrame:
-    """Rows as keyed JSON messages ``(topic, key, value)``; the key keeps one location's order."""
+    """Rows as keyed JSON messages ``(topic, key, value)``; the key keeps one location's order.
+
+    The value holds every column by name, NULL fields left out, times as ISO
+    text.
+    """
     return df.select(
         F.lit(topic).alias("topic"),
         F.col(key).cast("string").alias("key"),
-        F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("value"),
+        F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_TIME_OPTIONS).alias("value"),
     )
 
 
+def publish_forecasts(weather_rows: DataFrame, air_quality_rows: DataFrame) -> DataFrame:
+    """Flattened forecast rows as messages: weather on the observation topic, air quality on its own."""
+    return to_messages(weather_rows, TOPIC_OBSERVATIONS).unionByName(to_messages(air_quality_rows, TOPIC_AIR_QUALITY))
+
+
 # --------------------------------------------------------------------------------------------
 # Jobs over a folder of landed tables
 # --------------------------------------------------------------------------------------------
@@ -602,6 +620,18 @@ def job_air_quality_flatten(spark: SparkSession, root: str) -> DataFrame:
     return flatten_air_quality(read_table(spark, root, "forecast_responses"), read_table(spark, root, "weather_locations"))
 
 
+def job_forecast_publish(spark: SparkSession, root: str, kafka: dict | None = None) -> DataFrame:
+    """Publish the flattened responses to a message folder (or a broker) and return what was written."""
+    responses, locations = read_table(spark, root, "forecast_responses"), read_table(spark, root, "weather_locations")
+    messages = publish_forecasts(flatten_forecast(responses, locations), flatten_air_quality(responses, locations))
+    if kafka is not None:
+        write_messages(messages, kafka=kafka)
+        return messages
+    folder = run_folder(spark, "forecast_messages")
+    write_messages(messages, path=folder)
+    return spark.read.parquet(folder).select("topic", "key", "value")
+
+
 def job_hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
     return hourly_rollup(current_observations(_messages(spark, root)))
 

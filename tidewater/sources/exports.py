@@ -1,4 +1,4 @@
-"""Wearable export files (S1): one row per landed JSON file with its key and modified time."""
+"""Wearable export files: one row per landed JSON file with its key and modified time."""
 
 from __future__ import annotations
 

@@ -47,3 +47,17 @@ def message_stream(
         return reader.parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(parent)
+
+
+def write_messages(messages: DataFrame, path: str | None = None, kafka: dict | None = None) -> None:
+    """Write ``(topic, key, value)`` messages to a broker or to a message folder.
+
+    With ``kafka`` options the rows go to the topics named in ``topic``.  A
+    folder gets Parquet files in the same layout, appended, so it can be read
+    back as a stream with ``message_stream``.
+    """
+    if kafka is not None:
+        messages.selectExpr("topic", "CAST(key AS BINARY) AS key", "CAST(value AS BINARY) AS value").write.format(
+            "kafka").options(**kafka).save()
+        return
+    messages.write.mode("append").parquet(path)

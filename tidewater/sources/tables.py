@@ -1,4 +1,4 @@
-"""Landed tables (S4), mart writes (S6) and the audit log sink (S7)."""
+"""Landed tables, mart writes and the audit log sink."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Micro-batch last-write-wins upsert into a partitioned Parquet table (T3).
+"""Micro-batch last-write-wins upsert into a partitioned Parquet table.
 
 Each micro-batch is reduced to its latest row per key, merged with the
 target rows of the partitions it touches, materialised in a staging folder

@@ -40,7 +40,7 @@ def ingest_topic(spark: SparkSession, stream: DataFrame, kind: str, folder: str,
 
 
 def read_current(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """The table kept by ``ingest_topic`` in the contract's column order."""
+    """The table kept by ``ingest_topic`` in its published column order."""
     names = weather.OBSERVATION_COLUMNS if kind == "observations" else weather.AIR_QUALITY_COLUMNS
     return spark.read.parquet(f"{folder}/table").select(*names)
 
