@@ -129,18 +129,27 @@ def linear_model(split_rows: DataFrame, cols: list[str] = FEATURES) -> DataFrame
     z = stats.standardize(split_rows, cols, fit_on=train)
     lr = LinearRegression(featuresCol="features", labelCol=TARGET, solver="normal", regParam=0.0,
                           standardization=False, fitIntercept=True)
-    model = lr.fit(_assemble(z.filter(F.col("split") == "train"), cols))
-    pred = model.transform(_assemble(z.filter(F.col("split") == "test"), cols))
-    return pred.select(*KEY, F.col(TARGET).alias("actual"), "prediction",
+    fit_rows = _assemble(z.filter(F.col("split") == "train"), cols)
+    test_rows = z.filter(F.col("split") == "test")
+    if fit_rows.isEmpty():
+        pred = test_rows.limit(0).withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        pred = lr.fit(fit_rows).transform(_assemble(test_rows, cols))
+    return pred.select(*KEY, F.col(TARGET).cast("double").alias("actual"), "prediction",
                        (F.col(TARGET) - F.col("prediction")).alias("residual"))
 
 
 def forest_model(split_rows: DataFrame, cols: list[str], variant: str, trees: int = 200) -> DataFrame:
     rf = RandomForestRegressor(featuresCol="features", labelCol=TARGET, numTrees=trees, maxDepth=6,
                                minInstancesPerNode=4, featureSubsetStrategy="all", seed=SEED)
-    model = rf.fit(_assemble(split_rows.filter(F.col("split") == "train"), cols))
-    pred = model.transform(_assemble(split_rows.filter(F.col("split") == "test"), cols))
-    return pred.select(F.lit(variant).alias("variant"), *KEY, F.col(TARGET).alias("actual"), "prediction")
+    fit_rows = _assemble(split_rows.filter(F.col("split") == "train"), cols)
+    test_rows = split_rows.filter(F.col("split") == "test")
+    if fit_rows.isEmpty():
+        pred = test_rows.limit(0).withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        pred = rf.fit(fit_rows).transform(_assemble(test_rows, cols))
+    return pred.select(F.lit(variant).alias("variant"), *KEY, F.col(TARGET).cast("double").alias("actual"),
+                       "prediction")
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:
