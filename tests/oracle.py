@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -28,6 +29,10 @@ def _norm(v):
         pass
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, dt.datetime):
+        return pd.Timestamp(v.replace(tzinfo=None))
+    if isinstance(v, dt.date):
+        return pd.Timestamp(v)
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, float):
