@@ -69,7 +69,8 @@ def nearest(
             return pd.DataFrame({f.name: pd.Series(dtype=object) for f in out_fields})
         qv = np.vstack(q["_v"].to_numpy())
         rv = np.vstack(r["_v"].to_numpy())
-        d2 = ((qv[:, None, :] - rv[None, :, :]) ** 2).sum(axis=2)
+        # |q - r|^2 = |q|^2 + |r|^2 - 2 q.r keeps the task at one block-by-block matrix
+        d2 = (qv * qv).sum(axis=1)[:, None] + (rv * rv).sum(axis=1)[None, :] - 2.0 * (qv @ rv.T)
         d = np.sqrt(np.maximum(d2, 0.0))
         same = np.ones_like(d, dtype=bool)
         for c in key_cols:
