@@ -19,7 +19,7 @@ def duck(sf_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).fetchdf()
 
 
-def _norm(v):
+def _norm(v, digits=6):
     if v is None:
         return None
     try:
@@ -36,14 +36,14 @@ def _norm(v):
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, float):
-        return round(v, 6)
+        return round(v, digits) if digits is not None else v
     if hasattr(v, "as_tuple"):
-        return round(float(v), 6)
+        return round(float(v), digits) if digits is not None else float(v)
     return v
 
 
-def rows_of(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    out = [tuple(_norm(v) for v in r) for r in df[cols].itertuples(index=False, name=None)]
+def rows_of(df: pd.DataFrame, cols: list[str], digits: int | None = 6) -> list[tuple]:
+    out = [tuple(_norm(v, digits) for v in r) for r in df[cols].itertuples(index=False, name=None)]
     return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
@@ -61,3 +61,14 @@ def assert_same(spark_df, sf_dir: str, sql: str, rel: float = 1e-6) -> None:
                 assert math.isclose(u, v, rel_tol=rel, abs_tol=1e-6), (x, y)
             else:
                 assert u == v, (x, y)
+
+
+def assert_rows_close(a: list[tuple], b: list[tuple], rel: float = 1e-7) -> None:
+    """Equal row lists, floats compared with a relative tolerance (sums depend on addition order)."""
+    assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
+    for x, y in zip(a, b):
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                assert math.isclose(u, v, rel_tol=rel, abs_tol=1e-6), (x, y)
+            else:
+                assert u == v, (x, y)
