@@ -10,13 +10,15 @@ from tidewater.sources.tables import read_table
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", ["ingest", "steps", "daily_steps", "observations", "air_quality"])
+@pytest.mark.parametrize("name", ["ingest", "steps", "daily_steps", "workouts", "sleep", "observations", "air_quality"])
 def test_matches_sql(spark, data_root, folder, name):
     root = f"{data_root}/{folder}"
     jobs = {
         "ingest": (health.job_health_export_ingest, health_sql.HEALTH_EXPORT_INGEST_SQL),
         "steps": (health.job_step_points, health_sql.STEP_POINTS_SQL),
         "daily_steps": (health.job_daily_steps, health_sql.DAILY_STEPS_SQL),
+        "workouts": (health.job_workouts, health_sql.WORKOUTS_SQL),
+        "sleep": (health.job_sleep_nights, health_sql.SLEEP_NIGHTS_SQL),
         "observations": (lambda s, r: weather.current_observations(read_table(s, r, "weather_messages")),
                          weather_sql.WEATHER_STREAM_INGEST_SQL),
         "air_quality": (lambda s, r: weather.current_air_quality(read_table(s, r, "weather_messages")),

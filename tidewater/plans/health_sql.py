@@ -36,3 +36,36 @@ FROM steps
 WHERE steps > 0
 GROUP BY 1, 2
 """
+
+# Wall-clock part of a point or workout time text, the offset dropped.
+_WALL = "TRY_CAST(regexp_extract({x}, '^(\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]\\d{{2}}:\\d{{2}}(:\\d{{2}})?)', 1) AS TIMESTAMP)"
+
+WORKOUTS_SQL = f"""
+SELECT
+    _ab_source_file_url AS source_file,
+    split_part(_ab_source_file_url, '/', 3) AS person,
+    w.id AS workout_id,
+    w.name AS workout_type,
+    {_WALL.format(x="w.start")} AS start_time,
+    {_WALL.format(x='w."end"')} AS end_time,
+    round(CAST(w.duration AS DECIMAL(38, 12)) / 60, 2)::DOUBLE AS duration_mins,
+    round(CAST(w.activeEnergyBurned.qty AS DECIMAL(38, 12)), 2)::DOUBLE AS calories,
+    w.activeEnergyBurned.units AS calories_units,
+    w.intensity.qty AS intensity
+FROM workout_exports, unnest(data.workouts) AS t(w)
+"""
+
+SLEEP_NIGHTS_SQL = f"""
+SELECT DISTINCT
+    split_part(_ab_source_file_url, '/', 3) AS person,
+    CAST({_WALL.format(x="p.date")} AS DATE) AS record_date,
+    p.rem AS rem, p.core AS core, p.deep AS deep, p.awake AS awake,
+    coalesce(p.rem, 0) + coalesce(p.core, 0) + coalesce(p.deep, 0) + coalesce(p.awake, 0) AS total_sleep,
+    {_WALL.format(x='p."inBedStart"')} AS in_bed_start,
+    {_WALL.format(x='p."sleepStart"')} AS sleep_start,
+    {_WALL.format(x='p."sleepEnd"')} AS sleep_end,
+    {_WALL.format(x='p."inBedEnd"')} AS in_bed_end,
+    p.source AS data_source
+FROM health_exports, unnest(data.metrics) AS t(m), unnest(m.data) AS u(p)
+WHERE m.name = 'sleep_analysis'
+"""
