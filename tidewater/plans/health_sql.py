@@ -69,3 +69,28 @@ SELECT DISTINCT
 FROM health_exports, unnest(data.metrics) AS t(m), unnest(m.data) AS u(p)
 WHERE m.name = 'sleep_analysis'
 """
+
+HEART_RATE_POINTS_SQL = f"""
+WITH {_EXPORT_POINTS}
+SELECT DISTINCT person, point_time AS record_time, min, max, avg, source AS data_source
+FROM points
+WHERE metric = 'heart_rate' AND point_time IS NOT NULL
+"""
+
+HRV_READINGS_SQL = f"""
+WITH {_EXPORT_POINTS}
+SELECT DISTINCT person, point_time AS record_time, qty AS hrv
+FROM points
+WHERE metric = 'heart_rate_variability' AND point_time IS NOT NULL
+"""
+
+ENERGY_POINTS_SQL = f"""
+WITH {_EXPORT_POINTS}
+SELECT DISTINCT
+    person, metric, point_time AS record_time,
+    CASE WHEN units = 'kJ' THEN CAST(round(CAST(qty AS DECIMAL(10, 3)) / 4.184, 3) AS DECIMAL(10, 3))
+         ELSE CAST(qty AS DECIMAL(10, 3)) END AS calories,
+    source AS data_source
+FROM points
+WHERE metric IN ('active_energy', 'basal_energy_burned') AND point_time IS NOT NULL
+"""
