@@ -10,7 +10,7 @@ from tidewater.sources.tables import read_table
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", ["ingest", "steps", "daily_steps", "workouts", "sleep", "heart_rate", "hrv", "energy",
+@pytest.mark.parametrize("name", ["ingest", "steps", "daily_steps", "workouts", "sleep", "heart_rate", "hrv", "energy", "daylight",
                                   "observations", "air_quality"])
 def test_matches_sql(spark, data_root, folder, name):
     root = f"{data_root}/{folder}"
@@ -23,6 +23,7 @@ def test_matches_sql(spark, data_root, folder, name):
         "heart_rate": (health.job_heart_rate_points, health_sql.HEART_RATE_POINTS_SQL),
         "hrv": (health.job_hrv_readings, health_sql.HRV_READINGS_SQL),
         "energy": (health.job_energy_points, health_sql.ENERGY_POINTS_SQL),
+        "daylight": (health.job_daily_daylight, health_sql.DAILY_DAYLIGHT_SQL),
         "observations": (lambda s, r: weather.current_observations(read_table(s, r, "weather_messages")),
                          weather_sql.WEATHER_STREAM_INGEST_SQL),
         "air_quality": (lambda s, r: weather.current_air_quality(read_table(s, r, "weather_messages")),

@@ -94,3 +94,16 @@ SELECT DISTINCT
 FROM points
 WHERE metric IN ('active_energy', 'basal_energy_burned') AND point_time IS NOT NULL
 """
+
+DAILY_DAYLIGHT_SQL = f"""
+WITH {_EXPORT_POINTS},
+daylight AS (
+    SELECT DISTINCT person, point_time AS record_time, qty AS value, units, source AS data_source
+    FROM points
+    WHERE metric = 'time_in_daylight' AND point_time IS NOT NULL
+)
+SELECT CAST(record_time AS DATE) AS date, person, sum(value) AS daylight_minutes, count(*) AS point_count
+FROM daylight
+WHERE value > 0
+GROUP BY 1, 2
+"""
