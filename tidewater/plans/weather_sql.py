@@ -66,3 +66,132 @@ WEATHER_STREAM_INGEST_SQL = _current_sql(
 )
 
 AIR_QUALITY_STREAM_INGEST_SQL = _current_sql(TOPIC_AIR_QUALITY, [_num(v) for v in AIR_VARS])
+
+_MEANS = ["temperature_2m", "relative_humidity_2m", "dew_point_2m", "apparent_temperature", "pressure_msl",
+          "surface_pressure", "wind_speed_10m", "wind_direction_10m"]
+
+HOURLY_ROLLUP_SQL = f"""
+WITH obs AS ({WEATHER_STREAM_INGEST_SQL}),
+quarter AS (
+    SELECT *, date_trunc('hour', observation_time) AS hour FROM obs WHERE data_resolution = '15min'
+),
+agg AS (
+    SELECT location_id, hour,
+           {", ".join(f"avg({v}) AS {v}" for v in _MEANS)},
+           max(wind_gusts_10m) AS wind_gusts_10m, sum(precipitation) AS precipitation, sum(rain) AS rain,
+           count(*) AS reading_count
+    FROM quarter GROUP BY location_id, hour
+),
+codes AS (
+    SELECT location_id, hour, weather_code FROM (
+        SELECT location_id, hour, weather_code,
+               row_number() OVER (PARTITION BY location_id, hour ORDER BY count(*) DESC, weather_code ASC) AS rn
+        FROM quarter WHERE weather_code IS NOT NULL GROUP BY location_id, hour, weather_code
+    ) WHERE rn = 1
+),
+hourly AS (
+    SELECT location_id, observation_time AS hour, {", ".join(HOURLY_ONLY_VARS)}
+    FROM obs WHERE data_resolution = 'hourly'
+)
+SELECT agg.location_id, agg.hour, {", ".join(f"agg.{v}" for v in _MEANS)}, agg.wind_gusts_10m, agg.precipitation,
+       agg.rain, codes.weather_code, agg.reading_count, {", ".join(f"hourly.{v}" for v in HOURLY_ONLY_VARS)}
+FROM agg
+LEFT JOIN codes ON codes.location_id = agg.location_id AND codes.hour = agg.hour
+LEFT JOIN hourly ON hourly.location_id = agg.location_id AND hourly.hour = agg.hour
+"""
+
+HOURLY_RISK_BANDS_SQL = f"""
+WITH h AS ({HOURLY_ROLLUP_SQL})
+SELECT location_id, hour,
+    CASE WHEN apparent_temperature >= 130 THEN 'extreme_danger' WHEN apparent_temperature >= 105 THEN 'danger'
+         WHEN apparent_temperature >= 90 THEN 'extreme_caution' WHEN apparent_temperature >= 80 THEN 'caution'
+         ELSE 'normal' END AS heat_risk,
+    CASE WHEN apparent_temperature <= -20 THEN 'extreme_cold' WHEN apparent_temperature <= 0 THEN 'severe_cold'
+         WHEN apparent_temperature <= 20 THEN 'cold_warning' WHEN apparent_temperature <= 32 THEN 'cold'
+         ELSE 'normal' END AS cold_risk,
+    CASE WHEN dew_point_2m >= 75 THEN 'oppressive' WHEN dew_point_2m >= 70 THEN 'very_humid'
+         WHEN dew_point_2m >= 65 THEN 'humid' WHEN dew_point_2m >= 60 THEN 'comfortable'
+         WHEN dew_point_2m >= 50 THEN 'dry' ELSE 'very_dry' END AS humidity_level,
+    CASE WHEN uv_index >= 11 THEN 'extreme' WHEN uv_index >= 8 THEN 'very_high' WHEN uv_index >= 6 THEN 'high'
+         WHEN uv_index >= 3 THEN 'moderate' ELSE 'low' END AS uv_risk
+FROM h
+"""
+
+PRESSURE_TREND_SQL = f"""
+WITH h AS ({HOURLY_ROLLUP_SQL})
+SELECT location_id, hour, pressure_msl,
+       pressure_msl - lag(pressure_msl, 1) OVER (PARTITION BY location_id ORDER BY hour) AS pressure_change_1h,
+       pressure_msl - lag(pressure_msl, 3) OVER (PARTITION BY location_id ORDER BY hour) AS pressure_change_3h
+FROM h
+"""
+
+EXERCISE_SCORE_SQL = f"""
+WITH h AS ({HOURLY_ROLLUP_SQL})
+SELECT location_id, hour,
+    greatest(0.0, least(100.0, 100.0
+        - coalesce(5 * greatest(apparent_temperature - 95, 0), 0)
+        - coalesce(3 * greatest(20 - apparent_temperature, 0), 0)
+        - coalesce(2 * greatest(wind_gusts_10m - 30, 0), 0)
+        - CASE WHEN precipitation > 0 THEN 30 ELSE 0 END
+        - coalesce(5 * greatest(uv_index - 8, 0), 0)
+        - coalesce(2 * greatest(relative_humidity_2m - 85, 0), 0))) AS exercise_score
+FROM h
+"""
+
+_POLLEN_SUM = " + ".join(f"coalesce(a.{p}_pollen, 0)" for p in
+                         ("alder", "birch", "grass", "mugwort", "olive", "ragweed"))
+
+_COMBINED_FULL = f"""
+WITH h AS ({HOURLY_ROLLUP_SQL}),
+e AS ({EXERCISE_SCORE_SQL}),
+a AS (SELECT * FROM ({AIR_QUALITY_STREAM_INGEST_SQL}) WHERE data_resolution = 'hourly'),
+j AS (
+    SELECT h.*, e.exercise_score, a.us_aqi, a.pm2_5, {_POLLEN_SUM} AS total_pollen,
+           coalesce(a.grass_pollen, 0) + coalesce(a.ragweed_pollen, 0) AS grass_ragweed
+    FROM h
+    JOIN e ON e.location_id = h.location_id AND e.hour = h.hour
+    LEFT JOIN a ON a.location_id = h.location_id AND a.observation_time = h.hour
+)
+SELECT *,
+    CASE WHEN us_aqi <= 50 THEN 'good' WHEN us_aqi <= 100 THEN 'moderate'
+         WHEN us_aqi <= 150 THEN 'unhealthy_sensitive' WHEN us_aqi <= 200 THEN 'unhealthy'
+         WHEN us_aqi <= 300 THEN 'very_unhealthy' ELSE 'hazardous' END AS aqi_category,
+    greatest(0.0, least(100.0, exercise_score
+        - CASE WHEN us_aqi > 150 THEN 40 WHEN us_aqi > 100 THEN 20 WHEN us_aqi > 50 THEN 5 ELSE 0 END
+        - CASE WHEN grass_ragweed > 50 THEN 15 WHEN grass_ragweed > 20 THEN 5 ELSE 0 END)) AS outdoor_score
+FROM j
+"""
+
+WEATHER_AIR_QUALITY_HOURLY_SQL = f"""
+SELECT location_id, hour, us_aqi, pm2_5, aqi_category, total_pollen, exercise_score, outdoor_score
+FROM ({_COMBINED_FULL})
+"""
+
+LOCATION_COMPARISON_SQL = f"""
+WITH c AS ({_COMBINED_FULL}),
+daily AS (
+    SELECT location_id, CAST(hour AS DATE) AS date, avg(outdoor_score) AS avg_outdoor_score,
+           max(temperature_2m) AS max_temp, min(temperature_2m) AS min_temp, avg(temperature_2m) AS avg_temp,
+           avg(us_aqi) AS avg_aqi, max(pressure_msl) - min(pressure_msl) AS pressure_swing
+    FROM c GROUP BY 1, 2
+),
+home AS (
+    SELECT d.date, d.avg_temp AS home_temp, d.avg_aqi AS home_aqi
+    FROM daily d JOIN weather_locations l ON l.location_id = d.location_id AND l.context = 'home'
+)
+SELECT d.location_id, d.date, avg_outdoor_score, max_temp, min_temp, avg_temp, avg_aqi, pressure_swing,
+    CAST(rank() OVER (PARTITION BY d.date ORDER BY avg_outdoor_score DESC NULLS FIRST) AS INT) AS outdoor_rank,
+    CAST(rank() OVER (PARTITION BY d.date ORDER BY max_temp DESC NULLS FIRST) AS INT) AS heat_rank,
+    CAST(rank() OVER (PARTITION BY d.date ORDER BY min_temp ASC NULLS LAST) AS INT) AS cold_rank,
+    CAST(rank() OVER (PARTITION BY d.date ORDER BY avg_aqi ASC NULLS LAST) AS INT) AS air_rank,
+    CAST(rank() OVER (PARTITION BY d.date ORDER BY pressure_swing DESC NULLS FIRST) AS INT) AS pressure_rank,
+    avg_temp - home.home_temp AS temp_vs_home,
+    avg_aqi - home.home_aqi AS aqi_vs_home
+FROM daily d LEFT JOIN home ON home.date = d.date
+"""
+
+BEST_OUTDOOR_LOCATION_DAILY_SQL = f"""
+SELECT date, location_id, avg_outdoor_score
+FROM ({LOCATION_COMPARISON_SQL})
+WHERE outdoor_rank = 1 AND avg_outdoor_score IS NOT NULL
+"""
