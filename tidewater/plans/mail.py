@@ -334,7 +334,7 @@ def sender_rollup(stg: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     since = F.datediff(F.lit(as_of).cast("date"), F.col("last_date"))
     return g.select(
         "sender", "document_type", "document_count", "first_date", "last_date", "action_count",
-        since.cast("int").alias("days_since_last"), F.coalesce(since <= 90, F.lit(False)).alias("is_active"),
+        since.cast("int").alias("days_since_last"), (since <= 90).alias("is_active"),
         F.coalesce(F.col("_billed"), F.lit(0)).cast("decimal(22,2)").alias("billed_total"),
     )
 
