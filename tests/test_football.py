@@ -15,7 +15,8 @@ URL = "https://feeds.example.test/v2/sports/football/leagues/pro"
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["events", "athletes", "plays", "staged", "refs", "pool"])
+@pytest.mark.parametrize("name", ["events", "athletes", "plays", "staged", "refs", "pool", "participants", "stats",
+                                  "facts", "totals"])
 def test_matches_sql(spark, data_root, folder, name):
     root = f"{data_root}/{folder}"
     jobs = {
@@ -25,6 +26,10 @@ def test_matches_sql(spark, data_root, folder, name):
         "staged": (football.job_staged_plays, S.STAGED_PLAYS_SQL),
         "refs": (football.job_resolve_play_refs, S.RESOLVE_PLAY_REFS_SQL),
         "pool": (football.job_active_player_pool, S.ACTIVE_PLAYER_POOL_SQL),
+        "participants": (football.job_play_participants, S.PLAY_PARTICIPANTS_SQL),
+        "stats": (football.job_play_stats, S.PLAY_STATS_SQL),
+        "facts": (lambda s, r: football.job_play_stat_facts(s, r).drop("fact_id"), S.PLAY_STAT_FACT_ROWS_SQL),
+        "totals": (football.job_team_stat_totals, S.TEAM_STAT_TOTALS_SQL),
     }
     job, sql = jobs[name]
     assert_same(job(spark, root), root, sql)
@@ -222,3 +227,9 @@ def test_payloads_share_a_hash(spark):
     versions, payloads = football.play_payloads(docs)
     assert versions.count() == 2 and payloads.count() == 2
     assert payloads.filter(F.col("payload").contains(" ")).count() == 0
+
+
+def test_fact_ids_are_distinct_per_fact(spark, small_dir):
+    facts = football.job_play_stat_facts(spark, small_dir)
+    keys = facts.select(*football.FACT_KEY).distinct().count()
+    assert facts.select("fact_id").distinct().count() == keys == facts.count()

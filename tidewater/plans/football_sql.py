@@ -198,3 +198,96 @@ SELECT profiles.athlete_id, 2024 AS season, 2 AS season_type, 1 AS week, profile
 FROM profiles JOIN sport_teams t ON t.team_id = profiles.team_id
 WHERE active AND length(trim(profiles.display_name)) > 0 AND length(trim(position_abbr)) > 0
 """
+
+PLAY_PARTICIPANTS_SQL = f"""
+WITH {_CHOSEN_PLAYS},
+typed AS ({PLAY_INGEST_SQL}),
+parts AS (
+    SELECT p.play_id, u.part, u.pos
+    FROM plays p, unnest(CAST(p.body->'$.participants' AS JSON[])) WITH ORDINALITY AS u(part, pos)
+),
+rows AS (
+    SELECT
+        parts.play_id,
+        CASE WHEN regexp_matches(regexp_extract(part->>'$.athlete."$ref"', '/([^/?#]*)(?:[?#].*)?$', 1), '^[0-9]+$')
+             THEN regexp_extract(part->>'$.athlete."$ref"', '/([^/?#]*)(?:[?#].*)?$', 1) ELSE 'unknown' END AS athlete_id,
+        part->>'$.type' AS role,
+        TRY_CAST(part->>'$.order' AS INT) AS "order",
+        t.team_id,
+        CASE WHEN part->>'$.type' IN ('passer', 'rusher', 'receiver', 'kicker', 'punter', 'returner', 'holder',
+                                      'snapper', 'blocker', 'scorer') THEN t.offense_team_id
+             WHEN part->>'$.type' IN ('tackler', 'sackedBy', 'interceptor', 'forcedBy', 'recoveredBy')
+             THEN t.defense_team_id
+             ELSE t.team_id END AS role_team_id,
+        part->>'$.statistics."$ref"' IS NOT NULL AS has_statistics,
+        part->>'$.playStatistics."$ref"' IS NOT NULL AS has_play_statistics,
+        pos
+    FROM parts JOIN typed t ON t.play_id = parts.play_id
+)
+SELECT play_id, athlete_id, role, "order", team_id, role_team_id, has_statistics, has_play_statistics
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY play_id, athlete_id, role, "order" ORDER BY pos) AS rn FROM rows
+) WHERE rn = 1
+"""
+
+PLAY_STATS_SQL = f"""
+WITH {_CHOSEN_PLAYS},
+typed AS ({PLAY_INGEST_SQL}),
+parts AS (
+    SELECT p.play_id, u.part, u.pos
+    FROM plays p, unnest(CAST(p.body->'$.participants' AS JSON[])) WITH ORDINALITY AS u(part, pos)
+),
+refs AS (
+    SELECT parts.play_id,
+           CASE WHEN regexp_matches(regexp_extract(part->>'$.athlete."$ref"', '/([^/?#]*)(?:[?#].*)?$', 1), '^[0-9]+$')
+                THEN regexp_extract(part->>'$.athlete."$ref"', '/([^/?#]*)(?:[?#].*)?$', 1) ELSE 'unknown' END
+               AS athlete_id,
+           t.team_id, pos, r.k, r.url
+    FROM parts JOIN typed t ON t.play_id = parts.play_id,
+         (SELECT 0 AS k, part->>'$.statistics."$ref"' AS url UNION ALL
+          SELECT 1, part->>'$.playStatistics."$ref"') AS r
+    WHERE r.url IS NOT NULL
+),
+stat_docs AS (
+    SELECT * FROM (
+        SELECT doc_url, body, row_number() OVER (PARTITION BY doc_url ORDER BY fetched_at DESC) AS rn
+        FROM sport_docs WHERE kind = 'stat'
+    ) WHERE rn = 1
+),
+entries AS (
+    SELECT refs.play_id, refs.athlete_id, refs.team_id,
+           lower(regexp_extract(refs.url, '/(statistics|playStatistics|playstatistics)/', 1)) AS stat_type,
+           c.cat->>'$.name' AS category, s.st->>'$.name' AS stat_key,
+           coalesce(s.st->>'$.displayValue', CAST(CAST(s.st->>'$.value' AS DOUBLE) AS VARCHAR)) AS stat_value,
+           refs.pos, refs.k, c.cpos, s.spos
+    FROM refs JOIN stat_docs d ON d.doc_url = refs.url,
+         unnest(CAST(d.body->'$.splits.categories' AS JSON[])) WITH ORDINALITY AS c(cat, cpos),
+         unnest(CAST(c.cat->'$.stats' AS JSON[])) WITH ORDINALITY AS s(st, spos)
+    WHERE s.st->>'$.name' IS NOT NULL
+)
+SELECT play_id, athlete_id, team_id, stat_type, category, stat_key, stat_value
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY play_id, athlete_id, stat_type, category, stat_key
+                                 ORDER BY pos DESC, k DESC, cpos DESC, spos DESC) AS rn
+    FROM entries
+) WHERE rn = 1
+"""
+
+# play_stat_facts without its text key (whose form is open); tests check the key's distinctness separately.
+PLAY_STAT_FACT_ROWS_SQL = f"""
+WITH stats AS ({PLAY_STATS_SQL}),
+typed AS ({PLAY_INGEST_SQL})
+SELECT s.play_id, t.event_id, s.athlete_id, s.team_id,
+       CASE WHEN s.team_id = t.offense_team_id THEN 'offense' ELSE 'defense' END AS team_type,
+       s.stat_type, s.category, s.stat_key, s.stat_value, t.period
+FROM stats s JOIN typed t ON t.play_id = s.play_id
+"""
+
+TEAM_STAT_TOTALS_SQL = f"""
+WITH facts AS ({PLAY_STAT_FACT_ROWS_SQL})
+SELECT event_id, team_id, team_type, stat_type, category, stat_key,
+       sum(CAST(trim(stat_value) AS DOUBLE)) AS total, count(*) AS fact_count
+FROM facts
+WHERE regexp_matches(trim(stat_value), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+GROUP BY event_id, team_id, team_type, stat_type, category, stat_key
+"""
