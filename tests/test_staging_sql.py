@@ -10,7 +10,8 @@ from tidewater.sources.tables import read_table
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", ["ingest", "steps", "daily_steps", "workouts", "sleep", "heart_rate", "hrv", "energy", "daylight",
+@pytest.mark.parametrize("name", ["ingest", "steps", "daily_steps", "workouts", "sleep", "heart_rate", "hrv", "energy", "daylight", "stages", "resting",
+                                  "workout_stats", "hrv_daily", "hrv_resting",
                                   "observations", "air_quality"])
 def test_matches_sql(spark, data_root, folder, name):
     root = f"{data_root}/{folder}"
@@ -24,6 +25,11 @@ def test_matches_sql(spark, data_root, folder, name):
         "hrv": (health.job_hrv_readings, health_sql.HRV_READINGS_SQL),
         "energy": (health.job_energy_points, health_sql.ENERGY_POINTS_SQL),
         "daylight": (health.job_daily_daylight, health_sql.DAILY_DAYLIGHT_SQL),
+        "stages": (health.job_sleep_stages, health_sql.SLEEP_STAGES_SQL),
+        "resting": (lambda s, r: health.job_resting_hr_facts(s, r).drop("id"), health_sql.RESTING_HR_ROWS_SQL),
+        "workout_stats": (health.job_daily_workout_stats, health_sql.DAILY_WORKOUT_STATS_SQL),
+        "hrv_daily": (health.job_hrv_daily, health_sql.HRV_DAILY_SQL),
+        "hrv_resting": (health.job_hrv_resting_hr, health_sql.HRV_RESTING_HR_SQL),
         "observations": (lambda s, r: weather.current_observations(read_table(s, r, "weather_messages")),
                          weather_sql.WEATHER_STREAM_INGEST_SQL),
         "air_quality": (lambda s, r: weather.current_air_quality(read_table(s, r, "weather_messages")),
@@ -39,3 +45,19 @@ def test_stream_equals_batch(spark, tiny_dir):
     streamed = weather_ingest.job_weather_stream_ingest(spark, tiny_dir)
     batch = weather.current_observations(read_table(spark, tiny_dir, "weather_messages"))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_hrv_mean_rounds_half_up(spark):
+    import datetime as dt
+
+    # two readings averaging exactly 38.645 must give 38.65
+    hrv = spark.createDataFrame([("p", dt.datetime(2025, 1, 1, 12), 38.64), ("p", dt.datetime(2025, 1, 1, 13), 38.65)],
+                                "person string, record_time timestamp_ntz, hrv double")
+    nights = spark.createDataFrame([], "person string, sleep_start timestamp_ntz, sleep_end timestamp_ntz")
+    row = health.hrv_daily(hrv, nights).first()
+    assert row.avg_hrv == 38.65 and row.reading_count == 2 and row.overnight_count == 0
+
+
+def test_resting_ids_are_distinct(spark, tiny_dir):
+    facts = health.job_resting_hr_facts(spark, tiny_dir)
+    assert facts.select("id").distinct().count() == facts.count()

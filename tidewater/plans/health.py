@@ -326,14 +326,19 @@ def hrv_daily(hrv: DataFrame, nights: DataFrame, grace_hours: int = 2) -> DataFr
     period = (F.when(F.col("iv_sleep_end").isNull(), "daytime")
               .when(F.col("record_time") <= F.col("iv_sleep_end"), "overnight").otherwise("morning"))
     d = j.select(F.to_date("record_time").alias("date"), "person", "hrv", period.alias("period"))
-    v, p = F.col("hrv"), F.col("period")
+    # averaged and rounded in decimal, so a mean that lands on a half rounds up exactly
+    v, p = F.col("hrv").cast("decimal(18,6)"), F.col("period")
+
+    def r2(c: Column) -> Column:
+        return F.round(c, 2).cast("double")
+
     return d.groupBy("date", "person").agg(
-        F.round(F.avg(v), 2).alias("avg_hrv"), F.round(F.min(v), 2).alias("min_hrv"),
-        F.round(F.max(v), 2).alias("max_hrv"), F.count(F.lit(1)).alias("reading_count"),
-        F.round(F.avg(F.when(p == "morning", v)), 2).alias("morning_avg"),
+        r2(F.avg(v)).alias("avg_hrv"), r2(F.min(v)).alias("min_hrv"),
+        r2(F.max(v)).alias("max_hrv"), F.count(F.lit(1)).alias("reading_count"),
+        r2(F.avg(F.when(p == "morning", v))).alias("morning_avg"),
         F.count_if(p == "morning").alias("morning_count"),
-        F.round(F.avg(F.when(p == "overnight", v)), 2).alias("overnight_avg"),
-        F.round(F.min(F.when(p == "overnight", v)), 2).alias("overnight_min"),
+        r2(F.avg(F.when(p == "overnight", v))).alias("overnight_avg"),
+        r2(F.min(F.when(p == "overnight", v))).alias("overnight_min"),
         F.count_if(p == "overnight").alias("overnight_count"),
     )
 

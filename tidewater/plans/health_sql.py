@@ -107,3 +107,77 @@ FROM daylight
 WHERE value > 0
 GROUP BY 1, 2
 """
+
+SLEEP_STAGES_SQL = f"""
+WITH n AS ({SLEEP_NIGHTS_SQL})
+SELECT person, record_date, s.stage, s.hours
+FROM n, (SELECT 'rem' AS stage, n.rem AS hours UNION ALL SELECT 'core', n.core UNION ALL SELECT 'deep', n.deep
+         UNION ALL SELECT 'awake', n.awake) AS s
+WHERE total_sleep > 0
+"""
+
+# resting_hr_facts without its text key (whose form is open).
+RESTING_HR_ROWS_SQL = f"""
+WITH {_EXPORT_POINTS}
+SELECT DISTINCT person, point_time AS record_time, CAST(point_time AS DATE) AS record_date, qty AS resting_hr
+FROM points
+WHERE metric = 'resting_heart_rate' AND point_time IS NOT NULL
+"""
+
+DAILY_WORKOUT_STATS_SQL = f"""
+WITH w AS ({WORKOUTS_SQL}),
+one AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY workout_id ORDER BY source_file) AS rn FROM w
+    ) WHERE rn = 1 AND duration_mins > 5
+)
+SELECT CAST(start_time AS DATE) AS date, person, count(*) AS workout_count, sum(duration_mins) AS total_workout_mins,
+       sum(calories) AS total_workout_calories, avg(calories / duration_mins) AS avg_cal_per_min
+FROM one GROUP BY 1, 2
+"""
+
+def _half_up_mean(condition: str) -> str:
+    """Mean of positive two-decimal readings rounded half-up to two places, in exact integer hundredths."""
+    hundredths = f"sum(CAST(round(hrv * 100) AS BIGINT)) FILTER (WHERE {condition})"
+    n = f"count(*) FILTER (WHERE {condition})"
+    return f"CASE WHEN {n} > 0 THEN ((2 * {hundredths} + {n}) // (2 * {n})) / 100.0 END"
+
+
+HRV_DAILY_SQL = f"""
+WITH {_EXPORT_POINTS},
+hrv AS (
+    SELECT DISTINCT person, point_time AS record_time, qty AS hrv
+    FROM points WHERE metric = 'heart_rate_variability' AND point_time IS NOT NULL
+),
+nights AS ({SLEEP_NIGHTS_SQL}),
+matched AS (
+    SELECT h.person, h.record_time, h.hrv, n.sleep_end,
+           row_number() OVER (PARTITION BY h.person, h.record_time, h.hrv ORDER BY n.sleep_end ASC NULLS LAST) AS rn
+    FROM hrv h LEFT JOIN nights n
+      ON n.person = h.person AND n.sleep_start <= h.record_time
+     AND h.record_time <= n.sleep_end + INTERVAL 2 HOUR
+    WHERE h.hrv BETWEEN 1 AND 300
+),
+labelled AS (
+    SELECT *, CASE WHEN sleep_end IS NULL THEN 'daytime' WHEN record_time <= sleep_end THEN 'overnight'
+                   ELSE 'morning' END AS period
+    FROM matched WHERE rn = 1
+)
+SELECT CAST(record_time AS DATE) AS date, person,
+       {_half_up_mean("TRUE")} AS avg_hrv, round(min(hrv), 2) AS min_hrv, round(max(hrv), 2) AS max_hrv,
+       count(*) AS reading_count,
+       {_half_up_mean("period = 'morning'")} AS morning_avg,
+       count(*) FILTER (WHERE period = 'morning') AS morning_count,
+       {_half_up_mean("period = 'overnight'")} AS overnight_avg,
+       round(min(hrv) FILTER (WHERE period = 'overnight'), 2) AS overnight_min,
+       count(*) FILTER (WHERE period = 'overnight') AS overnight_count
+FROM labelled GROUP BY 1, 2
+"""
+
+HRV_RESTING_HR_SQL = f"""
+WITH d AS ({HRV_DAILY_SQL}),
+r AS ({RESTING_HR_ROWS_SQL})
+SELECT d.date, d.person, d.overnight_avg, d.overnight_count, r.resting_hr
+FROM d JOIN r ON r.person = d.person AND r.record_date = d.date
+WHERE d.overnight_avg IS NOT NULL
+"""
