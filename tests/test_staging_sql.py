@@ -11,7 +11,8 @@ from tidewater.sources.tables import read_table
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", ["ingest", "steps", "daily_steps", "workouts", "sleep", "heart_rate", "hrv", "energy", "daylight", "stages", "resting",
-                                  "workout_stats", "hrv_daily", "hrv_resting",
+                                  "workout_stats", "hrv_daily", "hrv_resting", "curve", "energy_summary",
+                                  "end_adjustment", "top_step_days",
                                   "observations", "air_quality"])
 def test_matches_sql(spark, data_root, folder, name):
     root = f"{data_root}/{folder}"
@@ -30,6 +31,10 @@ def test_matches_sql(spark, data_root, folder, name):
         "workout_stats": (health.job_daily_workout_stats, health_sql.DAILY_WORKOUT_STATS_SQL),
         "hrv_daily": (health.job_hrv_daily, health_sql.HRV_DAILY_SQL),
         "hrv_resting": (health.job_hrv_resting_hr, health_sql.HRV_RESTING_HR_SQL),
+        "curve": (health.job_energy_curve, health_sql.ENERGY_CURVE_SQL),
+        "energy_summary": (health.job_energy_summary, health_sql.ENERGY_SUMMARY_SQL),
+        "end_adjustment": (health.job_workout_end_adjustment, health_sql.WORKOUT_END_ADJUSTMENT_SQL),
+        "top_step_days": (health.job_top_step_days_local, health_sql.TOP_STEP_DAYS_LOCAL_SQL),
         "observations": (lambda s, r: weather.current_observations(read_table(s, r, "weather_messages")),
                          weather_sql.WEATHER_STREAM_INGEST_SQL),
         "air_quality": (lambda s, r: weather.current_air_quality(read_table(s, r, "weather_messages")),
@@ -61,3 +66,18 @@ def test_hrv_mean_rounds_half_up(spark):
 def test_resting_ids_are_distinct(spark, tiny_dir):
     facts = health.job_resting_hr_facts(spark, tiny_dir)
     assert facts.select("id").distinct().count() == facts.count()
+
+
+def test_energy_curve_example(spark):
+    import datetime as dt
+
+    # kcal 10, 10, 10, 10, 2 gives moving means 10 and 8 and a 0.2 drop on the fifth reading
+    t0 = dt.datetime(2025, 1, 1, 7)
+    readings = spark.createDataFrame(
+        [("p", "w1", t0 + dt.timedelta(minutes=i), k, "watch") for i, k in enumerate([10.0, 10.0, 10.0, 10.0, 2.0])],
+        "person string, workout_id string, reading_time timestamp_ntz, kcal double, data_source string")
+    rows = health.energy_curve(readings).orderBy("reading_no").collect()
+    assert [r.moving_avg for r in rows] == [None, None, None, 10.0, 8.0]
+    assert rows[4].perc_diff_prev == pytest.approx(0.2) and rows[3].perc_diff_prev is None
+    adj = health.workout_end_adjustment(health.energy_curve(readings)).first()
+    assert adj.max_drop == pytest.approx(0.2) and adj.updated_end_time == t0 + dt.timedelta(minutes=4)

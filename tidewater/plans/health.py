@@ -196,7 +196,7 @@ def energy_readings(raw: DataFrame) -> DataFrame:
 
 def energy_curve(readings: DataFrame, n: int = 4) -> DataFrame:
     """Moving mean of ``n`` readings (NULL until ``n`` exist) and its relative drop from the previous one."""
-    w = Window.partitionBy("workout_id").orderBy("reading_time", "kcal", "data_source")
+    w = Window.partitionBy("workout_id").orderBy("reading_time", "kcal", "data_source", "person")
     df = readings.withColumn("reading_no", F.row_number().over(w))
     ma = F.when(F.col("reading_no") >= n, F.avg("kcal").over(w.rowsBetween(-(n - 1), 0)))
     df = df.withColumn("moving_avg", ma)
@@ -217,9 +217,14 @@ def energy_summary(readings: DataFrame) -> DataFrame:
 
 
 def workout_end_adjustment(curve: DataFrame, threshold: float = 0.15) -> DataFrame:
-    """Largest energy drop per workout; its time becomes the adjusted end if the drop exceeds ``threshold``."""
+    """Largest energy drop per workout; its time becomes the adjusted end if the drop exceeds ``threshold``.
+
+    One row per workout id; should one id appear under several people, the
+    row names the first of them in name order.
+    """
     order = F.struct(F.col("perc_diff_prev"), (-F.col("reading_no")).alias("r"))
-    agg = curve.groupBy("person", "workout_id").agg(
+    agg = curve.groupBy("workout_id").agg(
+        F.min("person").alias("person"),
         F.min("reading_time").alias("first_time"), F.max("reading_time").alias("last_time"),
         F.max("perc_diff_prev").alias("max_drop"), F.max_by("reading_time", order).alias("_t"),
     )

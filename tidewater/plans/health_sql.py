@@ -181,3 +181,71 @@ SELECT d.date, d.person, d.overnight_avg, d.overnight_count, r.resting_hr
 FROM d JOIN r ON r.person = d.person AND r.record_date = d.date
 WHERE d.overnight_avg IS NOT NULL
 """
+
+ENERGY_CURVE_SQL = f"""
+WITH readings AS (
+    SELECT DISTINCT
+        split_part(_ab_source_file_url, '/', 3) AS person,
+        w.id AS workout_id,
+        {_WALL.format(x="e.date")} AS reading_time,
+        e.qty AS kcal,
+        e.source AS data_source
+    FROM workout_exports, unnest(data.workouts) AS t(w), unnest(w.activeEnergy) AS u(e)
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY workout_id ORDER BY reading_time, kcal, data_source, person) AS reading_no
+    FROM readings
+),
+averaged AS (
+    SELECT *, CASE WHEN reading_no >= 4 THEN avg(kcal) OVER (PARTITION BY workout_id ORDER BY reading_no
+                                                              ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) END AS moving_avg
+    FROM numbered
+)
+SELECT person, workout_id, CAST(reading_no AS INT) AS reading_no, reading_time, kcal, data_source, moving_avg,
+       CASE WHEN lag(moving_avg) OVER w <> 0 THEN (lag(moving_avg) OVER w - moving_avg) / lag(moving_avg) OVER w
+       END AS perc_diff_prev
+FROM averaged
+WINDOW w AS (PARTITION BY workout_id ORDER BY reading_no)
+"""
+
+ENERGY_SUMMARY_SQL = f"""
+WITH c AS ({ENERGY_CURVE_SQL})
+SELECT person, workout_id, data_source, min(reading_time) AS first_time, max(reading_time) AS last_time,
+       CAST(round(sum(CAST(kcal AS DECIMAL(18, 6))), 2) AS DECIMAL(20, 2)) AS total_kcal, count(*) AS reading_count
+FROM c GROUP BY person, workout_id, data_source
+"""
+
+WORKOUT_END_ADJUSTMENT_SQL = f"""
+WITH c AS ({ENERGY_CURVE_SQL}),
+bounds AS (
+    SELECT min(person) AS person, workout_id, min(reading_time) AS first_time, max(reading_time) AS last_time
+    FROM c GROUP BY workout_id
+),
+drops AS (
+    SELECT workout_id, perc_diff_prev AS max_drop, reading_time AS drop_time FROM (
+        SELECT *, row_number() OVER (PARTITION BY workout_id ORDER BY perc_diff_prev DESC, reading_time ASC) AS rn
+        FROM c WHERE perc_diff_prev IS NOT NULL
+    ) WHERE rn = 1
+)
+SELECT b.person, b.workout_id, b.first_time, b.last_time, d.max_drop, d.drop_time,
+       CASE WHEN abs(d.max_drop) > 0.15 THEN d.drop_time END AS updated_end_time
+FROM bounds b LEFT JOIN drops d ON d.workout_id = b.workout_id
+"""
+
+TOP_STEP_DAYS_LOCAL_SQL = f"""
+WITH pts AS (
+    SELECT DISTINCT split_part(_ab_source_file_url, '/', 3) AS person, p.date AS time_text, p.qty AS steps,
+                    p.source AS data_source
+    FROM health_exports, unnest(data.metrics) AS t(m), unnest(m.data) AS u(p)
+    WHERE m.name = 'step_count'
+),
+local AS (
+    SELECT person, steps,
+           CAST(timezone('America/New_York', strptime(time_text, '%Y-%m-%d %H:%M:%S %z')) AS DATE) AS local_date
+    FROM pts WHERE steps > 0
+),
+daily AS (SELECT person, local_date, sum(steps) AS total_steps FROM local GROUP BY 1, 2)
+SELECT person, local_date, total_steps, CAST(rank AS INT) AS rank FROM (
+    SELECT *, row_number() OVER (PARTITION BY person ORDER BY total_steps DESC, local_date ASC) AS rank FROM daily
+) WHERE rank <= 10
+"""
