@@ -81,3 +81,29 @@ def test_energy_curve_example(spark):
     assert rows[4].perc_diff_prev == pytest.approx(0.2) and rows[3].perc_diff_prev is None
     adj = health.workout_end_adjustment(health.energy_curve(readings)).first()
     assert adj.max_drop == pytest.approx(0.2) and adj.updated_end_time == t0 + dt.timedelta(minutes=4)
+
+
+@pytest.mark.parametrize("name", ["zones", "sleep_calories"])
+def test_workout_joins_match_sql(spark, data_root, name):
+    root = f"{data_root}/sf0.1"
+    job, sql = {
+        "zones": (health.job_hr_zone_minutes, health_sql.HR_ZONE_MINUTES_SQL),
+        "sleep_calories": (health.job_sleep_calories, health_sql.SLEEP_CALORIES_SQL),
+    }[name]
+    assert_same(job(spark, root), root, sql)
+
+
+def test_zone_edges_at_age_forty(spark):
+    import datetime as dt
+
+    t0 = dt.datetime(2025, 1, 10, 8, 0)
+    hr = spark.createDataFrame(
+        [("p", t0 + dt.timedelta(minutes=i), a - 1.0, a + 1.0, float(a), "watch") for i, a in enumerate([107, 108, 162])],
+        "person string, record_time timestamp_ntz, min double, max double, avg double, data_source string")
+    ws = spark.createDataFrame(
+        [("f1", "p", "w1", "Run", dt.datetime(2025, 1, 10, 7, 59, 30), dt.datetime(2025, 1, 10, 9))],
+        "source_file string, person string, workout_id string, workout_type string, start_time timestamp_ntz, "
+        "end_time timestamp_ntz")
+    people = spark.createDataFrame([("p", dt.date(1984, 6, 1))], "person string, birth_date date")
+    got = {r.zone: (r.minutes, r.reading_count) for r in health.hr_zone_minutes(hr, ws, people).collect()}
+    assert got == {"Recovery": (1.0, 1), "Fat Burn": (1.0, 1), "Peak": (0.0, 1)}

@@ -249,3 +249,48 @@ SELECT person, local_date, total_steps, CAST(rank AS INT) AS rank FROM (
     SELECT *, row_number() OVER (PARTITION BY person ORDER BY total_steps DESC, local_date ASC) AS rank FROM daily
 ) WHERE rank <= 10
 """
+
+_DISTINCT_WORKOUTS = f"""
+dw AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY workout_id ORDER BY source_file) AS rn FROM ({WORKOUTS_SQL})
+    ) WHERE rn = 1
+)"""
+
+HR_ZONE_MINUTES_SQL = f"""
+WITH hr AS ({HEART_RATE_POINTS_SQL}),
+{_DISTINCT_WORKOUTS.strip()},
+matched AS (
+    SELECT hr.*, dw.workout_id, dw.workout_type, p.birth_date
+    FROM hr
+    JOIN dw ON dw.person = hr.person AND date_trunc('minute', dw.start_time) <= hr.record_time
+           AND hr.record_time <= dw.end_time
+    LEFT JOIN people p ON p.person = hr.person
+),
+zoned AS (
+    SELECT *,
+        220 - (year(record_time) - year(birth_date)
+               - CASE WHEN month(record_time) < month(birth_date)
+                        OR (month(record_time) = month(birth_date) AND day(record_time) < day(birth_date))
+                      THEN 1 ELSE 0 END) AS max_hr,
+        coalesce(epoch(lead(record_time) OVER (PARTITION BY workout_id
+                                              ORDER BY record_time, avg, min, max, data_source)
+                       - record_time) / 60.0, 0.0) AS minutes
+    FROM matched
+)
+SELECT CAST(record_time AS DATE) AS date, person, workout_type,
+    CASE WHEN round(avg, 2) IS NULL OR max_hr IS NULL THEN 'Unknown'
+         WHEN round(avg, 2) < max_hr * 0.6 THEN 'Recovery' WHEN round(avg, 2) < max_hr * 0.7 THEN 'Fat Burn'
+         WHEN round(avg, 2) < max_hr * 0.8 THEN 'Cardio' WHEN round(avg, 2) < max_hr * 0.9 THEN 'Threshold'
+         ELSE 'Peak' END AS zone,
+    sum(minutes) AS minutes, count(*) AS reading_count
+FROM zoned GROUP BY 1, 2, 3, 4
+"""
+
+SLEEP_CALORIES_SQL = f"""
+WITH {_DISTINCT_WORKOUTS.strip()},
+kcal AS (SELECT person, CAST(start_time AS DATE) AS date, sum(calories) AS workout_kcal FROM dw GROUP BY 1, 2),
+n AS ({SLEEP_NIGHTS_SQL})
+SELECT n.person, n.record_date, n.total_sleep, n.deep, n.rem, kcal.workout_kcal
+FROM n JOIN kcal ON kcal.person = n.person AND kcal.date = n.record_date
+"""
