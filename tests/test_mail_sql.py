@@ -22,7 +22,7 @@ _SQL_SUMMARY = """SELECT * EXCLUDE (dollar_amounts), len(dollar_amounts) AS n_am
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["enrichments", "stage", "senders", "inbox"])
+@pytest.mark.parametrize("name", ["enrichments", "stage", "senders", "inbox", "transactions"])
 def test_matches_sql(spark, data_root, folder, name):
     root = f"{data_root}/{folder}"
     if name == "enrichments":
@@ -32,5 +32,7 @@ def test_matches_sql(spark, data_root, folder, name):
         assert_same(_amounts_summary(mail.job_stage_mail(spark, root)), root, _SQL_SUMMARY.format(mail_sql.STAGE_MAIL_SQL))
     elif name == "senders":
         assert_same(mail.job_sender_rollup(spark, root), root, mail_sql.SENDER_ROLLUP_SQL)
-    else:
+    elif name == "inbox":
         assert_same(mail.job_action_inbox(spark, root), root, mail_sql.ACTION_INBOX_SQL)
+    else:
+        assert_same(mail.job_parse_transactions(spark, root), root, mail_sql.PARSE_TRANSACTIONS_SQL)

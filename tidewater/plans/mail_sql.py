@@ -93,3 +93,47 @@ SELECT id, sender, document_type, document_date,
 FROM s
 WHERE document_date IS NOT NULL AND action_required
 """
+
+PARSE_TRANSACTIONS_SQL = r"""
+WITH latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY document_id, chunk_no
+                                     ORDER BY responded_ts DESC NULLS LAST, response_text DESC) AS rn
+        FROM mail_responses WHERE kind = 'transactions'
+    ) WHERE rn = 1
+),
+bodies AS (
+    SELECT document_id, chunk_no, regexp_replace(
+               regexp_replace(
+                   regexp_replace(regexp_replace(response_text, '^\s+|\s+$', '', 'g'), '^```[A-Za-z0-9_-]*', ''),
+                   '```$', ''),
+               '^\s+|\s+$', '', 'g') AS body
+    FROM latest
+),
+arrays AS (
+    SELECT document_id, chunk_no, CASE WHEN json_valid(body) AND starts_with(body, '[') THEN CAST(body AS JSON) END AS j
+    FROM bodies
+),
+items AS (
+    SELECT document_id, chunk_no, u.it, u.pos - 1 AS position
+    FROM arrays, unnest(CAST(j AS JSON[])) WITH ORDINALITY AS u(it, pos)
+    WHERE j IS NOT NULL
+),
+typed AS (
+    SELECT document_id, chunk_no, position, it->>'$.date' AS date_text, it->>'$.payee' AS payee_raw,
+           TRY_CAST(CASE WHEN json_type(it, '$.amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                         THEN it->>'$.amount' END AS DECIMAL(12, 2)) AS amount,
+           it->>'$.type' AS type_text
+    FROM items
+)
+SELECT document_id,
+       CASE WHEN regexp_matches(date_text, '^\d{4}-\d{2}-\d{2}$') THEN TRY_CAST(date_text AS DATE) END AS transaction_date,
+       trim(payee_raw) AS payee, amount,
+       CASE WHEN lower(trim(type_text)) IN ('debit', 'credit') THEN lower(trim(type_text)) END AS transaction_type,
+       CAST(chunk_no AS INT) AS chunk_no, CAST(position AS INT) AS position
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY document_id, date_text, lower(trim(payee_raw)), amount
+                                 ORDER BY chunk_no, position) AS rn
+    FROM typed
+) WHERE rn = 1
+"""
