@@ -294,3 +294,28 @@ n AS ({SLEEP_NIGHTS_SQL})
 SELECT n.person, n.record_date, n.total_sleep, n.deep, n.rem, kcal.workout_kcal
 FROM n JOIN kcal ON kcal.person = n.person AND kcal.date = n.record_date
 """
+
+METRIC_POINTS_SQL = f"""
+WITH {_EXPORT_POINTS}
+SELECT DISTINCT person, point_time AS record_time, qty AS value, units, source AS data_source
+FROM points
+WHERE metric = 'walking_running_distance' AND point_time IS NOT NULL
+"""
+
+WORKOUT_ROUTES_SQL = """
+SELECT _ab_source_file_url AS source_file, split_part(_ab_source_file_url, '/', 3) AS person, w.id AS workout_id,
+       CAST(r.pos AS INT) AS point_no, r.pt.speed AS speed, r.pt.altitude AS altitude, r.pt.latitude AS latitude,
+       r.pt.longitude AS longitude
+FROM workout_exports, unnest(data.workouts) AS t(w), unnest(w.route) WITH ORDINALITY AS r(pt, pos)
+"""
+
+WORKOUT_RECOVERY_AND_DISTANCE_SQL = f"""
+SELECT _ab_source_file_url AS source_file, split_part(_ab_source_file_url, '/', 3) AS person, w.id AS workout_id,
+       'recovery' AS kind, {_WALL.format(x="h.date")} AS record_time, CAST(NULL AS DOUBLE) AS qty,
+       h."Min" AS min, h."Max" AS max, h."Avg" AS avg, h.units AS units
+FROM workout_exports, unnest(data.workouts) AS t(w), unnest(w.heartRateRecovery) AS u(h)
+UNION ALL
+SELECT _ab_source_file_url, split_part(_ab_source_file_url, '/', 3), w.id, 'distance',
+       {_WALL.format(x="d.date")}, d.qty, NULL, NULL, NULL, d.units
+FROM workout_exports, unnest(data.workouts) AS t(w), unnest(w.walkingAndRunningDistance) AS u(d)
+"""
