@@ -9,7 +9,8 @@ from tidewater.plans import weather, weather_sql
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", ["hourly", "bands", "pressure", "score", "combined", "comparison", "best"])
+@pytest.mark.parametrize("name", ["hourly", "bands", "pressure", "score", "combined", "comparison", "best", "flatten",
+                                  "flatten_air", "quarantine"])
 def test_matches_sql(spark, data_root, folder, name):
     root = f"{data_root}/{folder}"
     jobs = {
@@ -20,6 +21,10 @@ def test_matches_sql(spark, data_root, folder, name):
         "combined": (weather.job_weather_air_quality_hourly, weather_sql.WEATHER_AIR_QUALITY_HOURLY_SQL),
         "comparison": (weather.job_location_comparison, weather_sql.LOCATION_COMPARISON_SQL),
         "best": (weather.job_best_outdoor_location_daily, weather_sql.BEST_OUTDOOR_LOCATION_DAILY_SQL),
+        "flatten": (weather.job_forecast_flatten, weather_sql.FORECAST_FLATTEN_SQL),
+        "flatten_air": (weather.job_air_quality_flatten, weather_sql.AIR_QUALITY_FLATTEN_SQL),
+        "quarantine": (lambda s, r: weather.job_stream_quarantine(s, r).select("topic", "partition", "offset"),
+                       weather_sql.QUARANTINE_KEYS_SQL),
     }
     job, sql = jobs[name]
     assert_same(job(spark, root), root, sql)

@@ -195,3 +195,48 @@ SELECT date, location_id, avg_outdoor_score
 FROM ({LOCATION_COMPARISON_SQL})
 WHERE outdoor_rank = 1 AND avg_outdoor_score IS NOT NULL
 """
+
+
+def _flatten_sql(kind: str, blocks: list[tuple[str, str, list[str], bool]], source: str, extra: str) -> str:
+    """One row per response, block and position of the block's time[] array."""
+    parts = []
+    for block, resolution, names, with_code in blocks:
+        values = [f"TRY_CAST((body->'$.{block}.{v}')->>CAST(i AS INT) AS DOUBLE) AS {v}" for v in names]
+        if with_code:
+            values.insert(0, f"TRY_CAST((body->'$.{block}.weather_code')->>CAST(i AS INT) AS INT) AS weather_code")
+        parts.append(f"""
+    SELECT r.location_id, l.name AS location_name, CAST(body->>'$.latitude' AS DOUBLE) AS latitude,
+           CAST(body->>'$.longitude' AS DOUBLE) AS longitude, l.context,
+           TRY_CAST(replace((body->'$.{block}.time')->>CAST(i AS INT), 'T', ' ') AS TIMESTAMP) AS observation_time,
+           '{resolution}' AS data_resolution, r.fetched_at AS ingested_at, '{source}' AS source{extra},
+           {", ".join(values)}
+    FROM (SELECT *, CAST(body AS JSON) AS body FROM forecast_responses WHERE kind = '{kind}') AS r
+    JOIN weather_locations l ON l.location_id = r.location_id,
+         unnest(range(CAST(coalesce(json_array_length(r.body, '$.{block}.time'), 0) AS BIGINT))) AS t(i)""")
+    return "\nUNION ALL BY NAME\n".join(parts)
+
+
+FORECAST_FLATTEN_SQL = _flatten_sql(
+    "weather",
+    [("minutely_15", "15min", SHARED_VARS, False), ("hourly", "hourly", SHARED_VARS + HOURLY_ONLY_VARS, True)],
+    "forecast-api",
+    ", CAST(body->>'$.elevation' AS DOUBLE) AS elevation_m, 'best_match' AS model",
+)
+
+AIR_QUALITY_FLATTEN_SQL = _flatten_sql("air_quality", [("hourly", "hourly", AIR_VARS, False)], "forecast-api-air", "")
+
+# Keys of the undecodable messages (the reason wording is open, so it is left out).
+QUARANTINE_KEYS_SQL = f"""
+WITH decoded AS (
+    SELECT topic, "partition", "offset",
+           CASE WHEN json_valid(decode(value)) THEN CAST(decode(value) AS JSON) END AS j
+    FROM weather_messages WHERE topic IN ('{TOPIC_OBSERVATIONS}', '{TOPIC_AIR_QUALITY}')
+)
+SELECT topic, "partition", "offset" FROM decoded
+WHERE NOT coalesce(
+    json_type(j) = 'OBJECT'
+    AND length(j->>'$.location_id') > 0
+    AND j->>'$.data_resolution' IN ('15min', 'hourly')
+    AND regexp_matches(j->>'$.observation_time', '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}(:\\d{{2}})?$')
+    AND TRY_CAST(replace(j->>'$.observation_time', 'T', ' ') AS TIMESTAMP) IS NOT NULL, false)
+"""
