@@ -10,7 +10,8 @@ from tidewater.plans import features, features_sql
 
 
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
-@pytest.mark.parametrize("name", ["features", "targets", "split", "standardized"])
+@pytest.mark.parametrize("name", ["features", "targets", "split", "standardized", "summary", "histograms", "minmax",
+                                  "correlations", "knn"])
 def test_matches_sql(spark, data_root, folder, name):
     root = f"{data_root}/{folder}"
     job, sql = {
@@ -18,6 +19,11 @@ def test_matches_sql(spark, data_root, folder, name):
         "targets": (features.job_next_night_targets, features_sql.NEXT_NIGHT_TARGETS_SQL),
         "split": (features.job_ordered_split, features_sql.ORDERED_SPLIT_SQL),
         "standardized": (features.job_standardize_features, features_sql.STANDARDIZE_FEATURES_SQL),
+        "summary": (features.job_feature_summary, features_sql.FEATURE_SUMMARY_SQL),
+        "histograms": (features.job_feature_histograms, features_sql.FEATURE_HISTOGRAMS_SQL),
+        "minmax": (features.job_minmax_features, features_sql.MINMAX_FEATURES_SQL),
+        "correlations": (features.job_feature_correlations, features_sql.FEATURE_CORRELATIONS_SQL),
+        "knn": (features.job_knn_target_estimate, features_sql.KNN_TARGET_ESTIMATE_SQL),
     }[name]
     assert_same(job(spark, root), root, sql)
 

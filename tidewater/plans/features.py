@@ -108,8 +108,12 @@ def modelling_rows(features: DataFrame) -> DataFrame:
 
 
 def knn_estimate(features: DataFrame, k: int = 5) -> DataFrame:
-    """Mean next-night sleep of each row's ``k`` nearest earlier rows; the global mean when none exist."""
-    z = stats.standardize(features, FEATURES).join(next_targets(features), KEY, "inner")
+    """Mean next-night sleep of each row's ``k`` nearest earlier rows; the global mean when none exist.
+
+    The rows are the feature days that have a next-night target, standardized
+    over those rows.
+    """
+    z = stats.standardize(modelling_rows(features), FEATURES)
     nb = nearest(z, KEY, FEATURES, k, payload_cols=[TARGET], order_col="record_date")
     est = nb.groupBy(*KEY).agg(F.avg(f"nb_{TARGET}").alias("_est"), F.count(F.lit(1)).alias("neighbour_count"))
     overall = z.agg(F.avg(TARGET)).first()[0]
