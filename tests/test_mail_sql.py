@@ -22,7 +22,7 @@ _SQL_SUMMARY = """SELECT * EXCLUDE (dollar_amounts), len(dollar_amounts) AS n_am
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["enrichments", "stage", "senders", "inbox", "transactions"])
+@pytest.mark.parametrize("name", ["enrichments", "stage", "senders", "inbox", "transactions", "assemble", "route"])
 def test_matches_sql(spark, data_root, folder, name):
     root = f"{data_root}/{folder}"
     if name == "enrichments":
@@ -34,5 +34,9 @@ def test_matches_sql(spark, data_root, folder, name):
         assert_same(mail.job_sender_rollup(spark, root), root, mail_sql.SENDER_ROLLUP_SQL)
     elif name == "inbox":
         assert_same(mail.job_action_inbox(spark, root), root, mail_sql.ACTION_INBOX_SQL)
-    else:
+    elif name == "transactions":
         assert_same(mail.job_parse_transactions(spark, root), root, mail_sql.PARSE_TRANSACTIONS_SQL)
+    elif name == "assemble":
+        assert_same(mail.job_assemble_text(spark, root), root, mail_sql.ASSEMBLE_TEXT_SQL)
+    else:
+        assert_same(mail.job_route_extraction(spark, root), root, mail_sql.ROUTE_EXTRACTION_SQL)

@@ -137,3 +137,40 @@ FROM (
     FROM typed
 ) WHERE rn = 1
 """
+
+_PAGES = """
+pages AS (SELECT DISTINCT document_id, page_no, text_layer, ocr_text, ocr_confidences FROM mail_pages)"""
+
+ASSEMBLE_TEXT_SQL = f"""
+WITH {_PAGES.strip()}
+SELECT document_id,
+       coalesce(string_agg(CASE WHEN length(text_layer) > 0 THEN text_layer END, chr(10) || chr(10)
+                           ORDER BY page_no, text_layer), '') AS text,
+       CAST(count(DISTINCT page_no) AS INT) AS page_count
+FROM pages GROUP BY document_id
+"""
+
+ROUTE_EXTRACTION_SQL = rf"""
+WITH {_PAGES.strip()},
+per_doc AS (
+    SELECT document_id,
+           coalesce(string_agg(CASE WHEN length(text_layer) > 0 THEN text_layer END, chr(10) || chr(10)
+                               ORDER BY page_no, text_layer), '') AS layer_text,
+           coalesce(string_agg(coalesce(ocr_text, ''), chr(10) || chr(10) ORDER BY page_no, coalesce(ocr_text, '')),
+                    '') AS ocr_joined,
+           count(DISTINCT page_no) AS page_count,
+           coalesce(avg(coalesce(list_avg(list_filter(ocr_confidences, lambda c: c > 0)), 0.0)), 0.0) AS conf,
+           count(*) FILTER (WHERE ocr_text IS NULL) AS missing_ocr
+    FROM pages GROUP BY document_id
+),
+routed AS (
+    SELECT *, length(regexp_replace(layer_text, '^\s+|\s+$', '', 'g')) < page_count * 50 AS use_ocr FROM per_doc
+)
+SELECT document_id,
+       CASE WHEN NOT use_ocr THEN 'text_layer' WHEN conf < 60 THEN 'tesseract_low_confidence' ELSE 'tesseract' END
+           AS extraction_method,
+       CASE WHEN use_ocr AND missing_ocr > 0 THEN 'failed' ELSE 'complete' END AS extraction_status,
+       CASE WHEN use_ocr AND missing_ocr > 0 THEN '' WHEN use_ocr THEN ocr_joined ELSE layer_text END AS text,
+       CASE WHEN use_ocr THEN conf END AS confidence
+FROM routed
+"""
