@@ -412,6 +412,11 @@ def _grams(text: Column, n: int) -> Column:
     return F.array_distinct(F.transform(idx, lambda i: F.substring(text, i, n)))
 
 
+def _tagged_gram(n: int):
+    """A one-argument lambda for ``transform``: a gram with its length (a second parameter would be the index)."""
+    return lambda g: F.struct(F.lit(n).alias("gl"), g.alias("g"))
+
+
 def keyword_search(postings: DataFrame, stg: DataFrame, queries: DataFrame, k: int = 50) -> DataFrame:
     """Top ``k`` enriched documents per query.
 
@@ -434,7 +439,7 @@ def keyword_search(postings: DataFrame, stg: DataFrame, queries: DataFrame, k: i
     hay = enriched.select("document_id", F.lower(F.concat_ws("\u0000", F.col("sender"), F.col("summary"))).alias("h"))
     keyed = q.withColumn("_gl", F.least(F.length("q"), F.lit(3))).withColumn("_g", F.substring("q", 1, 3))
     doc_grams = hay.select("document_id", "h", F.inline(F.concat(
-        *[F.transform(_grams(F.col("h"), n), lambda g, n=n: F.struct(F.lit(n).alias("gl"), g.alias("g"))) for n in (1, 2, 3)]
+        *[F.transform(_grams(F.col("h"), n), _tagged_gram(n)) for n in (1, 2, 3)]
     )))
     sub = keyed.filter(F.length("q") > 0).join(doc_grams, (keyed["_gl"] == doc_grams["gl"]) & (keyed["_g"] == doc_grams["g"])).filter(
         F.col("h").contains(F.col("q"))).select("query_id", "document_id").distinct()
