@@ -28,3 +28,12 @@ def test_matches_sql(spark, data_root, folder, name):
     }
     job, sql = jobs[name]
     assert_same(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_staging_matches_sql(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    staged = weather.job_stage_weather(spark, root)
+    assert_same(staged.drop("observation_id"), root, weather_sql.STAGE_WEATHER_ROWS_SQL)
+    keys = staged.select("location_id", "observation_time", "data_resolution").distinct().count()
+    assert staged.select("observation_id").distinct().count() == keys == staged.count()

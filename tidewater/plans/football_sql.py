@@ -291,3 +291,12 @@ FROM facts
 WHERE regexp_matches(trim(stat_value), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$')
 GROUP BY event_id, team_id, team_type, stat_type, category, stat_key
 """
+
+SELECT_GAMES_SQL = f"""
+WITH e AS ({GAME_EVENTS_SQL}),
+chosen AS (
+    SELECT event_id, min(week) AS week FROM e
+    WHERE season = 2024 AND season_slug = 'regular' AND week BETWEEN 1 AND 18 GROUP BY event_id
+)
+SELECT CAST(row_number() OVER (ORDER BY week, event_id) AS INT) AS ordinal, event_id, week FROM chosen
+"""

@@ -240,3 +240,22 @@ WHERE NOT coalesce(
     AND regexp_matches(j->>'$.observation_time', '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}(:\\d{{2}})?$')
     AND TRY_CAST(replace(j->>'$.observation_time', 'T', ' ') AS TIMESTAMP) IS NOT NULL, false)
 """
+
+_AIR_ONLY = [v for v in AIR_VARS if v not in ("uv_index", "uv_index_clear_sky")]
+_DESCRIPTIVE = ["location_name", "latitude", "longitude", "context", "ingested_at", "source"]
+
+# stage_weather without its text key (whose form is open); tests check the key's distinctness separately.
+STAGE_WEATHER_ROWS_SQL = f"""
+WITH o AS ({WEATHER_STREAM_INGEST_SQL}),
+a AS ({AIR_QUALITY_STREAM_INGEST_SQL})
+SELECT coalesce(o.location_id, a.location_id) AS location_id,
+       {", ".join(f"coalesce(o.{c}, a.{c}) AS {c}" for c in _DESCRIPTIVE[:4])},
+       coalesce(o.observation_time, a.observation_time) AS observation_time,
+       coalesce(o.data_resolution, a.data_resolution) AS data_resolution,
+       {", ".join(f"coalesce(o.{c}, a.{c}) AS {c}" for c in _DESCRIPTIVE[4:])},
+       o.elevation_m, o.model, o.weather_code, {", ".join(f"o.{v}" for v in SHARED_VARS + HOURLY_ONLY_VARS)},
+       {", ".join(f"a.{v}" for v in _AIR_ONLY)}, a.uv_index AS air_uv_index
+FROM o FULL OUTER JOIN a
+  ON a.location_id = o.location_id AND a.observation_time = o.observation_time
+ AND a.data_resolution = o.data_resolution
+"""
