@@ -12,7 +12,7 @@ from tidewater.sources.tables import read_table
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", ["ingest", "steps", "daily_steps", "workouts", "sleep", "heart_rate", "hrv", "energy", "daylight", "stages", "resting",
                                   "workout_stats", "hrv_daily", "hrv_resting", "curve", "energy_summary",
-                                  "end_adjustment", "top_step_days", "metric", "routes", "recovery",
+                                  "end_adjustment", "top_step_days", "metric", "routes", "recovery", "quality",
                                   "observations", "air_quality"])
 def test_matches_sql(spark, data_root, folder, name):
     root = f"{data_root}/{folder}"
@@ -38,6 +38,7 @@ def test_matches_sql(spark, data_root, folder, name):
         "metric": (health.job_metric_points, health_sql.METRIC_POINTS_SQL),
         "routes": (health.job_workout_routes, health_sql.WORKOUT_ROUTES_SQL),
         "recovery": (health.job_workout_recovery_and_distance, health_sql.WORKOUT_RECOVERY_AND_DISTANCE_SQL),
+        "quality": (health.job_health_quality_report, health_sql.HEALTH_QUALITY_REPORT_SQL),
         "observations": (lambda s, r: weather.current_observations(read_table(s, r, "weather_messages")),
                          weather_sql.WEATHER_STREAM_INGEST_SQL),
         "air_quality": (lambda s, r: weather.current_air_quality(read_table(s, r, "weather_messages")),

@@ -319,3 +319,23 @@ SELECT _ab_source_file_url, split_part(_ab_source_file_url, '/', 3), w.id, 'dist
        {_WALL.format(x="d.date")}, d.qty, NULL, NULL, NULL, d.units
 FROM workout_exports, unnest(data.workouts) AS t(w), unnest(w.walkingAndRunningDistance) AS u(d)
 """
+
+HEALTH_QUALITY_REPORT_SQL = f"""
+WITH checks AS (
+    SELECT 'hrv_range' AS check_name, count(*) AS failures
+    FROM ({HRV_READINGS_SQL}) WHERE hrv < 1 OR hrv > 300
+    UNION ALL
+    SELECT 'resting_hr_range', count(*) FROM ({RESTING_HR_ROWS_SQL}) WHERE resting_hr < 30 OR resting_hr > 120
+    UNION ALL
+    SELECT 'kcal_per_min_range', count(*) FROM ({WORKOUTS_SQL})
+    WHERE duration_mins <> 0 AND (calories / duration_mins < 0 OR calories / duration_mins > 100)
+    UNION ALL
+    SELECT 'total_sleep_range', count(*) FROM ({SLEEP_NIGHTS_SQL}) WHERE total_sleep < 0 OR total_sleep > 1440
+    UNION ALL
+    SELECT 'resting_hr_unique', count(*) FROM (
+        SELECT record_time, person, resting_hr FROM ({RESTING_HR_ROWS_SQL}) GROUP BY ALL HAVING count(*) > 1)
+    UNION ALL
+    SELECT 'sleep_not_null', count(*) FROM ({SLEEP_NIGHTS_SQL}) WHERE record_date IS NULL
+)
+SELECT check_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM checks
+"""
