@@ -234,3 +234,60 @@ def test_fact_ids_are_distinct_per_fact(spark, small_dir):
     facts = football.job_play_stat_facts(spark, small_dir)
     keys = facts.select(*football.FACT_KEY).distinct().count()
     assert facts.select("fact_id").distinct().count() == keys == facts.count()
+
+
+def _salary_brute_force(lines, as_of):
+    """The salary rules restated in plain Python with the csv module."""
+    import csv
+    import re
+    from decimal import Decimal, InvalidOperation
+
+    def number(text):
+        t = (text or "").strip().replace(",", "")
+        if not re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?", t):
+            return None
+        try:
+            return Decimal(t).quantize(Decimal("0.000000000001"))
+        except InvalidOperation:
+            return None
+
+    out = {}
+    files = {}
+    for f, no, line in lines:
+        if line.strip():
+            files.setdefault(f, []).append((no, line))
+    for f, rows in files.items():
+        rows.sort()
+        header = [re.sub(r"\s+", "", h).lower() for h in next(csv.reader([rows[0][1]]))]
+        if "name" not in header and "name+id" not in header:
+            continue
+        m = re.search(r"(\d{8})\.csv$", f) or re.search(r"(\d{4}-\d{2}-\d{2})\.csv$", f)
+        slate = (dt.datetime.strptime(m.group(1), "%Y%m%d" if "-" not in m.group(1) else "%Y-%m-%d").date()
+                 if m else dt.date.fromisoformat(as_of))
+        for no, line in rows[1:]:
+            cells = next(csv.reader([line]))
+
+            def get(h):
+                return cells[header.index(h)].strip() if h in header and header.index(h) < len(cells) else None
+
+            name_id_text = get("name+id") or None
+            pid = int(get("id")) if (get("id") or "").isdigit() else None
+            if pid is None and name_id_text:
+                t = re.search(r"\((\d+)\)\s*$", name_id_text)
+                pid = int(t.group(1)) if t else None
+            name = get("name") or (re.sub(r"\s*\(\d+\)\s*$", "", name_id_text) if name_id_text else None) or None
+            name_id = name_id_text or (f"{name} ({pid})" if name and pid is not None else None) or name or "UNKNOWN"
+            key = str(pid) if pid is not None else name_id
+            row = (slate, f, key, pid, name, name_id, get("position"), get("rosterposition"), number(get("salary")),
+                   get("gameinfo"), get("teamabbrev"), number(get("avgpointspergame")))
+            out[(slate, f, key, row[7], row[6])] = row
+    return sorted(out.values(), key=str)
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_salary_parsing_matches_brute_force(spark, data_root, folder):
+    lines = spark.read.parquet(f"{data_root}/{folder}/salary_lines.parquet")
+    parsed, _ = football.parse_salary_lines(lines, as_of="2025-01-01")
+    got = sorted((tuple(r) for r in parsed.collect()), key=str)
+    expected = _salary_brute_force([tuple(r) for r in lines.collect()], "2025-01-01")
+    assert got == expected
