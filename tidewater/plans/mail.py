@@ -158,7 +158,7 @@ def chunk_text(df: DataFrame, text_col: str, size: int = CHUNK_SIZE, overlap: in
 
 
 def statement_chunks(docs: DataFrame, enrichments: DataFrame) -> DataFrame:
-    statements = enrichments.filter(F.col("parse_ok") & (F.lower(F.trim("document_type")) == "statement"))
+    statements = enrichments.filter(F.col("parse_ok") & (F.col("document_type") == "statement"))
     d = docs.filter(F.length(F.col("raw_text")) > 0).join(
         statements.select(F.col("document_id").alias("id")), "id", "left_semi")
     r = redact(d.select("id", "raw_text"), "raw_text").select("id", "redacted_text")
@@ -472,7 +472,7 @@ def processing_outcomes(docs: DataFrame, pages: DataFrame, responses: DataFrame)
     enrichment = e.select("document_id", F.lit("enrichment").alias("stage"), e_status.alias("status"),
                           F.when(~F.col("parse_ok"), F.lit("reply is not valid JSON"))
                           .otherwise(F.concat(F.lit("enrichment "), e_status)).alias("message"))
-    statements = enr.filter(F.col("parse_ok") & (F.lower(F.trim("document_type")) == "statement")).select("document_id")
+    statements = enr.filter(F.col("parse_ok") & (F.col("document_type") == "statement")).select("document_id")
     bad = transaction_reply_errors(responses).withColumn("_bad", F.lit(True))
     t = statements.join(bad, "document_id", "left")
     t_status = F.when(F.col("_bad"), "error").otherwise("success")
@@ -585,7 +585,7 @@ def mail_document_run(spark: SparkSession, docs: DataFrame, pages: DataFrame, re
     enrichments = parse_enrichments(responses)
     txns = parse_transactions(responses)
     empty_txns = txns.limit(0)
-    reprocessed = enrichments.filter(F.col("parse_ok") & (F.lower(F.trim("document_type")) == "statement")).select(
+    reprocessed = enrichments.filter(F.col("parse_ok") & (F.col("document_type") == "statement")).select(
         "document_id")
     stg = stage_mail(documents, enrichments, as_of)
     tables = {
