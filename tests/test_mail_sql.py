@@ -22,7 +22,8 @@ _SQL_SUMMARY = """SELECT * EXCLUDE (dollar_amounts), len(dollar_amounts) AS n_am
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["enrichments", "stage", "senders", "inbox", "transactions", "assemble", "route"])
+@pytest.mark.parametrize("name", ["enrichments", "stage", "senders", "inbox", "transactions", "assemble", "route",
+                                  "payees"])
 def test_matches_sql(spark, data_root, folder, name):
     root = f"{data_root}/{folder}"
     if name == "enrichments":
@@ -38,5 +39,7 @@ def test_matches_sql(spark, data_root, folder, name):
         assert_same(mail.job_parse_transactions(spark, root), root, mail_sql.PARSE_TRANSACTIONS_SQL)
     elif name == "assemble":
         assert_same(mail.job_assemble_text(spark, root), root, mail_sql.ASSEMBLE_TEXT_SQL)
-    else:
+    elif name == "route":
         assert_same(mail.job_route_extraction(spark, root), root, mail_sql.ROUTE_EXTRACTION_SQL)
+    else:
+        assert_same(mail.job_payee_totals(spark, root), root, mail_sql.PAYEE_TOTALS_SQL)

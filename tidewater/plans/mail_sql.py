@@ -174,3 +174,14 @@ SELECT document_id,
        CASE WHEN use_ocr THEN conf END AS confidence
 FROM routed
 """
+
+# payee_totals with its default parameters: payees containing 'market', debits, any owner.
+PAYEE_TOTALS_SQL = f"""
+WITH t AS ({PARSE_TRANSACTIONS_SQL})
+SELECT lower(trim(payee)) AS payee, CAST(sum(amount) AS DECIMAL(22, 2)) AS total, count(*) AS transaction_count
+FROM t
+WHERE transaction_type = 'debit' AND contains(lower(trim(payee)), 'market')
+GROUP BY 1
+ORDER BY total DESC NULLS LAST, payee ASC
+LIMIT 50
+"""
