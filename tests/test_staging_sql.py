@@ -111,3 +111,13 @@ def test_zone_edges_at_age_forty(spark):
     people = spark.createDataFrame([("p", dt.date(1984, 6, 1))], "person string, birth_date date")
     got = {r.zone: (r.minutes, r.reading_count) for r in health.hr_zone_minutes(hr, ws, people).collect()}
     assert got == {"Recovery": (1.0, 1), "Fat Burn": (1.0, 1), "Peak": (0.0, 1)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_freshness_matches_sql(spark, data_root, folder):
+    from tidewater.plans import mail, mail_sql
+
+    root = f"{data_root}/{folder}"
+    assert_same(weather.job_weather_freshness(spark, root), root, weather_sql.WEATHER_FRESHNESS_SQL)
+    assert_same(health.job_health_freshness(spark, root), root, health_sql.HEALTH_FRESHNESS_SQL)
+    assert_same(mail.job_mail_freshness(spark, root), root, mail_sql.MAIL_FRESHNESS_SQL)

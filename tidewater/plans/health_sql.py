@@ -339,3 +339,19 @@ WITH checks AS (
 )
 SELECT check_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM checks
 """
+
+# health_freshness as of 2025-04-01 00:00 UTC (the job's default); modified texts carry their own offsets.
+HEALTH_FRESHNESS_SQL = """
+WITH newest AS (
+    SELECT 'health_exports' AS source,
+           (SELECT max(strptime(_ab_source_file_last_modified, '%Y-%m-%d %H:%M:%S %z')) FROM health_exports) AS t
+    UNION ALL
+    SELECT 'workout_exports',
+           (SELECT max(strptime(_ab_source_file_last_modified, '%Y-%m-%d %H:%M:%S %z')) FROM workout_exports)
+)
+SELECT source, timezone('UTC', t) AS newest, epoch(TIMESTAMPTZ '2025-04-01 00:00:00+00' - t) / 3600.0 AS age_hours,
+       CASE WHEN t IS NULL THEN 'error'
+            WHEN epoch(TIMESTAMPTZ '2025-04-01 00:00:00+00' - t) / 3600.0 <= 72 THEN 'pass'
+            WHEN epoch(TIMESTAMPTZ '2025-04-01 00:00:00+00' - t) / 3600.0 <= 168 THEN 'warn' ELSE 'error' END AS status
+FROM newest
+"""

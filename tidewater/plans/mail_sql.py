@@ -185,3 +185,14 @@ GROUP BY 1
 ORDER BY total DESC NULLS LAST, payee ASC
 LIMIT 50
 """
+
+# mail_freshness as of 2025-04-01 00:00 UTC (the job's default).
+MAIL_FRESHNESS_SQL = """
+SELECT 'mail_documents' AS source, max(ingest_ts) AS newest,
+       epoch(TIMESTAMPTZ '2025-04-01 00:00:00+00' - max(ingest_ts)) / 86400.0 AS age_days,
+       CASE WHEN max(ingest_ts) IS NULL THEN 'error'
+            WHEN epoch(TIMESTAMPTZ '2025-04-01 00:00:00+00' - max(ingest_ts)) / 86400.0 <= 7 THEN 'pass'
+            WHEN epoch(TIMESTAMPTZ '2025-04-01 00:00:00+00' - max(ingest_ts)) / 86400.0 <= 30 THEN 'warn'
+            ELSE 'error' END AS status
+FROM mail_documents
+"""

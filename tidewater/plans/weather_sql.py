@@ -259,3 +259,18 @@ FROM o FULL OUTER JOIN a
   ON a.location_id = o.location_id AND a.observation_time = o.observation_time
  AND a.data_resolution = o.data_resolution
 """
+
+# weather_freshness as of 2025-04-01 00:00 UTC (the job's default).
+WEATHER_FRESHNESS_SQL = f"""
+WITH o AS ({WEATHER_STREAM_INGEST_SQL}),
+a AS ({AIR_QUALITY_STREAM_INGEST_SQL}),
+newest AS (
+    SELECT '{TOPIC_OBSERVATIONS}' AS topic, (SELECT max(ingested_at) FROM o) AS newest
+    UNION ALL SELECT '{TOPIC_AIR_QUALITY}', (SELECT max(ingested_at) FROM a)
+)
+SELECT topic, newest, epoch(TIMESTAMP '2025-04-01 00:00:00' - newest) / 60.0 AS age_minutes,
+       CASE WHEN newest IS NULL THEN 'error'
+            WHEN epoch(TIMESTAMP '2025-04-01 00:00:00' - newest) / 60.0 <= 30 THEN 'pass'
+            WHEN epoch(TIMESTAMP '2025-04-01 00:00:00' - newest) / 60.0 <= 120 THEN 'warn' ELSE 'error' END AS status
+FROM newest
+"""
