@@ -68,9 +68,11 @@ def dedup_documents(new: DataFrame, known: DataFrame) -> DataFrame:
     """
     done = known.filter(F.col("extraction_status") == "complete").groupBy("file_hash").agg(
         F.min("id").alias("_known_id"))
-    first = Window.partitionBy("file_hash").orderBy(F.col("ingest_ts").asc_nulls_last(), F.col("id").asc())
-    b = new.withColumn("_first_id", F.first("id").over(first))
-    j = b.join(done, "file_hash", "left")
+    # the first copy per hash as a minimum (combined map-side), so one very common hash never lands in one task
+    first = new.groupBy("file_hash").agg(
+        F.min(F.struct(F.col("ingest_ts").isNull().alias("n"), F.col("ingest_ts").alias("t"), F.col("id").alias("i")))
+        ["i"].alias("_first_id"))
+    j = new.join(first, "file_hash", "left").join(done, "file_hash", "left")
     dup = F.coalesce(F.col("_known_id"), F.when(F.col("id") != F.col("_first_id"), F.col("_first_id")))
     return j.select("id", "file_hash", dup.isNull().alias("admitted"), dup.cast("bigint").alias("duplicate_of"))
 
