@@ -46,3 +46,13 @@ def test_keyword_search_rules(spark):
     assert sorted(got[11]) == [(1, 1, 2), (2, 3, 1)]  # substring of the sender; score from term matches
     assert sorted(got[12]) == [(1, 4, 1)]  # '%' is literal
     assert sorted(got[13]) == [(1, 4, 0)]  # '_' is literal, no term match gives score 0
+
+
+def test_refresh_postings_redoes_changed_documents_only(spark):
+    before = spark.createDataFrame([(1, "alpha beta"), (2, "gamma gamma"), (3, "delta")], "id long, raw_text string")
+    after = spark.createDataFrame([(1, "alpha beta"), (2, "gamma epsilon"), (4, "zeta")], "id long, raw_text string")
+    refreshed = mail.refresh_postings(mail.text_postings(before), after, before)
+    rebuilt = mail.text_postings(after)
+    kept_removed = refreshed.filter("document_id = 3")
+    # document 3 vanished from the source but its postings are only dropped when it is reprocessed
+    assert sorted(map(tuple, refreshed.subtract(kept_removed).collect())) == sorted(map(tuple, rebuilt.collect()))

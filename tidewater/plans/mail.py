@@ -404,7 +404,7 @@ def refresh_postings(postings: DataFrame, docs: DataFrame, previous: DataFrame)
     """Recompute the postings of changed documents only and keep the rest."""
     changed = changed_documents(docs, previous)
     kept = postings.join(changed.select(F.col("id").alias("document_id")), "document_id", "left_anti")
-    return kept.unionByName(text_postings(changed))
+    return kept.select("term", "document_id", "tf").unionByName(text_postings(changed))
 
 
 def _grams(text: Column, n: int) -> Column:
@@ -513,8 +513,27 @@ def job_assemble_text(spark, root):
     return assemble_text(_pages(spark, root))
 
 
-def job_route_extraction(spark, root):
-    return route_extraction(_pages(spark, root))
+def _written(spark, df: DataFrame, folder: str, name: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return spark.read.parquet(f"{folder}/{name}")
+
+
+def job_route_extraction(spark, root, run_id: str = "route_extraction"):
+    """Route pending documents, merge their text and status into the document table, and log each outcome."""
+    from tidewater.operators.merge import upsert
+    from tidewater.session import run_folder
+    from tidewater.sources.tables import processing_log
+
+    folder = run_folder(spark, "route_extraction")
+    routed = _written(spark, route_extraction(_pages(spark, root)), folder, "routed")
+    batch = routed.select(F.col("document_id").alias("id"), F.col("text").alias("raw_text"), "extraction_method",
+                          "extraction_status")
+    _written(spark, upsert(_docs(spark, root), batch, ["id"], [F.lit(1)],
+                           ["raw_text", "extraction_method", "extraction_status"]), folder, "documents")
+    outcomes = routed.select("document_id", F.lit("extraction").alias("stage"),
+                             F.col("extraction_status").alias("status"), F.col("extraction_method").alias("message"))
+    processing_log(outcomes, run_id).write.mode("append").parquet(f"{folder}/processing_log")
+    return routed
 
 
 def job_redact_pii(spark, root):
@@ -525,8 +544,18 @@ def job_enrichment_requests(spark, root):
     return enrichment_requests(_docs(spark, root))
 
 
-def job_parse_enrichments(spark, root):
-    return parse_enrichments(_responses(spark, root))
+def job_parse_enrichments(spark, root, run_id: str = "parse_enrichments"):
+    """Parse the replies, upsert them by document id, and log the replies that are not valid JSON."""
+    from tidewater.session import run_folder
+    from tidewater.sources.tables import processing_log
+
+    folder = run_folder(spark, "enrichments")
+    parsed = _written(spark, parse_enrichments(_responses(spark, root)), folder, "enrichments")
+    failures = parsed.filter(~F.col("parse_ok")).select(
+        "document_id", F.lit("enrichment").alias("stage"), F.lit("error").alias("status"),
+        F.lit("reply is not a JSON object").alias("message"))
+    processing_log(failures, run_id).write.mode("append").parquet(f"{folder}/processing_log")
+    return parsed
 
 
 def job_statement_chunks(spark, root):
@@ -534,7 +563,15 @@ def job_statement_chunks(spark, root):
 
 
 def job_parse_transactions(spark, root):
-    return parse_transactions(_responses(spark, root))
+    """Itemize statement replies and replace every transaction of each reprocessed statement."""
+    from tidewater.operators.merge import replace_groups
+    from tidewater.session import run_folder
+
+    r = _responses(spark, root)
+    txns = parse_transactions(r)
+    reprocessed = r.filter(F.col("kind") == "transactions").select("document_id").distinct()
+    return _written(spark, replace_groups(txns.limit(0), txns, reprocessed, "document_id"),
+                    run_folder(spark, "bank_transactions"), "bank_transactions")
 
 
 def job_stage_mail(spark, root, as_of: str = DEFAULT_AS_OF):
@@ -550,7 +587,10 @@ def job_sender_rollup(spark, root, as_of: str = DEFAULT_AS_OF):
 
 
 def job_text_postings(spark, root):
-    return text_postings(_docs(spark, root))
+    """Build the postings table; later runs call ``refresh_postings`` to redo only changed documents."""
+    from tidewater.session import run_folder
+
+    return _written(spark, text_postings(_docs(spark, root)), run_folder(spark, "postings"), "postings")
 
 
 def job_payee_totals(spark, root, patterns: tuple[str, ...] = ("market",), transaction_type: str = "debit",
