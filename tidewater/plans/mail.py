@@ -47,15 +47,26 @@ TERM = r"[\p{L}\p{N}]+"
 # Intake and extraction
 # --------------------------------------------------------------------------------------------
 
-def read_document_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """Files of an upload folder with key, size, SHA-256 and validity (``%PDF`` magic, at most 50 MiB)."""
+def read_document_inbox(spark: SparkSession, folder: str, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
+    """Files of an upload folder with key, size, SHA-256 and validity (``%PDF`` magic, at most ``max_bytes``).
+
+    Only files within the size limit are read and hashed; larger files are
+    listed from their metadata alone (the length filter reaches the file
+    source, and their content is never loaded) and come back invalid.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(
+    small = files.filter(F.col("length") <= max_bytes).select(
         F.col("path").alias("minio_key"), F.col("length").alias("file_size_bytes"),
         F.sha2(F.col("content"), 256).alias("file_hash"),
-        ((F.substring(F.col("content"), 1, 4) == F.lit(b"%PDF")) & (F.col("length") <= MAX_FILE_BYTES)).alias("valid"),
+        (F.substring(F.col("content"), 1, 4) == F.lit(b"%PDF")).alias("valid"),
+        F.col("modificationTime").alias("ingest_ts"),
+    )
+    large = files.filter(F.col("length") > max_bytes).select(
+        F.col("path").alias("minio_key"), F.col("length").alias("file_size_bytes"),
+        F.lit(None).cast("string").alias("file_hash"), F.lit(False).alias("valid"),
         F.col("modificationTime").alias("ingest_ts"),
     )
+    return small.unionByName(large)
 
 
 def dedup_documents(new: DataFrame, known: DataFrame) -> DataFrame:
