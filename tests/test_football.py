@@ -16,7 +16,7 @@ URL = "https://feeds.example.test/v2/sports/football/leagues/pro"
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", ["events", "athletes", "plays", "staged", "refs", "pool", "participants", "stats",
-                                  "facts", "totals", "games"])
+                                  "facts", "totals", "games", "team_names", "injuries", "depth"])
 def test_matches_sql(spark, data_root, folder, name):
     root = f"{data_root}/{folder}"
     jobs = {
@@ -31,6 +31,9 @@ def test_matches_sql(spark, data_root, folder, name):
         "facts": (lambda s, r: football.job_play_stat_facts(s, r).drop("fact_id"), S.PLAY_STAT_FACT_ROWS_SQL),
         "totals": (football.job_team_stat_totals, S.TEAM_STAT_TOTALS_SQL),
         "games": (football.job_select_games, S.SELECT_GAMES_SQL),
+        "team_names": (football.job_team_name_canonical, S.TEAM_NAME_CANONICAL_SQL),
+        "injuries": (football.job_injury_reports, S.INJURY_REPORTS_SQL),
+        "depth": (football.job_depth_charts, S.DEPTH_CHARTS_SQL),
     }
     job, sql = jobs[name]
     assert_same(job(spark, root), root, sql)

@@ -300,3 +300,157 @@ chosen AS (
 )
 SELECT CAST(row_number() OVER (ORDER BY week, event_id) AS INT) AS ordinal, event_id, week FROM chosen
 """
+
+
+def _clean(x: str) -> str:
+    """HTML cell text: tags out, common entities decoded, blank runs collapsed, ends trimmed."""
+    t = f"regexp_replace({x}, '<[^>]*>', ' ', 'g')"
+    for entity, char in (("&nbsp;", " "), ("&#39;", "''"), ("&apos;", "''"), ("&quot;", '"'), ("&lt;", "<"),
+                         ("&gt;", ">"), ("&amp;", "&")):
+        t = f"replace({t}, '{entity}', '{char}')"
+    return f"regexp_replace(regexp_replace({t}, '\\s+', ' ', 'g'), '^ | $', '', 'g')"
+
+
+def _squash(x: str) -> str:
+    return f"regexp_replace(regexp_replace({x}, '\\s+', ' ', 'g'), '^ | $', '', 'g')"
+
+
+_INJURY_BLOCK = "'<div[^>]*class=\"(?:[^\"]*\\s)?Table__league-injuries(?:\\s[^\"]*)?\"[^>]*>'"
+_DEPTH_SECTION = "'<div[^>]*class=\"(?:[^\"]*\\s)?team-depth-chart-section(?:\\s[^\"]*)?\"[^>]*>'"
+_POSITION_BLOCK = "'<div[^>]*class=\"(?:[^\"]*\\s)?position-content(?:\\s[^\"]*)?\"[^>]*>'"
+_SPAN = "'(?s)<span[^>]*class=\"[^\"]*injuries__teamName[^\"]*\"[^>]*>(.*?)</span>'"
+_LOGO = "'<img[^>]*title=\"([^\"]*)\"'"
+_TITLE = "'(?s)<div[^>]*class=\"(?:[^\"]*\\s)?title(?:\\s[^\"]*)?\"[^>]*>(.*?)</div>'"
+
+
+def _canonical(names_cte: str) -> str:
+    """Best match per raw name: display name, abbreviation, then both without dots (case-insensitive)."""
+    return f"""
+probes AS (
+    SELECT raw_name, {_squash("raw_name")} AS clean FROM {names_cte}
+),
+tries AS (
+    SELECT p.raw_name, p.clean, t.team_id, t.display_name, t.abbreviation,
+           CASE WHEN lower(p.clean) = lower(t.display_name) THEN 1 WHEN lower(p.clean) = lower(t.abbreviation) THEN 2
+                WHEN lower(replace(p.clean, '.', '')) = lower(replace(t.display_name, '.', '')) THEN 3
+                WHEN lower(replace(p.clean, '.', '')) = lower(replace(t.abbreviation, '.', '')) THEN 4 END AS prio
+    FROM probes p LEFT JOIN sport_teams t
+      ON lower(p.clean) IN (lower(t.display_name), lower(t.abbreviation))
+      OR lower(replace(p.clean, '.', '')) IN (lower(replace(t.display_name, '.', '')),
+                                               lower(replace(t.abbreviation, '.', '')))
+),
+canonical AS (
+    SELECT raw_name, coalesce(display_name, clean) AS team_name, abbreviation, team_id FROM (
+        SELECT *, row_number() OVER (PARTITION BY raw_name ORDER BY prio NULLS LAST, team_id) AS rn FROM tries
+    ) WHERE rn = 1
+)"""
+
+
+TEAM_NAME_CANONICAL_SQL = f"""
+WITH inj AS (
+    SELECT u.block FROM sport_docs, unnest(string_split_regex(body, {_INJURY_BLOCK})[2:]) AS u(block)
+    WHERE kind = 'injury_html'
+),
+dep AS (
+    SELECT u.section FROM sport_docs, unnest(string_split_regex(body, {_DEPTH_SECTION})[2:]) AS u(section)
+    WHERE kind = 'depth_html'
+),
+titles AS (
+    SELECT DISTINCT raw_name FROM (
+        SELECT regexp_extract(block, {_SPAN}, 1) AS raw_name FROM inj
+        UNION ALL SELECT regexp_extract(block, {_LOGO}, 1) FROM inj
+        UNION ALL SELECT regexp_replace({_clean(f"regexp_extract(section, {_TITLE}, 1)")}, '(?i)\\s*depth chart$', '')
+        FROM dep
+    ) WHERE length(trim(raw_name)) > 0
+),
+{_canonical("titles").strip()}
+SELECT raw_name, team_name, abbreviation, team_id FROM canonical
+"""
+
+INJURY_REPORTS_SQL = f"""
+WITH blocks AS (
+    SELECT doc_url, fetched_at,
+           TRY_CAST(regexp_extract(doc_url, '[?&]slate=(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) AS DATE) AS slate_date,
+           u.block, u.bpos
+    FROM sport_docs, unnest(string_split_regex(body, {_INJURY_BLOCK})[2:]) WITH ORDINALITY AS u(block, bpos)
+    WHERE kind = 'injury_html'
+),
+rows AS (
+    SELECT b.*,
+           coalesce(CASE WHEN length(trim({_clean(f"regexp_extract(block, {_SPAN}, 1)")})) > 0
+                         THEN {_clean(f"regexp_extract(block, {_SPAN}, 1)")} END,
+                    CASE WHEN length(trim({_clean(f"regexp_extract(block, {_LOGO}, 1)")})) > 0
+                         THEN {_clean(f"regexp_extract(block, {_LOGO}, 1)")} END) AS team_raw,
+           r.tr, r.rpos
+    FROM blocks b, unnest(regexp_extract_all(block, '(?s)<tr[^>]*>(.*?)</tr>', 1)) WITH ORDINALITY AS r(tr, rpos)
+),
+cells AS (
+    SELECT *,
+        {_clean("regexp_extract(tr, '(?s)<td[^>]*class=\"[^\"]*col-name[^\"]*\"[^>]*>(.*?)</td>', 1)")} AS player_name,
+        NULLIF({_clean("regexp_extract(tr, '(?s)<td[^>]*class=\"[^\"]*col-pos[^\"]*\"[^>]*>(.*?)</td>', 1)")}, '') AS position,
+        NULLIF({_clean("regexp_extract(tr, '(?s)<td[^>]*class=\"[^\"]*col-date[^\"]*\"[^>]*>(.*?)</td>', 1)")}, '')
+            AS estimated_return,
+        NULLIF({_clean("regexp_extract(tr, '(?s)<td[^>]*class=\"[^\"]*col-stat[^\"]*\"[^>]*>(.*?)</td>', 1)")}, '') AS status,
+        NULLIF(regexp_extract(regexp_extract(tr, '(?s)<td[^>]*class=\"[^\"]*col-name[^\"]*\"[^>]*>(.*?)</td>', 1),
+                              'href=\"([^\"]*)\"', 1), '') AS player_link
+    FROM rows
+),
+named AS (SELECT * FROM cells WHERE length(player_name) > 0),
+names AS (SELECT DISTINCT team_raw AS raw_name FROM named WHERE team_raw IS NOT NULL),
+{_canonical("names").strip()},
+teamed AS (
+    SELECT n.*, coalesce(c.team_name, {_squash("n.team_raw")}) AS team
+    FROM named n LEFT JOIN canonical c ON c.raw_name = n.team_raw
+)
+SELECT slate_date, team, player_name, status, position, estimated_return, player_link FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY coalesce(CAST(slate_date AS VARCHAR), ''), coalesce(team, ''), player_name, coalesce(status, ''),
+                     coalesce(position, ''), coalesce(estimated_return, '')
+        ORDER BY fetched_at DESC, doc_url DESC, bpos DESC, rpos DESC) AS rn
+    FROM teamed
+) WHERE rn = 1
+"""
+
+DEPTH_CHARTS_SQL = f"""
+WITH sections AS (
+    SELECT doc_url, fetched_at,
+           TRY_CAST(regexp_extract(doc_url, '[?&]slate=(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) AS DATE) AS slate_date,
+           u.section
+    FROM sport_docs, unnest(string_split_regex(body, {_DEPTH_SECTION})[2:]) AS u(section)
+    WHERE kind = 'depth_html'
+),
+groups AS (
+    SELECT s.doc_url, s.fetched_at, s.slate_date,
+           NULLIF(regexp_replace({_clean(f"regexp_extract(s.section, {_TITLE}, 1)")}, '(?i)\\s*depth chart$', ''), '')
+               AS team_raw,
+           u.block
+    FROM sections s, unnest(string_split_regex(s.section, {_POSITION_BLOCK})[2:]) AS u(block)
+),
+players AS (
+    SELECT g.*,
+           {_clean("regexp_extract(g.block, '(?s)<div[^>]*class=\"[^\"]*position-title[^\"]*\"[^>]*>(.*?)</div>', 1)")}
+               AS position_group,
+           {_clean("p.h")} AS player_name, regexp_extract(p.h, 'href=\"([^\"]*)\"', 1) AS href, p.pos
+    FROM groups g, unnest(regexp_extract_all(g.block,
+        '(?s)<div[^>]*class=\"(?:[^\"]*\\s)?player-name(?:\\s[^\"]*)?\"[^>]*>(.*?)</div>', 1)) WITH ORDINALITY AS p(h, pos)
+),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY doc_url, fetched_at, team_raw, block ORDER BY pos) AS INT) AS depth_rank
+    FROM players WHERE length(player_name) > 0
+),
+names AS (SELECT DISTINCT team_raw AS raw_name FROM ranked WHERE team_raw IS NOT NULL),
+{_canonical("names").strip()},
+teamed AS (
+    SELECT r.*, coalesce(c.team_name, {_squash("r.team_raw")}) AS team
+    FROM ranked r LEFT JOIN canonical c ON c.raw_name = r.team_raw
+)
+SELECT slate_date, team, position_group, depth_rank, player_name,
+       NULLIF(regexp_extract(href, '/players/([^/?#]+)', 1), '') AS player_slug, lower(player_name) AS join_name
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY coalesce(CAST(slate_date AS VARCHAR), ''), coalesce(team, ''), coalesce(position_group, ''),
+                     depth_rank, player_name
+        ORDER BY fetched_at DESC, doc_url DESC) AS rn
+    FROM teamed
+) WHERE rn = 1
+"""
