@@ -294,3 +294,18 @@ def test_salary_parsing_matches_brute_force(spark, data_root, folder):
     got = sorted((tuple(r) for r in parsed.collect()), key=str)
     expected = _salary_brute_force([tuple(r) for r in lines.collect()], "2025-01-01")
     assert got == expected
+
+
+def test_payload_hash_is_md5_of_canonical_text(spark, small_dir):
+    import hashlib
+    import json
+
+    docs = spark.read.parquet(f"{small_dir}/sport_docs.parquet")
+    versions, payloads = football.play_payloads(docs)
+    stored = {r.payload_hash: r.payload for r in payloads.collect()}
+    for h, text in stored.items():
+        assert hashlib.md5(text.encode("utf-8")).hexdigest() == h
+    bodies = [r.body for r in docs.filter("kind = 'play'").collect()]
+    expected = {hashlib.md5(json.dumps(json.loads(b), separators=(",", ":"), sort_keys=True).encode()).hexdigest()
+                for b in bodies}
+    assert {r.payload_hash for r in versions.collect()} <= expected and set(stored) <= expected

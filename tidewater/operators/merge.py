@@ -129,7 +129,9 @@ def intern_payloads(df: DataFrame, json_col: str, hash_col: str = "payload_hash"
     documents with different key order or spacing share one hash.  Returns
     ``(df with hash_col and without the payload, payload table)``.
     """
-    canon = F.to_json(F.parse_json(F.col(json_col)))
+    from tidewater.functions.jsontext import canonical_json
+
+    canon = canonical_json(F.col(json_col))
     with_hash = df.withColumn("_canon", canon).withColumn(hash_col, F.md5("_canon"))
     payloads = with_hash.select(hash_col, F.col("_canon").alias("payload")).dropDuplicates([hash_col])
     return with_hash.drop("_canon", json_col), payloads
