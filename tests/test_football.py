@@ -309,3 +309,27 @@ def test_payload_hash_is_md5_of_canonical_text(spark, small_dir):
     expected = {hashlib.md5(json.dumps(json.loads(b), separators=(",", ":"), sort_keys=True).encode()).hexdigest()
                 for b in bodies}
     assert {r.payload_hash for r in versions.collect()} <= expected and set(stored) <= expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_quality_checks_count_independently(spark, data_root, folder):
+    from oracle import duck
+
+    root = f"{data_root}/{folder}"
+    staged = duck(root, f"SELECT count(*) AS n FROM ({S.STAGED_PLAYS_SQL}) WHERE start_yard_line < 0 OR start_yard_line > 50")
+    team_unknown = duck(root, f"""
+        WITH {S._CHOSEN_PLAYS.strip()}
+        SELECT count(*) AS n FROM plays p
+        LEFT JOIN sport_teams t ON t.feed_id = regexp_extract(p.body->>'$.team."$ref"', '/([^/?#]*)(?:[?#].*)?$', 1)
+        WHERE p.body->>'$.team."$ref"' IS NOT NULL AND t.team_id IS NULL""")
+    lines = [tuple(r) for r in spark.read.parquet(f"{root}/salary_lines.parquet").collect()]
+    salaries = _salary_brute_force(lines, football.DEFAULT_AS_OF)
+    expected = {
+        "yards_to_endzone_range": int(staged.n[0]),
+        "play_id_not_null": 0,
+        "play_team_known": int(team_unknown.n[0]),
+        "salary_positive": sum(1 for r in salaries if r[8] is not None and r[8] <= 0),
+        "participant_play_exists": 0,
+    }
+    got = {r.check_name: (r.failures, r.status) for r in football.job_sport_quality_checks(spark, root).collect()}
+    assert got == {k: (v, "pass" if v == 0 else "fail") for k, v in expected.items()}
