@@ -1,9 +1,10 @@
 """Exact k-nearest neighbours by Euclidean distance, computed block against block.
 
-Rows are hashed into blocks of bounded size.  Every (query block,
-reference block) pair meets in one cogrouped Arrow task that computes the
-distance matrix with NumPy and keeps only each query row's partial top-k;
-a final window merges the partial lists.  No task ever holds more than two
+Rows are hashed into blocks of bounded size (or, when only earlier rows
+qualify, cut from the global order so that later blocks are never paired
+with earlier ones).  Every (query block, reference block) pair meets in one
+cogrouped Arrow task that computes the distance matrix with NumPy and keeps
+only each query row's partial top-k; a final window merges the partial lists.  No task ever holds more than two
 blocks, and only k candidates per query row and block leave a task, so
 neither a cross join nor the full pair list is ever materialised.
 """
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.operators.ordering import number_in_order
+
 
 def _blocks(n: int, rows_per_block: int) -> int:
     return max(1, -(-n // rows_per_block))
@@ -43,14 +46,26 @@ def nearest(
     n = df.count()
     nb = _blocks(n, rows_per_block)
     vec = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in vec_cols])
-    base = df.select(*key_cols, *[c for c in payload_cols if c not in key_cols],
-                     *([order_col] if order_col and order_col not in key_cols + payload_cols else []),
-                     vec.alias("_v"), (F.abs(F.xxhash64(*key_cols)) % nb).alias("_blk"))
-    others = F.sequence(F.lit(0), F.lit(nb - 1))
-    queries = base.select("*", F.explode(others).alias("_other")).select(
+    if order_col:
+        # blocks cut from the global order: a reference block at or after a query block holds no earlier
+        # row, so each query block meets only the blocks up to itself (about half of all pairs)
+        positioned = number_in_order(df, [order_col, *key_cols], "_pos")
+        blk = ((F.col("_pos") - 1) / F.lit(rows_per_block)).cast("long")
+        source = positioned
+    else:
+        blk = F.abs(F.xxhash64(*key_cols)) % nb
+        source = df
+    base = source.select(*key_cols, *[c for c in payload_cols if c not in key_cols],
+                         *([order_col] if order_col and order_col not in key_cols + payload_cols else []),
+                         vec.alias("_v"), blk.alias("_blk"))
+    if order_col:
+        ref_blocks, query_blocks = F.sequence(F.lit(0), F.col("_blk")), F.sequence(F.col("_blk"), F.lit(nb - 1))
+    else:
+        ref_blocks = query_blocks = F.sequence(F.lit(0), F.lit(nb - 1))
+    queries = base.select("*", F.explode(ref_blocks).alias("_other")).select(
         F.col("_blk").alias("_qb"), F.col("_other").alias("_rb"), *key_cols,
         *([order_col] if order_col and order_col not in key_cols else []), "_v")
-    refs = base.select("*", F.explode(others).alias("_other")).select(
+    refs = base.select("*", F.explode(query_blocks).alias("_other")).select(
         F.col("_other").alias("_qb"), F.col("_blk").alias("_rb"), *key_cols, *payload_cols,
         *([order_col] if order_col and order_col not in key_cols + payload_cols else []), "_v")
     refs = refs.select(*[F.col(c).alias(c) for c in refs.columns])

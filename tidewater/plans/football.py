@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.keys import surrogate_key
 from tidewater.functions.timeparse import instant
 from tidewater.operators.merge import intern_payloads, latest_per_key, replace_groups, sync_columns
+from tidewater.operators.ordering import number_in_order
 from tidewater.operators.quality import count_failures, quality_report
 from tidewater.session import run_folder
 from tidewater.sources.tables import path_exists, read_table, remove_own_path
@@ -238,24 +239,8 @@ def select_games(
         top = chosen.orderBy("week", "event_id").limit(limit)
         return top.select(F.row_number().over(Window.orderBy("week", "event_id")).cast("int").alias("ordinal"),
                           "event_id", "week")
-    return number_in_order(chosen, ["week", "event_id"], "ordinal").select("ordinal", "event_id", "week")
-
-
-def number_in_order(df: DataFrame, order: list[str], out_col: str) -> DataFrame:
-    """Add a 1-based position in the global ``order`` without moving all rows into one task.
-
-    The rows are range-partitioned by the sort; each partition's row count is
-    aggregated (one small row per partition) and turned into a start offset.
-    """
-    cols = df.columns
-    ranked = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id())
-    local = ranked.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_start"))
-    out = local.join(offsets, "_part").withColumn(
-        out_col, (F.coalesce(F.col("_start"), F.lit(0)) + F.col("_local")).cast("int"))
-    return out.select(out_col, *cols)
+    return number_in_order(chosen, ["week", "event_id"], "ordinal").select(
+        F.col("ordinal").cast("int"), "event_id", "week")
 
 
 # --------------------------------------------------------------------------------------------
