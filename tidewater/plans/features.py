@@ -8,8 +8,6 @@ the rows by date.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window

@@ -62,8 +62,8 @@ def recompute_marts(spark: SparkSession, folder: str, locations: DataFrame, touc
         "daily": weather.daily_summary(combined),
         "comparison": weather.compare_locations(combined, locations),
     }
-    for name, df in marts.items():
-        overwrite_partitions(spark, df.filter(F.col("date").isin(redo)), f"{folder}/{name}", "date",
+    for name in MARTS:
+        overwrite_partitions(spark, marts[name].filter(F.col("date").isin(redo)), f"{folder}/{name}", "date",
                              f"{folder}/_staging/{run}/{name}")
 
 
