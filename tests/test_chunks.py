@@ -28,3 +28,14 @@ def test_chunks_of_statements(spark, data_root):
         parts = sorted((r for r in got if r[0] == i), key=lambda r: r[1])
         rebuilt = "".join(p[3][: 3850] if k + 1 < len(parts) else p[3] for k, p in enumerate(parts))
         assert rebuilt == t
+
+
+def test_enrichment_requests_redact_then_cut(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/mail_documents.parquet")
+    ok = docs.filter("extraction_status = 'complete'").select("id", "raw_text")
+    redacted = {r.id: r.redacted_text for r in redact(ok, "raw_text").collect()}
+    texts = {r.id: r.raw_text for r in ok.collect()}
+    expected = {i: (t[:6000], min(len(t), 6000), len(t) > 6000) for i, t in redacted.items()
+                if texts[i] is not None and texts[i].strip()}
+    got = {r.id: (r.text, r.chars_sent, r.was_truncated) for r in mail.job_enrichment_requests(spark, small_dir).collect()}
+    assert got == expected and any(v[2] for v in got.values())

@@ -16,7 +16,8 @@ URL = "https://feeds.example.test/v2/sports/football/leagues/pro"
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", ["events", "athletes", "plays", "staged", "refs", "pool", "participants", "stats",
-                                  "facts", "totals", "games", "team_names", "injuries", "depth"])
+                                  "facts", "totals", "games", "team_names", "injuries", "depth",
+                                  "participant_rows"])
 def test_matches_sql(spark, data_root, folder, name):
     root = f"{data_root}/{folder}"
     jobs = {
@@ -34,6 +35,8 @@ def test_matches_sql(spark, data_root, folder, name):
         "team_names": (football.job_team_name_canonical, S.TEAM_NAME_CANONICAL_SQL),
         "injuries": (football.job_injury_reports, S.INJURY_REPORTS_SQL),
         "depth": (football.job_depth_charts, S.DEPTH_CHARTS_SQL),
+        "participant_rows": (lambda s, r: football.job_participant_stat_rows(s, r).drop("fact_id"),
+                             S.PARTICIPANT_STAT_ROWS_SQL),
     }
     job, sql = jobs[name]
     assert_same(job(spark, root), root, sql)

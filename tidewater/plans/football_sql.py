@@ -454,3 +454,13 @@ FROM (
     FROM teamed
 ) WHERE rn = 1
 """
+
+# participant_stat_rows without its text key (whose form is open).
+PARTICIPANT_STAT_ROWS_SQL = f"""
+WITH f AS ({PLAY_STAT_FACT_ROWS_SQL}),
+a AS ({ATHLETE_PROFILES_SQL})
+SELECT f.play_id, f.event_id, CAST(f.athlete_id AS BIGINT) AS athlete_id, a.display_name, a.position_abbr,
+       f.stat_type, f.category, f.stat_key, f.stat_value
+FROM f JOIN a ON a.athlete_id = TRY_CAST(f.athlete_id AS BIGINT)
+WHERE regexp_matches(f.athlete_id, '^[0-9]+$')
+"""
