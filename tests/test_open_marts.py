@@ -36,3 +36,16 @@ def test_evaluation_arithmetic(spark):
     base = got["forest_base"]
     assert base.rmse == pytest.approx(0.5) and base.r2 == pytest.approx(1 - 0.75 / 2)
     assert base.best and not lin.best
+
+
+def test_weather_code_text(spark, tiny_dir):
+    got = weather.job_weather_code_text(spark, tiny_dir).collect()
+    codes = [r.weather_code for r in got]
+    assert len(codes) == len(set(codes)) > 0
+    for r in got:
+        assert r.weather_description == weather.WMO_CODES.get(r.weather_code, "Unknown")
+    total = sum(r.observation_count for r in got)
+    assert total == weather.current_observations(spark.read.parquet(f"{tiny_dir}/weather_messages.parquet")).count()
+    built = spark.createDataFrame([(0,), (99,), (5,), (None,)], "weather_code int")
+    described = [r.weather_description for r in weather.describe_weather_codes(built).collect()]
+    assert described == ["Clear sky", "Thunderstorm with heavy hail", "Unknown", "Unknown"]
