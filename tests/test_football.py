@@ -336,3 +336,17 @@ def test_quality_checks_count_independently(spark, data_root, folder):
     }
     got = {r.check_name: (r.failures, r.status) for r in football.job_sport_quality_checks(spark, root).collect()}
     assert got == {k: (v, "pass" if v == 0 else "fail") for k, v in expected.items()}
+
+
+def test_name_match_priority_and_lenient_booleans(spark):
+    teams = spark.createDataFrame(
+        [(1, "1", "OWL", "Owls"), (2, "2", "OWLS", "Night Owls"), (3, "3", "N.O", "No.Go")],
+        "team_id long, feed_id string, abbreviation string, display_name string")
+    names = spark.createDataFrame([("owls",), ("NO",), ("nogo",)], "raw_name string")
+    got = {r.raw_name: r.team_id for r in football.canonical_team_names(names, teams).collect()}
+    # 'owls' is team 1's display name and team 2's abbreviation: the display name is tried first
+    assert got == {"owls": 1, "NO": 3, "nogo": 3}
+    words = spark.createDataFrame([(w,) for w in ["TRUE", " t ", "1", "Yes", "y", "false", "F", "0", "NO", "n", "maybe", None]],
+                                  "w string")
+    got = [r.b for r in words.select(football.lenient_bool(F.col("w")).alias("b")).collect()]
+    assert got == [True] * 5 + [False] * 5 + [None, None]
