@@ -34,3 +34,12 @@ def test_surrogate_keys(spark):
     assert len({keys[0], keys[2], keys[3], keys[4]}) == 4
     assert all(len(k) == 32 for k in keys)
     assert df.select(surrogate_key("s", F.col("x")).alias("k")).distinct().count() == 4
+
+
+def test_pressure_change_counts_rows_not_hours(spark):
+    base = dt.datetime(2025, 1, 1, 0)
+    # hours 0, 1, 5 (a gap), 6, 7; one NULL pressure
+    rows = [("x", base + dt.timedelta(hours=h), p) for h, p in [(0, 1000.0), (1, 1002.0), (5, None), (6, 1001.0), (7, 1004.0)]]
+    hourly = spark.createDataFrame(rows, "location_id string, hour timestamp_ntz, pressure_msl double")
+    got = [(r.pressure_change_1h, r.pressure_change_3h) for r in weather.pressure_change(hourly).orderBy("hour").collect()]
+    assert got == [(None, None), (2.0, None), (None, None), (None, 1.0), (3.0, 2.0)]
