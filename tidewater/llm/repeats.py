@@ -139,11 +139,11 @@ def mark_repeats(docs: DataFrame, windows: Windows, finish: Callable[[str | None
                 piece = tokens.piece(first[i], last[i] + windows.length)
                 old = seen.get(piece)
                 if old is None:
-                    seen[piece] = [int(anchor[i]), 1, doc_id, doc_id]
+                    seen[piece] = [int(anchor[i]) % parts, 1, doc_id, doc_id]
                 else:
                     old[1:] = old[1] + 1, min(old[2], doc_id), max(old[3], doc_id)
-        out = pd.DataFrame(list(seen.values()), columns=["anchor", "times", "least", "most"], dtype="int64")
-        return out.assign(piece=list(seen), part=part["part"].iloc[0] if len(part) else 0, bucket=out["anchor"] % parts)
+        out = pd.DataFrame(list(seen.values()), columns=["bucket", "times", "least", "most"], dtype="int64")
+        return out.assign(piece=list(seen), part=part["part"].iloc[0] if len(part) else 0)
 
     def judge(bucket: pd.DataFrame) -> pd.DataFrame:
         whole = bucket.groupby("piece", sort=False).agg(times=("times", "sum"), least=("least", "min"), most=("most", "max"))
@@ -173,7 +173,7 @@ def mark_repeats(docs: DataFrame, windows: Windows, finish: Callable[[str | None
     reports = by_part.applyInPandas(report_anchors, "bucket bigint, anchors binary, part int")
     shared = reports.groupBy("bucket").applyInPandas(_shared_anchors, "part int, bucket bigint, anchors binary")
     pieces = by_part.cogroup(shared.groupBy("part")).applyInPandas(
-        report_pieces, "anchor bigint, times bigint, least bigint, most bigint, piece binary, part int, bucket bigint")
+        report_pieces, "bucket bigint, times bigint, least bigint, most bigint, piece binary, part int")
     verdicts = pieces.groupBy("bucket").applyInPandas(judge, "part int, piece bigint, runs binary")
     marked = by_part.cogroup(verdicts.groupBy("part")).applyInPandas(cover, f"doc_id bigint, known boolean, {schema}")
     return marked.select(F.when(F.col("known"), F.col("doc_id")).alias("doc_id"), *names)

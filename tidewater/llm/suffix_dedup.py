@@ -14,7 +14,7 @@ from tidewater.llm.repeats import Tokens, Windows, mark_repeats, mix, runs_of
 from tidewater.sources.tables import read_table
 
 MIN_BYTES = 50
-GRAM_BYTES = 24
+GRAM_BYTES = 28
 SHALLOW_WORDS = 2
 
 
@@ -23,7 +23,7 @@ def byte_tokens(text: str | None) -> Tokens:
     data = (text or "").encode("utf-8", "replace")
     words = words_at(data, "<u8")
     grams = mix(words[: max(len(data) - GRAM_BYTES + 1, 0)])
-    for at in range(8, GRAM_BYTES, 8):
+    for at in [*range(8, GRAM_BYTES - 8, 8), GRAM_BYTES - 8]:
         grams = mix(grams + words[at : at + len(grams)])
     return Tokens(data, None, None, grams)
 
