@@ -350,3 +350,16 @@ def test_name_match_priority_and_lenient_booleans(spark):
                                   "w string")
     got = [r.b for r in words.select(football.lenient_bool(F.col("w")).alias("b")).collect()]
     assert got == [True] * 5 + [False] * 5 + [None, None]
+
+
+def test_wide_nameless_and_long_id_salary_files(spark):
+    """Salary lines made up for the test: 40 columns, no name column, an id beyond 64 bits."""
+    wide = ["x"] * 38
+    lines = spark.createDataFrame([
+        ("a-2024-10-17.csv", 1, ",".join(["ID", *wide, "Salary"])), ("a-2024-10-17.csv", 2, ",".join(["7", *wide, "900"])),
+        ("b.csv", 1, "ID,Name"), ("b.csv", 2, "12345678901234567890,Al"), ("c.csv", 1, "<html>"), ("c.csv", 2, "x"),
+    ], "source_file string, line_no int, line string")
+    parsed, quarantined = football.parse_salary_lines(lines)
+    got = {(r.source_file, r.player_id, r.name_id, r.salary and int(r.salary)) for r in parsed.collect()}
+    assert got == {("a-2024-10-17.csv", 7, "UNKNOWN", 900), ("b.csv", None, "Al", None)}
+    assert [r.source_file for r in quarantined.collect()] == ["c.csv"]

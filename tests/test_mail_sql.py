@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,3 +45,16 @@ def test_matches_sql(spark, data_root, folder, name):
         assert_same(mail.job_route_extraction(spark, root), root, mail_sql.ROUTE_EXTRACTION_SQL)
     else:
         assert_same(mail.job_payee_totals(spark, root), root, mail_sql.PAYEE_TOTALS_SQL)
+
+
+def test_mistyped_reply_fields_cost_only_themselves(spark):
+    """Replies made up for the test."""
+    from tidewater.plans import mail
+
+    replies = ['{"document_type": "bill", "action_required": "yes", "dollar_amounts": [{"label": "due", "value": "n/a"}]}', "no JSON"]
+    rows = [(i, "enrichment", "m", t, 5, 6, dt.datetime(2025, 1, 1)) for i, t in enumerate(replies)]
+    got = mail.parse_enrichments(spark.createDataFrame(
+        rows, "document_id long, kind string, model_used string, response_text string, input_tokens int, output_tokens int, responded_ts timestamp"))
+    good, bad = sorted(got.collect(), key=lambda r: r.document_id)
+    assert good.parse_ok and good.action_required and good.dollar_amounts[0].value is None and good.tokens_used == 11
+    assert not bad.parse_ok and bad.tokens_used is None and bad.dollar_amounts is None

@@ -37,3 +37,20 @@ def test_staging_matches_sql(spark, data_root, folder):
     assert_same(staged.drop("observation_id"), root, weather_sql.STAGE_WEATHER_ROWS_SQL)
     keys = staged.select("location_id", "observation_time", "data_resolution").distinct().count()
     assert staged.select("observation_id").distinct().count() == keys == staged.count()
+
+
+def test_mistyped_fields_cost_only_themselves(spark):
+    """Messages made up for the test: valid JSON with fields of other types stays valid."""
+    import json
+
+    from tidewater.plans import weather
+
+    common = {"location_id": "home", "observation_time": "2025-01-06T10:00", "data_resolution": "hourly"}
+    values = [common | {"temperature_2m": "n/a", "weather_code": 3.0, "pressure_msl": 30}, common | {"location_id": ""}]
+    rows = [(weather.TOPIC_OBSERVATIONS, 0, i, bytearray(json.dumps(v).encode())) for i, v in enumerate(values)]
+    rows.append((weather.TOPIC_OBSERVATIONS, 0, 9, bytearray(b'{"location_id": "home"')))
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+    valid, rejected = weather.decode_messages(messages, "observations")
+    got = valid.collect()
+    assert [(r.temperature_2m, r.weather_code, r.pressure_msl) for r in got] == [(None, 3, 30.0)]
+    assert sorted((r.offset, r.reason) for r in rejected.collect()) == [(1, "missing_location_id"), (9, "invalid_json")]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.keys import surrogate_key
 from tidewater.functions.timeparse import instant
-from tidewater.operators.merge import intern_payloads, latest_per_key, replace_groups, sync_columns
+from tidewater.operators.merge import intern_payloads, latest_per_key, replace_groups, sync_columns, unseen
 from tidewater.operators.ordering import number_in_order
 from tidewater.operators.quality import count_failures, quality_report
 from tidewater.session import run_folder
@@ -74,7 +74,7 @@ SALARY_HEADERS = {
     "position": "position", "name+id": "name_id", "name": "name", "id": "id", "rosterposition": "roster_position",
     "salary": "salary", "gameinfo": "game_info", "teamabbrev": "team_abbrev", "avgpointspergame": "avg_points",
 }
-SALARY_MAX_FIELDS = 32
+PLAYER_HEADERS = ["name", "name+id", "id"]
 NUMBER_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 DEFAULT_SEASON = 2024
@@ -94,13 +94,13 @@ def ref_segment(url: Column) -> Column:
 def ref_id(url: Column) -> Column:
     """A reference's numeric id: the last path segment if it is all digits, else NULL."""
     seg = ref_segment(url)
-    return F.when(seg.rlike(r"^\d+$"), seg.cast("bigint"))
+    return F.when(seg.rlike(r"^\d+$"), seg.try_cast("bigint"))
 
 
 def url_events_id(url: Column) -> Column:
     """The id in a URL's ``/events/<id>`` segment."""
     seg = F.regexp_extract(url, r"/events/(\d+)", 1)
-    return F.when(seg != "", seg.cast("bigint"))
+    return F.when(seg != "", seg.try_cast("bigint"))
 
 
 def lenient_bool(text: Column) -> Column:
@@ -123,8 +123,8 @@ def clean_text(col: Column) -> Column:
 
 
 def latest_docs(docs: DataFrame, kind: str) -> DataFrame:
-    """Documents of one kind, the latest fetch of each URL."""
-    return latest_per_key(docs.filter(F.col("kind") == kind), ["doc_url"], ["fetched_at"])
+    """Documents of one kind, the latest fetch of each URL; of equally late ones, the one with the greatest body."""
+    return latest_per_key(docs.filter(F.col("kind") == kind), ["doc_url"], ["fetched_at", "body"])
 
 
 def _team_ids(teams: DataFrame, prefix: str) -> DataFrame:
@@ -157,7 +157,7 @@ def game_events(docs: DataFrame, teams: DataFrame) -> DataFrame:
     slug = F.when(F.col("j.season.type") == 1, "preseason").when(F.col("j.season.type") == 2, "regular").when(
         F.col("j.season.type") == 3, "postseason")
     flat = ev.select(
-        F.coalesce(F.when(j["id"].rlike(r"^\d+$"), j["id"].cast("bigint")), ref_id(F.col("doc_url"))).alias("event_id"),
+        F.coalesce(F.when(j["id"].rlike(r"^\d+$"), j["id"].try_cast("bigint")), ref_id(F.col("doc_url"))).alias("event_id"),
         j["name"].alias("name"),
         F.coalesce(blank_to_null(j["shortName"]), j["name"]).alias("short_name"),
         instant(j["date"]).alias("game_date"),
@@ -192,7 +192,7 @@ def athlete_profiles(docs: DataFrame, teams: DataFrame) -> DataFrame:
 
     place = F.concat_ws(", ", *[blank_to_null(F.col(f"j.birthPlace.{p}")) for p in ("city", "state", "country")])
     flat = ath.select(
-        F.coalesce(F.when(j["id"].rlike(r"^\d+$"), j["id"].cast("bigint")), ref_id(F.col("doc_url"))).alias("athlete_id"),
+        F.coalesce(F.when(j["id"].rlike(r"^\d+$"), j["id"].try_cast("bigint")), ref_id(F.col("doc_url"))).alias("athlete_id"),
         text(j["firstName"]).alias("first_name"),
         text(j["lastName"]).alias("last_name"),
         text(j["fullName"]).alias("full_name"),
@@ -258,8 +258,8 @@ def _parsed_plays(docs: DataFrame) -> DataFrame:
 def chosen_plays(docs: DataFrame) -> DataFrame:
     """Per play id, the document with the latest ``modified``, then the latest fetch."""
     plays = _parsed_plays(docs).withColumn(
-        "play_id", F.when(F.col("j.id").rlike(r"^\d+$"), F.col("j.id").cast("bigint")))
-    return latest_per_key(plays.filter(F.col("play_id").isNotNull()), ["play_id"], ["modified", "fetched_at", "doc_url"])
+        "play_id", F.when(F.col("j.id").rlike(r"^\d+$"), F.col("j.id").try_cast("bigint")))
+    return latest_per_key(plays.filter(F.col("play_id").isNotNull()), ["play_id"], ["modified", "fetched_at", "doc_url", "body"])
 
 
 def _last_team_of(parts: Column, kind: str) -> Column:
@@ -273,7 +273,7 @@ def normalize_plays(chosen: DataFrame, teams: DataFrame) -> DataFrame:
     flat = chosen.select(
         "play_id",
         url_events_id(F.col("doc_url")).alias("event_id"),
-        F.when(seq.rlike(r"^\d+$"), seq.cast("bigint")).alias("sequence_number"),
+        F.when(seq.rlike(r"^\d+$"), seq.try_cast("bigint")).alias("sequence_number"),
         F.col("j.type.text").alias("play_type"),
         j["text"].alias("text"),
         F.col("j.period.number").alias("period"),
@@ -323,7 +323,7 @@ def play_payloads(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     plays = docs.filter(F.col("kind") == "play").select(
         F.coalesce(
-            F.when(F.get_json_object("body", "$.id").rlike(r"^\d+$"), F.get_json_object("body", "$.id").cast("bigint")),
+            F.when(F.get_json_object("body", "$.id").rlike(r"^\d+$"), F.get_json_object("body", "$.id").try_cast("bigint")),
             ref_id(F.col("doc_url"))).alias("play_id"),
         instant(F.get_json_object("body", "$.modified")).alias("modified"),
         "fetched_at", "doc_url", "body",
@@ -446,7 +446,7 @@ def play_stat_facts(stats: DataFrame, plays: DataFrame) -> DataFrame:
 
 def participant_stat_rows(facts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per-athlete statistics with position, for athletes that have a profile."""
-    f = facts.filter(F.col("athlete_id").rlike(r"^\d+$")).withColumn("athlete_id", F.col("athlete_id").cast("bigint"))
+    f = facts.filter(F.col("athlete_id").rlike(r"^\d+$")).withColumn("athlete_id", F.col("athlete_id").try_cast("bigint"))
     joined = f.join(profiles.select("athlete_id", "display_name", "position_abbr"), "athlete_id")
     return joined.select(
         "fact_id", "play_id", "event_id", "athlete_id", "display_name", "position_abbr", "stat_type", "category",
@@ -479,11 +479,11 @@ def resolve_play_refs(docs: DataFrame) -> DataFrame:
     return out.select("event_id", "play_url", F.col("fetched_at").isNotNull().alias("has_doc"), "fetched_at")
 
 
-def build_play_facts(docs: DataFrame, teams: DataFrame, plays_since=None) -> dict[str, DataFrame]:
-    """The three play fact tables, optionally only for plays modified at or after ``plays_since``."""
+def build_play_facts(docs: DataFrame, teams: DataFrame, touched: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The three play fact tables, optionally only for the plays in ``touched`` (``play_id``)."""
     chosen = chosen_plays(docs)
-    if plays_since is not None:
-        chosen = chosen.filter(F.col("modified") >= F.lit(plays_since).cast("timestamp"))
+    if touched is not None:
+        chosen = chosen.join(touched, "play_id", "left_semi")
     plays = normalize_plays(chosen, teams)
     stats = play_stats(play_participants(plays), docs)
     facts = play_stat_facts(stats, plays)
@@ -494,39 +494,57 @@ def build_play_facts(docs: DataFrame, teams: DataFrame, plays_since=None) -> dic
     }
 
 
+def document_keys(docs: DataFrame) -> DataFrame:
+    """What tells landed play and stat documents apart: URL, fetch time and a digest of the body."""
+    return docs.filter(F.col("kind").isin("play", "stat")).select("doc_url", "fetched_at", F.md5("body").alias("digest")).distinct()
+
+
+def touched_plays(docs: DataFrame, landed: DataFrame) -> DataFrame:
+    """Ids of the plays with a newly landed document of their own, or one of the stat documents they name."""
+    new = landed.select("doc_url").distinct()
+    own = _parsed_plays(docs).join(new, "doc_url", "left_semi").select(
+        F.when(F.col("j.id").rlike(r"^\d+$"), F.col("j.id").try_cast("bigint")).alias("play_id"))
+    named = chosen_plays(docs).select("play_id", F.explode("j.participants").alias("p")).select(
+        "play_id", F.explode(F.array("p.statistics.$ref", "p.playStatistics.$ref")).alias("doc_url"))
+    return own.unionByName(named.join(new, "doc_url", "left_semi").select("play_id")).filter("play_id IS NOT NULL").distinct()
+
+
 def refresh_play_facts(spark: SparkSession, docs: DataFrame, teams: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Incremental refresh of the play facts kept under ``folder``.
 
-    The high-water mark is the latest ``modified`` already in the play fact;
-    plays modified at or after it (inclusive, so a late revision with the same
-    stamp is redone) are recomputed and replace every row of those plays in
-    the three facts.  Columns new in this run's layout are added to the kept
-    rows as NULL.  Each table is written to a new version folder and then
-    named current, so the table being read is never overwritten.
+    The keys of all documents used so far are kept beside the facts.  Plays
+    touched by any document not among them, however old, are recomputed and
+    replace every row of those plays in the three facts; without such keys all
+    plays are.  Columns new in this run's layout are added to the kept rows as
+    NULL.  Each table is written to a new version folder and then named
+    current, so the table being read is never overwritten; the keys come last,
+    so a run that dies is repeated.
     """
-    mark = None
-    current = {}
-    for name in ("fact_play", "fact_participant_stat", "fact_team_stat"):
+    def current(name: str) -> DataFrame | None:
         pointer = f"{folder}/{name}/_current"
-        if path_exists(spark, pointer):
-            version = spark.read.text(pointer).first()[0]
-            current[name] = spark.read.parquet(f"{folder}/{name}/{version}")
-    if "fact_play" in current:
-        mark = current["fact_play"].agg(F.max("modified")).first()[0]
-    fresh = build_play_facts(docs, teams, plays_since=mark)
-    touched = fresh["fact_play"].select("play_id")
-    out = {}
-    for name, batch in fresh.items():
-        if name in current:
-            kept = sync_columns(current[name], batch.limit(0))
-            result = replace_groups(kept, batch, touched, "play_id")
-        else:
-            result = batch
+        return spark.read.parquet(f"{folder}/{name}/{spark.read.text(pointer).first()[0]}") if path_exists(spark, pointer) else None
+
+    def publish(name: str, df: DataFrame) -> DataFrame:
         version = uuid.uuid4().hex
-        result.write.mode("overwrite").parquet(f"{folder}/{name}/{version}")
-        spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(
-            f"{folder}/{name}/_current")
-        out[name] = spark.read.parquet(f"{folder}/{name}/{version}")
+        df.write.parquet(f"{folder}/{name}/{version}")
+        spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(f"{folder}/{name}/_current")
+        return spark.read.parquet(f"{folder}/{name}/{version}")
+
+    keys, done = document_keys(docs), current("documents")
+    touched = None
+    if done is not None:
+        touched = touched_plays(docs, unseen(keys, done, ["doc_url", "fetched_at", "digest"]))
+        work = f"{folder}/touched/{uuid.uuid4().hex}"
+        touched.write.parquet(work)
+        touched = spark.read.schema("play_id bigint").parquet(work)
+    out = {}
+    for name, batch in build_play_facts(docs, teams, touched).items():
+        kept = current(name)
+        if kept is not None:
+            group = touched if touched is not None else batch.select("play_id")
+            batch = replace_groups(sync_columns(kept, batch.limit(0)), batch, group, "play_id")
+        out[name] = publish(name, batch)
+    publish("documents", keys if done is None else done.unionByName(keys).distinct())
     return out
 
 
@@ -534,10 +552,10 @@ def refresh_play_facts(spark: SparkSession, docs: DataFrame, teams: DataFrame, f
 # Salary files
 # --------------------------------------------------------------------------------------------
 
-def _csv_fields(line: Column) -> Column:
-    schema = ", ".join(f"c{i} STRING" for i in range(SALARY_MAX_FIELDS))
+def _csv_fields(line: Column, width: int) -> Column:
+    schema = ", ".join(f"c{i} STRING" for i in range(width))
     parsed = F.from_csv(line, schema)
-    return F.array(*[parsed[f"c{i}"] for i in range(SALARY_MAX_FIELDS)])
+    return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
 def _lenient_decimal(text: Column) -> Column:
@@ -560,22 +578,25 @@ def parse_salary_lines(lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> tuple[Da
     """Typed salary rows and the names of unreadable files.
 
     Each file's first non-empty line is its header; header names match
-    case-insensitively with blanks removed.  A file is unreadable when its
-    header names neither ``Name`` nor ``Name + ID``.  Returns
-    ``(rows, quarantined)`` with ``quarantined = (source_file, reason)``.
+    case-insensitively with blanks removed.  Lines are read as wide as the
+    widest header.  A file is unreadable when its header names none of ``ID``,
+    ``Name`` and ``Name + ID``.  Returns ``(rows, quarantined)`` with
+    ``quarantined = (source_file, reason)``.
     """
     body = lines.filter(F.length(F.trim(F.col("line"))) > 0)
     first = body.groupBy("source_file").agg(F.min("line_no").alias("_header_no"))
     with_no = body.join(first, "source_file")
-    headers = with_no.filter(F.col("line_no") == F.col("_header_no")).select(
+    top = with_no.filter(F.col("line_no") == F.col("_header_no"))
+    width = (top.agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1)
+    headers = top.select(
         "source_file",
-        F.transform(_csv_fields(F.col("line")), lambda h: F.lower(F.regexp_replace(h, r"(?U)\s+", ""))).alias("_names"),
+        F.transform(_csv_fields(F.col("line"), width), lambda h: F.lower(F.regexp_replace(h, r"(?U)\s+", ""))).alias("_names"),
     )
-    readable = F.array_contains("_names", "name") | F.array_contains("_names", "name+id")
+    readable = F.arrays_overlap("_names", F.array(*map(F.lit, PLAYER_HEADERS)))
     quarantined = headers.filter(~F.coalesce(readable, F.lit(False))).select(
-        "source_file", F.lit("no name column in header").alias("reason"))
+        "source_file", F.lit("no player column in header").alias("reason"))
     data = with_no.filter(F.col("line_no") > F.col("_header_no")).join(
-        headers.filter(readable), "source_file").withColumn("_f", _csv_fields(F.col("line")))
+        headers.filter(F.coalesce(readable, F.lit(False))), "source_file").withColumn("_f", _csv_fields(F.col("line"), width))
 
     def field(header: str) -> Column:
         pos = F.array_position(F.col("_names"), header)
@@ -583,9 +604,9 @@ def parse_salary_lines(lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> tuple[Da
 
     raw = {out: field(h) for h, out in SALARY_HEADERS.items()}
     name_id_text = blank_to_null(raw["name_id"])
-    id_text = F.when(raw["id"].rlike(r"^\d+$"), raw["id"].cast("bigint"))
+    id_text = F.when(raw["id"].rlike(r"^\d+$"), raw["id"].try_cast("bigint"))
     trailing = F.regexp_extract(name_id_text, r"\((\d+)\)\s*$", 1)
-    player_id = F.coalesce(id_text, F.when(trailing != "", trailing.cast("bigint")))
+    player_id = F.coalesce(id_text, F.when(trailing != "", trailing.try_cast("bigint")))
     name = F.coalesce(blank_to_null(raw["name"]),
                       blank_to_null(F.regexp_replace(name_id_text, r"\s*\(\d+\)\s*$", "")))
     name_id = F.coalesce(

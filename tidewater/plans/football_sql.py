@@ -9,7 +9,7 @@ of the DataFrame code, so tests can compare the two row for row.
 _LATEST_DOCS = """
 latest AS (
     SELECT * FROM (
-        SELECT *, row_number() OVER (PARTITION BY doc_url ORDER BY fetched_at DESC) AS rn FROM sport_docs
+        SELECT *, row_number() OVER (PARTITION BY doc_url ORDER BY fetched_at DESC, body DESC) AS rn FROM sport_docs
     ) WHERE rn = 1
 )"""
 
@@ -105,7 +105,7 @@ plays AS (
                    ORDER BY CAST(strptime(body->>'$.modified',
                                  ['%Y-%m-%dT%H:%M:%S.%gZ', '%Y-%m-%dT%H:%M:%SZ', '%Y-%m-%dT%H:%MZ']) AS TIMESTAMP)
                             DESC NULLS LAST,
-                            fetched_at DESC, doc_url DESC) AS rn
+                            fetched_at DESC, doc_url DESC, body DESC) AS rn
         FROM sport_docs d
         WHERE kind = 'play' AND regexp_matches(body->>'$.id', '^[0-9]+$')
     ) WHERE rn = 1
@@ -250,7 +250,7 @@ refs AS (
 ),
 stat_docs AS (
     SELECT * FROM (
-        SELECT doc_url, body, row_number() OVER (PARTITION BY doc_url ORDER BY fetched_at DESC) AS rn
+        SELECT doc_url, body, row_number() OVER (PARTITION BY doc_url ORDER BY fetched_at DESC, body DESC) AS rn
         FROM sport_docs WHERE kind = 'stat'
     ) WHERE rn = 1
 ),

@@ -182,11 +182,12 @@ def statement_chunks(docs: DataFrame, enrichments: DataFrame) -> DataFrame:
 # Model replies and user updates
 # --------------------------------------------------------------------------------------------
 
+_AMOUNT_TEXT = "array<struct<label:string, value:string>>"
 _AMOUNT = T.StructType([T.StructField("label", T.StringType()), T.StructField("value", T.DecimalType(12, 2))])
 ENRICHMENT_SCHEMA = T.StructType([
     T.StructField("document_type", T.StringType()), T.StructField("sender", T.StringType()),
     T.StructField("sender_raw", T.StringType()), T.StructField("document_date", T.StringType()),
-    T.StructField("dollar_amounts", T.ArrayType(_AMOUNT)), T.StructField("action_required", T.BooleanType()),
+    T.StructField("dollar_amounts", T.StringType()), T.StructField("action_required", T.StringType()),
     T.StructField("action_description", T.StringType()), T.StructField("summary", T.StringType()),
     T.StructField("addressee_name", T.StringType()), T.StructField("mail_owner", T.StringType()),
     T.StructField("_corrupt", T.StringType()),
@@ -209,7 +210,11 @@ def _iso_date(col: Column) -> Column:
 
 
 def parse_enrichments(responses: DataFrame) -> DataFrame:
-    """The latest enrichment reply per document, parsed; invalid JSON gives ``parse_ok`` false."""
+    """The latest enrichment reply per document, parsed.
+
+    Invalid JSON gives ``parse_ok`` false and NULL fields.  In valid JSON a field of the wrong type is NULL (or its
+    default) and the others are kept.
+    """
     r = latest_per_key(responses.filter(F.col("kind") == "enrichment"), ["document_id"],
                        [F.col("responded_ts").desc_nulls_last(), F.col("response_text").desc()])
     body = strip_fences(F.col("response_text"))
@@ -217,6 +222,9 @@ def parse_enrichments(responses: DataFrame) -> DataFrame:
         body, ENRICHMENT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}).alias("j"))
     ok = F.col("j._corrupt").isNull() & F.col("_body").startswith("{")
 
+    amounts = F.transform(F.from_json("j.dollar_amounts", _AMOUNT_TEXT), lambda a: F.struct(
+        a["label"].alias("label"), a["value"].try_cast("decimal(12,2)").alias("value")))
+
     def f(c: Column) -> Column:
         return F.when(ok, c)
 
@@ -225,13 +233,13 @@ def parse_enrichments(responses: DataFrame) -> DataFrame:
         f(F.col("j.document_type")).alias("document_type"),
         f(F.coalesce(F.col("j.sender"), F.col("j.sender_raw"))).alias("sender_raw"),
         f(_iso_date(F.col("j.document_date"))).alias("document_date"),
-        f(F.coalesce(F.col("j.dollar_amounts"), F.array().cast(T.ArrayType(_AMOUNT)))).alias("dollar_amounts"),
-        f(F.coalesce(F.col("j.action_required"), F.lit(False))).alias("action_required"),
+        f(F.coalesce(amounts, F.array().cast(T.ArrayType(_AMOUNT)))).alias("dollar_amounts"),
+        f(F.coalesce(F.col("j.action_required").try_cast("boolean"), F.lit(False))).alias("action_required"),
         f(F.col("j.action_description")).alias("action_description"),
         f(F.col("j.summary")).alias("summary"),
         f(F.col("j.addressee_name")).alias("addressee_name"),
         f(F.coalesce(F.col("j.mail_owner"), F.lit("unknown"))).alias("mail_owner"),
-        (F.col("input_tokens") + F.col("output_tokens")).cast("int").alias("tokens_used"),
+        f(F.col("input_tokens") + F.col("output_tokens")).cast("int").alias("tokens_used"),
         F.col("responded_ts").alias("enriched_ts"),
     )
 

@@ -39,7 +39,7 @@ SELECT
     j->>'$.summary' AS summary,
     j->>'$.addressee_name' AS addressee_name,
     CASE WHEN j IS NOT NULL THEN coalesce(j->>'$.mail_owner', 'unknown') END AS mail_owner,
-    CAST(input_tokens + output_tokens AS INT) AS tokens_used,
+    CASE WHEN j IS NOT NULL THEN CAST(input_tokens + output_tokens AS INT) END AS tokens_used,
     responded_ts AS enriched_ts
 FROM parsed
 """

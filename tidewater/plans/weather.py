@@ -71,6 +71,7 @@ COMMON_COLUMNS = [
 ]
 OBSERVATION_COLUMNS = COMMON_COLUMNS + ["elevation_m", "model", "weather_code"] + SHARED_VARS + HOURLY_ONLY_VARS
 AIR_QUALITY_COLUMNS = COMMON_COLUMNS + AIR_VARS
+TEXT_FIELDS = ["location_id", "location_name", "context", "data_resolution", "source", "model"]
 
 # WMO weather interpretation codes and their descriptions; anything else is 'Unknown'.
 WMO_CODES = {
@@ -89,19 +90,9 @@ WMO_CODES = {
 # --------------------------------------------------------------------------------------------
 
 def _value_schema(kind: str) -> T.StructType:
-    s, d = T.StringType(), T.DoubleType()
-    fields = [
-        T.StructField("location_id", s), T.StructField("location_name", s), T.StructField("latitude", d),
-        T.StructField("longitude", d), T.StructField("context", s), T.StructField("observation_time", s),
-        T.StructField("data_resolution", s), T.StructField("ingested_at", s), T.StructField("source", s),
-    ]
-    if kind == "observations":
-        fields += [T.StructField("elevation_m", d), T.StructField("model", s), T.StructField("weather_code", T.LongType())]
-        fields += [T.StructField(v, d) for v in SHARED_VARS + HOURLY_ONLY_VARS]
-    else:
-        fields += [T.StructField(v, d) for v in AIR_VARS]
-    fields.append(T.StructField("_corrupt", s))
-    return T.StructType(fields)
+    """Every field as text: a field of the wrong type then costs that field, not the message."""
+    names = OBSERVATION_COLUMNS if kind == "observations" else AIR_QUALITY_COLUMNS
+    return T.StructType([T.StructField(c, T.StringType()) for c in [*names, "_corrupt"]])
 
 
 def _parsed(messages: DataFrame, topic: str, kind: str) -> DataFrame:
@@ -145,11 +136,13 @@ def decode_messages(messages: DataFrame, kind: str) -> tuple[DataFrame, DataFram
         elif c == "ingested_at":
             cols.append(instant(F.col("j.ingested_at")).alias(c))
         elif c == "weather_code":
-            cols.append(F.col("j.weather_code").cast("int").alias(c))
+            cols.append(F.col("j.weather_code").try_cast("double").try_cast("int").alias(c))
         elif c in HOURLY_ONLY_VARS and kind == "observations":
-            cols.append(F.when(F.col("j.data_resolution") == "hourly", F.col(f"j.{c}")).cast("double").alias(c))
-        else:
+            cols.append(F.when(F.col("j.data_resolution") == "hourly", F.col(f"j.{c}").try_cast("double")).alias(c))
+        elif c in TEXT_FIELDS:
             cols.append(F.col(f"j.{c}").alias(c))
+        else:
+            cols.append(F.col(f"j.{c}").try_cast("double").alias(c))
     valid = df.filter(F.col("_reason").isNull()).select(*cols, "partition", "offset")
     return valid, rejected
 
