@@ -1,6 +1,6 @@
 """A text corpus made ready for training: five stages, each written as Parquet and read by the next.
 
-Documents in an unknown language go, one document of each group of near copies stays, documents with benchmark
+Documents without a recognisable language go, one document of each group of near copies stays, documents with benchmark
 passages go, secrets are masked, and what is left is encoded for a model.
 """
 
@@ -18,11 +18,11 @@ from tidewater.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is recognised.
 
-    The classifier learns from the labels of these documents; texts that are null, lack letters or fit two languages
-    equally well go.
+    The classifier learns from the labels of these documents.  Texts that are null or lack letters go; a text that mixes
+    two languages is ambiguous but stays.
     """
     guess = language_id.language_of(spark, language_id.train(docs), F.col("text"))
-    return docs.where((guess["lang_pred"] != language_id.UNKNOWN) & ~guess["ambiguous"])
+    return docs.where(guess["lang_pred"] != language_id.UNKNOWN)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
