@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # (label, pattern, replacement) in the order they are applied.  Beyond the common shapes, the SSN stage
-# also takes any digit-bounded ddd-dd-dddd (9xx areas, 00 groups and 0000 serials included) and the bare
-# number stage takes runs of any length from 9 digits, so no dashed SSN and no 9-digit run survives.
+# also takes any digit-bounded ddd-dd-dddd (9xx areas, 00 groups and 0000 serials included), the card stage
+# four parted groups of four digits, and the bare number stage takes runs of any length from 9 digits, so no dashed SSN and no 9-digit run survives.
 PII_PATTERNS = [
     ("ssn", r"\b(?!000|666|9\d{2})\d{3}[-\s]?(?!00)\d{2}[-\s]?(?!0000)\d{4}\b|(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
      "[SSN REDACTED]"),
-    ("credit_card", r"\b(?:4[0-9]{12}(?:[0-9]{3})?|5[1-5][0-9]{14}|3[47][0-9]{13}|6(?:011|5[0-9]{2})[0-9]{12})\b", "[CARD REDACTED]"),
+    ("credit_card", r"\b(?:4[0-9]{12}(?:[0-9]{3})?|5[1-5][0-9]{14}|3[47][0-9]{13}|6(?:011|5[0-9]{2})[0-9]{12})\b"
+     r"|(?<!\d)\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}(?!\d)", "[CARD REDACTED]"),
     ("bank_account", r"\b(?:routing|acct|account)[\s#:]*\d{4,17}\b", "[ACCOUNT REDACTED]"),
     ("bare_account_number", r"(?<!\d)\d{9,}(?!\d)", "[ACCOUNT REDACTED]"),
     ("dob", r"\b(?:dob|date of birth|born)[\s:]*\d{1,2}[\/\-]\d{1,2}[\/\-]\d{2,4}\b", "[DOB REDACTED]"),

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -111,6 +111,30 @@ def correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         "left", "right", corr.cast("double").alias("correlation"))
 
 
+def cross_correlations(df: DataFrame, left: Sequence[str], right: Sequence[str]) -> DataFrame:
+    """Pearson correlation of every ``left`` with every ``right`` column over the rows where both are non-NULL.
+
+    Always one row per pair ``(left, right, pair_count, correlation)``.  Fewer than two rows, or a side with one value
+    in all of them, gives NULL.  The right columns become rows, so one grouping with partial sums does all pairs.
+    """
+    x = {c: F.col(c).cast("double") for c in left}
+    long = df.select(*[x[c].alias(c) for c in left], F.explode(F.array(*[
+        F.struct(F.lit(c).alias("right"), F.col(c).cast("double").alias("_y")) for c in right])).alias("_r")).select(
+        *left, "_r.right", "_r._y").filter("_y IS NOT NULL")
+
+    def varies(value: str, other: str) -> Column:
+        both = F.when(F.col(other).isNotNull(), F.col(value))
+        return F.min(both) < F.max(both)
+
+    per_right = long.groupBy("right").agg(*[F.struct(
+        F.lit(c).alias("left"), F.count(c).alias("pair_count"),
+        F.when(varies(c, "_y") & varies("_y", c), F.corr(c, "_y")).alias("correlation")).alias(c) for c in left])
+    found = per_right.select("right", F.inline(F.array(*left)))
+    grid = df.sparkSession.createDataFrame([(a, b) for a in left for b in right], "left string, right string")
+    return grid.join(found, ["left", "right"], "left").select(
+        "left", "right", F.coalesce("pair_count", F.lit(0)).cast("bigint").alias("pair_count"), "correlation")
+
+
 def column_stats(df: DataFrame, cols: Sequence[str]) -> dict[str, dict[str, float | None]]:
     """Mean, population std, min and max of each column (one row, brought to the driver)."""
     aggs = []

@@ -24,16 +24,17 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.keys import surrogate_key
 from tidewater.functions.timeparse import instant
-from tidewater.operators.merge import intern_payloads, latest_per_key, replace_groups, sync_columns, unseen
+from tidewater.operators.merge import intern_payloads, latest_per_key, replace_groups, replace_keys, sync_columns, unseen
 from tidewater.operators.ordering import number_in_order
 from tidewater.operators.quality import count_failures, quality_report
-from tidewater.session import run_folder
-from tidewater.sources.tables import path_exists, read_table, remove_own_path
+from tidewater.session import run_folder, state_folder
+from tidewater.sources.standing import StandingTables
+from tidewater.sources.tables import path_exists, read_table
 
 REF = "STRUCT<`$ref`: STRING>"
 
 EVENT_SCHEMA = (
-    "id STRING, name STRING, shortName STRING, date STRING, attendance DOUBLE, "
+    "id STRING, uid STRING, name STRING, shortName STRING, date STRING, attendance DOUBLE, "
     "season STRUCT<year: INT, type: INT>, week STRUCT<number: INT>, "
     "status STRUCT<type: STRUCT<name: STRING, state: STRING, detail: STRING>, displayClock: STRING>, "
     f"competitions ARRAY<STRUCT<id: STRING, venue: {REF}, competitors: ARRAY<STRUCT<homeAway: STRING, team: {REF}>>>>"
@@ -143,8 +144,19 @@ def resolve_team(df: DataFrame, url: Column, out_col: str, teams: DataFrame) ->
 # Events, athletes and game selection
 # --------------------------------------------------------------------------------------------
 
+EVENT_COLUMNS = [
+    "event_id", "name", "short_name", "game_date", "season", "season_slug", "week", "status", "detail", "clock",
+    "attendance", "venue_id", "home_team_id", "away_team_id",
+]
+
+
 def game_events(docs: DataFrame, teams: DataFrame) -> DataFrame:
     """One row per event id from the latest fetch of each event document."""
+    return events_with_uid(docs, teams).select(*EVENT_COLUMNS)
+
+
+def events_with_uid(docs: DataFrame, teams: DataFrame) -> DataFrame:
+    """``game_events`` with the document's own ``uid``."""
     ev = latest_docs(docs, "event").select("doc_url", "fetched_at", F.from_json("body", EVENT_SCHEMA).alias("j"))
     j = F.col("j")
     status = F.coalesce(blank_to_null(F.col("j.status.type.name")), blank_to_null(F.col("j.status.type.state")), F.lit("UNKNOWN"))
@@ -158,7 +170,7 @@ def game_events(docs: DataFrame, teams: DataFrame) -> DataFrame:
         F.col("j.season.type") == 3, "postseason")
     flat = ev.select(
         F.coalesce(F.when(j["id"].rlike(r"^\d+$"), j["id"].try_cast("bigint")), ref_id(F.col("doc_url"))).alias("event_id"),
-        j["name"].alias("name"),
+        j["uid"].alias("uid"), j["name"].alias("name"),
         F.coalesce(blank_to_null(j["shortName"]), j["name"]).alias("short_name"),
         instant(j["date"]).alias("game_date"),
         F.col("j.season.year").alias("season"),
@@ -176,10 +188,7 @@ def game_events(docs: DataFrame, teams: DataFrame) -> DataFrame:
     flat = latest_per_key(flat, ["event_id"], ["fetched_at", "doc_url"])
     flat = resolve_team(flat, F.col("_home_ref"), "home_team_id", teams)
     flat = resolve_team(flat, F.col("_away_ref"), "away_team_id", teams)
-    return flat.select(
-        "event_id", "name", "short_name", "game_date", "season", "season_slug", "week", "status", "detail", "clock",
-        "attendance", "venue_id", "home_team_id", "away_team_id",
-    )
+    return flat.select(*EVENT_COLUMNS, "uid")
 
 
 def athlete_profiles(docs: DataFrame, teams: DataFrame) -> DataFrame:
@@ -309,10 +318,11 @@ def play_table(docs: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def upsert_plays(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Last-write-wins upsert of play rows by play id: the newer ``modified`` wins."""
-    if current is None:
-        return latest_per_key(batch, ["play_id"], ["modified"])
-    return latest_per_key(current.unionByName(batch), ["play_id"], ["modified"])
+    """Last-write-wins upsert of play rows by play id: the newer ``modified`` wins, of equal ones the batch."""
+    rows = batch.withColumn("_new", F.lit(1))
+    if current is not None:
+        rows = rows.unionByName(current.withColumn("_new", F.lit(0)))
+    return latest_per_key(rows, ["play_id"], ["modified", "_new"]).drop("_new")
 
 
 def play_payloads(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -457,7 +467,7 @@ def participant_stat_rows(facts: DataFrame, profiles: DataFrame) -> DataFrame:
 def team_stat_totals(facts: DataFrame, by_play: bool = False) -> DataFrame:
     """Numeric statistics summed per game (or play), team, side and stat; NULL team_id is its own group."""
     value = F.trim(F.col("stat_value"))
-    numeric = facts.filter(value.rlike(NUMBER_TEXT)).withColumn("_v", value.cast("double"))
+    numeric = facts.filter(value.rlike(NUMBER_TEXT)).withColumn("_v", value.cast("double")).filter(F.abs("_v") < float("inf"))
     keys = ["event_id"] + (["play_id"] if by_play else []) + ["team_id", "team_type", "stat_type", "category", "stat_key"]
     return numeric.groupBy(*keys).agg(F.sum("_v").alias("total"), F.count(F.lit(1)).alias("fact_count"))
 
@@ -516,21 +526,10 @@ def refresh_play_facts(spark: SparkSession, docs: DataFrame, teams: DataFrame, f
     touched by any document not among them, however old, are recomputed and
     replace every row of those plays in the three facts; without such keys all
     plays are.  Columns new in this run's layout are added to the kept rows as
-    NULL.  Each table is written to a new version folder and then named
-    current, so the table being read is never overwritten; the keys come last,
-    so a run that dies is repeated.
+    NULL.  The keys are written last, so a run that dies is repeated.
     """
-    def current(name: str) -> DataFrame | None:
-        pointer = f"{folder}/{name}/_current"
-        return spark.read.parquet(f"{folder}/{name}/{spark.read.text(pointer).first()[0]}") if path_exists(spark, pointer) else None
-
-    def publish(name: str, df: DataFrame) -> DataFrame:
-        version = uuid.uuid4().hex
-        df.write.parquet(f"{folder}/{name}/{version}")
-        spark.createDataFrame([(version,)], "v string").coalesce(1).write.mode("overwrite").text(f"{folder}/{name}/_current")
-        return spark.read.parquet(f"{folder}/{name}/{version}")
-
-    keys, done = document_keys(docs), current("documents")
+    tables = StandingTables(spark, folder)
+    keys, done = document_keys(docs), tables.read("documents")
     touched = None
     if done is not None:
         touched = touched_plays(docs, unseen(keys, done, ["doc_url", "fetched_at", "digest"]))
@@ -539,12 +538,12 @@ def refresh_play_facts(spark: SparkSession, docs: DataFrame, teams: DataFrame, f
         touched = spark.read.schema("play_id bigint").parquet(work)
     out = {}
     for name, batch in build_play_facts(docs, teams, touched).items():
-        kept = current(name)
+        kept = tables.read(name)
         if kept is not None:
             group = touched if touched is not None else batch.select("play_id")
             batch = replace_groups(sync_columns(kept, batch.limit(0)), batch, group, "play_id")
-        out[name] = publish(name, batch)
-    publish("documents", keys if done is None else done.unionByName(keys).distinct())
+        out[name] = tables.write(name, batch)
+    tables.write("documents", keys if done is None else done.unionByName(keys).distinct())
     return out
 
 
@@ -646,24 +645,21 @@ def ingest_salary_inbox(spark: SparkSession, lines: DataFrame, folder: str, as_o
     keyed upsert makes that replay harmless.  Unreadable files are recorded by
     name in ``folder/quarantine`` and counted as processed.
     """
-    done_path, table_path = f"{folder}/processed", f"{folder}/salaries"
+    tables, done_path = StandingTables(spark, folder), f"{folder}/processed"
+    current = tables.read("salaries")
     new_lines = lines
     if path_exists(spark, done_path):
-        new_lines = lines.join(spark.read.parquet(done_path), "source_file", "left_anti")
+        new_lines = unseen(lines, spark.read.schema("source_file string").parquet(done_path), ["source_file"])
+    if current is not None and new_lines.isEmpty():
+        return current
     rows, quarantined = parse_salary_lines(new_lines, as_of)
-    rows = rows.withColumn("_batch", F.lit(1))
-    if path_exists(spark, table_path):
-        merged = latest_per_key(spark.read.parquet(table_path).withColumn("_batch", F.lit(0)).unionByName(rows),
-                                SALARY_KEY, ["_batch"])
-    else:
-        merged = rows
-    staging = f"{folder}/_staging_{uuid.uuid4().hex}"
-    merged.drop("_batch").write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(table_path)
-    remove_own_path(spark, staging)
+    if current is not None:
+        both = current.withColumn("_new", F.lit(0)).unionByName(rows.withColumn("_new", F.lit(1)))
+        rows = latest_per_key(both, SALARY_KEY, ["_new"]).drop("_new")
+    merged = tables.write("salaries", rows)
     quarantined.write.mode("append").parquet(f"{folder}/quarantine")
     new_lines.select("source_file").distinct().write.mode("append").parquet(done_path)
-    return spark.read.parquet(table_path)
+    return merged
 
 
 # --------------------------------------------------------------------------------------------
@@ -807,16 +803,16 @@ def stat_tables(pages: DataFrame, id_col: str = "page_id", html_col: str = "html
 
     The body table of a split header/body layout is preferred, else the first
     table.  Everything about one page stays inside its row: rows and cells are
-    arrays, the width is the widest non-blank row, and header names are used
-    only when their count equals that width.
+    arrays, the width is the widest non-blank row.  The non-blank cells of a
+    separate header table name the columns if their count equals that width; a
+    table's own header cells never do.
     """
     html = F.col(html_col)
     wrapped = _first(html, r'(?s)<div[^>]*class="[^"]*el-table__body-wrapper[^"]*"[^>]*>.*?(<table.*?</table>)')
     table = F.when(wrapped != "", wrapped).otherwise(_first(html, r"(?s)(<table.*?</table>)"))
     header_html = _first(html, r'(?s)<div[^>]*class="[^"]*el-table__header-wrapper[^"]*"[^>]*>(.*?</table>)')
-    header_src = F.when(header_html != "", header_html).otherwise(table)
     headers = F.filter(F.transform(
-        F.regexp_extract_all(header_src, F.lit(r"(?s)<th[^>]*>(.*?)</th>"), 1), clean_text), lambda h: F.length(h) > 0)
+        F.regexp_extract_all(header_html, F.lit(r"(?s)<th[^>]*>(.*?)</th>"), 1), clean_text), lambda h: F.length(h) > 0)
     tbody = _first(table, r"(?s)<tbody[^>]*>(.*)</tbody>")
     row_src = F.when(tbody != "", tbody).otherwise(table)
     rows = F.filter(
@@ -907,15 +903,14 @@ def job_resolve_play_refs(spark, root):
     return resolve_play_refs(_docs(spark, root))
 
 
-def job_play_ingest(spark, root):
-    """Upsert the landed plays into a play table, store their payloads once, and return the table."""
+def job_play_ingest(spark, root, folder: str | None = None):
+    """Upsert the landed plays into the standing play table, store their payloads once, and return the table."""
     docs = _docs(spark, root)
-    folder = run_folder(spark, "plays")
-    plays = upsert_plays(None, play_table(docs, _teams(spark, root)))
+    tables = StandingTables(spark, folder or state_folder(spark, "plays", root))
     _, payloads = play_payloads(docs)
-    payloads.write.mode("overwrite").parquet(f"{folder}/payloads")
-    plays.write.mode("overwrite").parquet(f"{folder}/plays")
-    return spark.read.parquet(f"{folder}/plays")
+    stored = tables.read("payloads")
+    tables.write("payloads", payloads if stored is None else replace_keys(stored, payloads, ["payload_hash"]))
+    return tables.write("plays", upsert_plays(tables.read("plays"), play_table(docs, _teams(spark, root))))
 
 
 def job_play_payload_store(spark, root):
@@ -955,8 +950,16 @@ def job_team_stat_totals(spark, root):
     return team_stat_totals(_facts(spark, root))
 
 
-def job_salary_ingest(spark, root, as_of: str = DEFAULT_AS_OF):
-    return ingest_salary_inbox(spark, read_table(spark, root, "salary_lines"), run_folder(spark, "salaries"), as_of)
+def job_team_stat_facts(spark, root):
+    """Team statistics per play."""
+    return team_stat_totals(_facts(spark, root), by_play=True).select(
+        "play_id", "event_id", "team_id", "team_type", "stat_type", "category", "stat_key", "total", "fact_count")
+
+
+def job_salary_ingest(spark, root, as_of: str = DEFAULT_AS_OF, folder: str | None = None):
+    """Bring the files not yet processed into the standing salary table, and return the table."""
+    return ingest_salary_inbox(spark, read_table(spark, root, "salary_lines"),
+                               folder or state_folder(spark, "salaries", f"{root.rstrip('/')}@{as_of}"), as_of)
 
 
 def team_titles(docs: DataFrame) -> DataFrame:
@@ -987,7 +990,7 @@ def job_depth_charts(spark, root):
 
 
 def job_stat_tables(spark, root):
-    return stat_tables(read_table(spark, root, "pages"))
+    return stat_tables(read_table(spark, root, "stat_pages"))
 
 
 def job_active_player_pool(spark, root, season: int = DEFAULT_SEASON, season_type: int = DEFAULT_SEASON_TYPE,

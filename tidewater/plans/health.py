@@ -139,15 +139,15 @@ def _workout_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def workouts(raw: DataFrame) -> DataFrame:
-    """One row per exported workout per file (no dedup)."""
+def workouts(raw: DataFrame, *more: Column) -> DataFrame:
+    """One row per exported workout per file (no dedup), with ``more`` columns taken from the raw workout ``w``."""
     return _workout_rows(raw).select(
         "source_file", "person", F.col("w.id").alias("workout_id"), F.col("w.name").alias("workout_type"),
         wall_clock(F.col("w.start")).alias("start_time"), wall_clock(F.col("w.end")).alias("end_time"),
         F.round(F.col("w.duration") / 60, 2).alias("duration_mins"),
         F.round(F.col("w.activeEnergyBurned.qty"), 2).alias("calories"),
         F.col("w.activeEnergyBurned.units").alias("calories_units"),
-        F.col("w.intensity.qty").alias("intensity"),
+        F.col("w.intensity.qty").alias("intensity"), *more,
     )
 
 

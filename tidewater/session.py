@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,3 +49,8 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/tidewater/{job}/{uuid.uuid4().hex}"
+
+
+def state_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder below the shared root where ``job`` keeps its state for the input ``source`` from run to run."""
+    return f"{shared_root(spark)}/tidewater/{job}/{hashlib.md5(source.rstrip('/').encode()).hexdigest()}"
