@@ -169,11 +169,14 @@ def test_stat_tables(spark):
             '<div class="el-table__body-wrapper"><table class="el-table__body"><tbody><tr><td>1</td><td>2</td></tr>'
             '</tbody></table></div>'),
         (3, "<p>no table here</p>"),
+        (4, '<div class="el-table__header-wrapper"><table><tr><th>X</th><th> </th></tr></table></div>'
+            '<div class="el-table__body-wrapper"><table><tbody><tr><td>7</td></tr></tbody></table></div>'),
+        (5, None),
     ], "page_id long, html string")
     got = sorted((r.page_id, r.row_no, r.column_name, r.cell) for r in football.stat_tables(pages).collect())
     assert got == [
-        (1, 1, "Player", "A"), (1, 1, "Yds", "12"), (1, 2, "Player", "B"), (1, 2, "Yds", None),
-        (2, 1, "col1", "1"), (2, 1, "col2", "2"),
+        (1, 1, "col1", "A"), (1, 1, "col2", "12"), (1, 2, "col1", "B"), (1, 2, "col2", None),
+        (2, 1, "col1", "1"), (2, 1, "col2", "2"), (4, 1, "X", "7"),
     ]
 
 

@@ -51,7 +51,7 @@ def test_keyword_search_rules(spark):
 def test_refresh_postings_redoes_changed_documents_only(spark):
     before = spark.createDataFrame([(1, "alpha beta"), (2, "gamma gamma"), (3, "delta")], "id long, raw_text string")
     after = spark.createDataFrame([(1, "alpha beta"), (2, "gamma epsilon"), (4, "zeta")], "id long, raw_text string")
-    refreshed = mail.refresh_postings(mail.text_postings(before), after, before)
+    refreshed = mail.refresh_postings(mail.text_postings(before), after, mail.text_digests(before))
     rebuilt = mail.text_postings(after)
     kept_removed = refreshed.filter("document_id = 3")
     # document 3 vanished from the source but its postings are only dropped when it is reprocessed

@@ -32,6 +32,6 @@ def test_refresh_in_batches_equals_rebuild(spark, tiny_dir, tmp_path):
         "comparison": weather.compare_locations(combined, locations),
     }
     for name, df in expected.items():
-        kept = weather_marts.read_mart(spark, folder, name)
+        kept = weather_marts.read_mart(spark, folder, name, locations)
         cols = df.columns
         assert rows_of(kept.select(*cols).toPandas(), cols) == rows_of(df.toPandas(), cols), name

@@ -85,32 +85,24 @@ def nearest(
         qv = np.vstack(q["_v"].to_numpy())
         rv = np.vstack(r["_v"].to_numpy())
         # |q - r|^2 = |q|^2 + |r|^2 - 2 q.r keeps the task at one block-by-block matrix
-        d2 = (qv * qv).sum(axis=1)[:, None] + (rv * rv).sum(axis=1)[None, :] - 2.0 * (qv @ rv.T)
-        d = np.sqrt(np.maximum(d2, 0.0))
-        same = np.ones_like(d, dtype=bool)
+        q2, r2 = (qv * qv).sum(axis=1), (rv * rv).sum(axis=1)
+        d2 = q2[:, None] + r2[None, :] - 2.0 * (qv @ rv.T)
+        barred = np.ones_like(d2, dtype=bool)
         for c in key_cols:
-            same &= q[c].to_numpy()[:, None] == r[c].to_numpy()[None, :]
-        d[same] = np.inf
+            barred &= q[c].to_numpy()[:, None] == r[c].to_numpy()[None, :]
         if order_col:
-            qo, ro = q[order_col].to_numpy(), r[order_col].to_numpy()
-            d[~(ro[None, :] < qo[:, None])] = np.inf
-        kk = min(k, d.shape[1])
-        out = []
-        # keep k smallest per query row, with ties broken later by the neighbour key
-        idx = np.argpartition(d, kk - 1, axis=1)[:, :kk] if kk < d.shape[1] else np.tile(np.arange(d.shape[1]), (d.shape[0], 1))
-        kth = np.take_along_axis(d, idx, axis=1).max(axis=1)
-        for i in range(d.shape[0]):
-            cand = np.nonzero(d[i] <= kth[i])[0]
-            cand = cand[np.isfinite(d[i, cand])]
-            for j in cand:
-                row = {c: q[c].iat[i] for c in key_cols}
-                row.update({f"nb_{c}": r[c].iat[j] for c in key_cols})
-                row.update({f"nb_{c}": r[c].iat[j] for c in payload_cols})
-                row["distance"] = float(d[i, j])
-                out.append(row)
-        if not out:
-            return pd.DataFrame({f.name: pd.Series(dtype=object) for f in out_fields})
-        return pd.DataFrame(out, columns=[f.name for f in out_fields])
+            barred |= ~(r[order_col].to_numpy()[None, :] < q[order_col].to_numpy()[:, None])
+        d2[barred] = np.inf
+        # that sum is off by rounding, so all rows within a margin of the k-th smallest stay, and their distances are
+        # taken anew by subtraction: equal distances come out equal, and their order is left to the neighbour key
+        last = min(k, d2.shape[1]) - 1
+        kth = np.partition(d2, last, axis=1)[:, last]
+        margin = 1e-12 * len(vec_cols) * (q2 + r2.max())
+        qi, ri = np.nonzero(np.isfinite(d2) & (d2 <= (kth + margin)[:, None]))
+        out = {c: q[c].to_numpy()[qi] for c in key_cols}
+        out.update({f"nb_{c}": r[c].to_numpy()[ri] for c in [*key_cols, *payload_cols]})
+        gap = qv[qi] - rv[ri]
+        return pd.DataFrame({**out, "distance": np.sqrt((gap * gap).sum(axis=1))}, columns=[f.name for f in out_fields])
 
     cands = queries.groupBy("_qb", "_rb").cogroup(refs.groupBy("_qb", "_rb")).applyInPandas(partial_topk, out_schema)
     w = Window.partitionBy(*key_cols).orderBy(F.col("distance").asc(), *[F.col(f"nb_{c}").asc() for c in key_cols])

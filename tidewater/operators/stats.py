@@ -122,13 +122,13 @@ def cross_correlations(df: DataFrame, left: Sequence[str], right: Sequence[str])
         F.struct(F.lit(c).alias("right"), F.col(c).cast("double").alias("_y")) for c in right])).alias("_r")).select(
         *left, "_r.right", "_r._y").filter("_y IS NOT NULL")
 
-    def varies(value: str, other: str) -> Column:
-        both = F.when(F.col(other).isNotNull(), F.col(value))
-        return F.min(both) < F.max(both)
+    def correlation(a: str, b: str) -> Column:
+        x, y = F.when(F.col(b).isNotNull(), F.col(a)), F.when(F.col(a).isNotNull(), F.col(b))
+        varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        return F.when(varied, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
     per_right = long.groupBy("right").agg(*[F.struct(
-        F.lit(c).alias("left"), F.count(c).alias("pair_count"),
-        F.when(varies(c, "_y") & varies("_y", c), F.corr(c, "_y")).alias("correlation")).alias(c) for c in left])
+        F.lit(c).alias("left"), F.count(c).alias("pair_count"), correlation(c, "_y").alias("correlation")).alias(c) for c in left])
     found = per_right.select("right", F.inline(F.array(*left)))
     grid = df.sparkSession.createDataFrame([(a, b) for a in left for b in right], "left string, right string")
     return grid.join(found, ["left", "right"], "left").select(

@@ -17,6 +17,7 @@ from tidewater.operators import stats
 from tidewater.operators.merge import latest_per_key
 from tidewater.operators.neighbours import nearest
 from tidewater.plans import health
+from tidewater.session import run_folder
 
 FEATURES = [
     "rem_hours", "core_hours", "deep_hours", "awake_hours", "total_sleep_hours", "sleep_start_hour",
@@ -156,12 +157,10 @@ def forest_model(split_rows: DataFrame, cols: list[str], variant: str, trees: in
 
 def evaluate(predictions: DataFrame) -> DataFrame:
     """RMSE, R² about the test mean, mean error and row count per model; lowest RMSE is best."""
-    w = Window.partitionBy("model")
-    p = predictions.withColumn("_mean", F.avg("actual").over(w))
-    g = p.groupBy("model").agg(
+    g = predictions.groupBy("model").agg(
         F.sqrt(F.avg(F.pow(F.col("actual") - F.col("prediction"), 2))).alias("rmse"),
         F.sum(F.pow(F.col("actual") - F.col("prediction"), 2)).alias("_sse"),
-        F.sum(F.pow(F.col("actual") - F.col("_mean"), 2)).alias("_sst"),
+        (F.var_pop("actual") * F.count("actual")).alias("_sst"),
         F.avg(F.col("actual") - F.col("prediction")).alias("mean_error"),
         F.count(F.lit(1)).alias("test_rows"))
     best = F.col("rmse") == F.min("rmse").over(Window.partitionBy())
@@ -180,9 +179,15 @@ def features_from(spark: SparkSession, root: str) -> DataFrame:
                           health.daily_workout_stats(health.workouts(wraw)), health.daily_steps(health.step_points(raw)))
 
 
-def _split(spark, root):
-    f = features_from(spark, root)
-    return ordered_split(modelling_rows(f)), f
+def _written_features(spark, root):
+    """The feature rows, computed once and read back by every statistic, search and fit of a job."""
+    folder = f"{run_folder(spark, 'features')}/rows"
+    features_from(spark, root).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _split(features: DataFrame) -> DataFrame:
+    return ordered_split(modelling_rows(features))
 
 
 def job_daily_features(spark, root):
@@ -221,35 +226,33 @@ def job_minmax_features(spark, root):
 
 
 def job_nearest_days(spark, root, k: int = 6):
-    return nearest_days(features_from(spark, root), k)
+    return nearest_days(_written_features(spark, root), k)
 
 
 def job_knn_target_estimate(spark, root, k: int = 5):
-    return knn_estimate(features_from(spark, root), k)
+    return knn_estimate(_written_features(spark, root), k)
 
 
 def job_ordered_split(spark, root):
-    s, _ = _split(spark, root)
-    return s.select("record_date", "person", "split")
+    return _split(features_from(spark, root)).select("record_date", "person", "split")
 
 
 def job_linear_sleep_model(spark, root):
-    s, _ = _split(spark, root)
-    return linear_model(s)
+    return linear_model(_split(_written_features(spark, root)))
 
 
-def _forests(spark, root):
-    s, f = _split(spark, root)
-    s = s.join(knn_estimate(f), KEY, "left")
-    return forest_model(s, FEATURES, "base").unionByName(forest_model(s, FEATURES + ["knn_estimate"], "knn"))
+def forest_models(features: DataFrame) -> DataFrame:
+    """The forest without and with the neighbour estimate as a feature."""
+    rows = _split(features).join(knn_estimate(features), KEY, "left")
+    return forest_model(rows, FEATURES, "base").unionByName(forest_model(rows, FEATURES + ["knn_estimate"], "knn"))
 
 
 def job_forest_sleep_model(spark, root):
-    return _forests(spark, root)
+    return forest_models(_written_features(spark, root))
 
 
 def job_model_evaluation(spark, root):
-    lin = job_linear_sleep_model(spark, root).select(F.lit("linear").alias("model"), "actual", "prediction")
-    forests = _forests(spark, root).select(F.concat(F.lit("forest_"), F.col("variant")).alias("model"), "actual",
-                                           "prediction")
-    return evaluate(lin.unionByName(forests))
+    rows = _written_features(spark, root)
+    linear = linear_model(_split(rows)).select(F.lit("linear").alias("model"), "actual", "prediction")
+    forests = forest_models(rows).select(F.concat(F.lit("forest_"), F.col("variant")).alias("model"), "actual", "prediction")
+    return evaluate(linear.unionByName(forests))

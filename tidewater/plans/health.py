@@ -586,7 +586,7 @@ def daily_steps_refresher(spark: SparkSession, folder: str):
         return daily_steps(points.drop("date"))
 
     return DatePartitionedRefresh(spark, folder, points_of, mart_of,
-                                  lambda: instant(F.col("_ab_source_file_last_modified")))
+                                  lambda: instant(F.col("_ab_source_file_last_modified")), "_ab_source_file_url")
 
 
 def read_daily_steps(refresher) -> DataFrame:

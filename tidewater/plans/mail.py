@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.pii import redact, strip_ws
-from tidewater.operators.merge import latest_per_key
+from tidewater.operators.merge import latest_per_key, replace_groups, replace_keys, upsert
 from tidewater.operators import quality as Q
-from tidewater.sources.tables import read_table
+from tidewater.session import run_folder, state_folder
+from tidewater.sources.standing import StandingTables
+from tidewater.sources.tables import processing_log, read_table
 
 MAX_FILE_BYTES = 50 * 1024 * 1024
 MIN_CHARS_PER_PAGE = 50
@@ -99,11 +101,14 @@ def _join_pages(text: Column) -> Column:
 
 
 def assemble_text(pages: DataFrame) -> DataFrame:
-    """Non-empty text layers joined in page order; ``page_count`` counts every distinct page."""
+    """Non-empty text layers joined in page order; ``page_count`` counts every distinct page.
+
+    Pages are distinct rows: two texts under one page number are two pages.
+    """
     p = _distinct_pages(pages)
     non_empty = F.when(F.length(F.col("text_layer")) > 0, F.col("text_layer"))
     return p.groupBy("document_id").agg(
-        _join_pages(non_empty).alias("text"), F.countDistinct("page_no").cast("int").alias("page_count"))
+        _join_pages(non_empty).alias("text"), F.count(F.lit(1)).cast("int").alias("page_count"))
 
 
 def route_extraction(pages: DataFrame) -> DataFrame:
@@ -123,7 +128,7 @@ def route_extraction(pages: DataFrame) -> DataFrame:
     per_doc = p.groupBy("document_id").agg(
         _join_pages(non_empty).alias("layer_text"),
         _join_pages(F.coalesce(F.col("ocr_text"), F.lit(""))).alias("ocr_joined"),
-        F.countDistinct("page_no").alias("page_count"),
+        F.count(F.lit(1)).alias("page_count"),
         F.avg(page_conf).alias("ocr_conf"),
         F.count_if(F.col("ocr_text").isNull()).alias("missing_ocr"),
     )
@@ -412,30 +417,50 @@ def text_postings(docs: DataFrame, id_col: str = "id", text_col: str = "raw_text
         "term", F.col("document_id").cast("bigint"), "tf")
 
 
+def text_digests(docs: DataFrame) -> DataFrame:
+    """``(id, digest)`` of the text that each document's postings are built from."""
+    return docs.select("id", F.md5(F.coalesce("raw_text", F.lit(""))).alias("digest"))
+
+
 def changed_documents(docs: DataFrame, previous: DataFrame) -> DataFrame:
-    """Documents whose text differs from the version the postings were built from."""
-    prev = previous.select(F.col("id"), F.md5(F.coalesce(F.col("raw_text"), F.lit(""))).alias("_h0"))
-    cur = docs.withColumn("_h1", F.md5(F.coalesce(F.col("raw_text"), F.lit(""))))
-    return cur.join(prev, "id", "left").filter(F.col("_h0").isNull() | (F.col("_h0") != F.col("_h1"))).drop("_h0", "_h1")
+    """Documents that are new or whose text differs from the digests in ``previous``."""
+    changed = text_digests(docs).join(previous, ["id", "digest"], "left_anti").select("id")
+    return docs.join(changed, "id", "left_semi")
 
 
 def refresh_postings(postings: DataFrame, docs: DataFrame, previous: DataFrame) -> DataFrame:
-    """Recompute the postings of changed documents only and keep the rest."""
+    """Recompute the postings of changed documents only and keep the rest; ``previous`` holds the old text digests."""
     changed = changed_documents(docs, previous)
     kept = postings.join(changed.select(F.col("id").alias("document_id")), "document_id", "left_anti")
     return kept.select("term", "document_id", "tf").unionByName(text_postings(changed))
 
 
-def _grams(text: Column, n: int) -> Column:
-    """Distinct substrings of length ``n`` of a lower-cased text."""
-    L = F.length(text)
-    idx = F.when(L >= n, F.sequence(F.lit(1), L - n + 1)).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.transform(idx, lambda i: F.substring(text, i, n)))
+GRAM = 3
+
+
+def _grams(text: Column, n: Column) -> Column:
+    """Distinct substrings of length ``n`` of a text; none if it is shorter."""
+    starts = F.when(F.length(text) >= n, F.sequence(F.lit(1), F.length(text) - n + 1)).otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, n)))
+
 
+def containing_documents(texts: DataFrame, queries: DataFrame) -> DataFrame:
+    """``(query_id, document_id)`` where the text ``h`` contains the non-empty query ``q``.
 
-def _tagged_gram(n: int):
-    """A one-argument lambda for ``transform``: a gram with its length (a second parameter would be the index)."""
-    return lambda g: F.struct(F.lit(n).alias("gl"), g.alias("g"))
+    Only the three-letter pieces that some query has are kept of each text, and only with its id.  The piece of a query
+    that the fewest texts have names its candidates, whose texts are then searched for the whole query.  Queries of one
+    or two letters are a piece themselves.
+    """
+    wanted = queries.filter(F.length("q") > 0).select(
+        "query_id", "q", F.explode(_grams(F.col("q"), F.least(F.length("q"), F.lit(GRAM)))).alias("g"))
+    pieces = texts.select("document_id", F.explode(F.concat(
+        *[_grams(F.col("h"), F.lit(n)) for n in range(1, GRAM + 1)])).alias("g")).join(
+        wanted.select("g").distinct(), "g", "left_semi")
+    counts = pieces.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+    rarest = wanted.join(counts, "g", "left").groupBy("query_id", "q").agg(
+        F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "g")).alias("r")).select("query_id", "q", "r.g")
+    return rarest.join(pieces, "g").join(texts, "document_id").filter(F.col("h").contains(F.col("q"))).select(
+        "query_id", "document_id").distinct()
 
 
 def keyword_search(postings: DataFrame, stg: DataFrame, queries: DataFrame, k: int = 50) -> DataFrame:
@@ -443,9 +468,7 @@ def keyword_search(postings: DataFrame, stg: DataFrame, queries: DataFrame, k: i
 
     A document matches when its postings hold every query term, or its
     sender or summary contains the whole query as a literal,
-    case-insensitive substring.  Substring candidates come from an
-    equi-join on a short prefix of the query against the documents' n-grams
-    (never a cross join) and are then verified exactly.
+    case-insensitive substring.
     """
     q = queries.select("query_id", F.lower(F.col("query")).alias("q"))
     qt = q.select("query_id", F.explode(F.array_distinct(terms(F.col("q")))).alias("term"))
@@ -458,12 +481,7 @@ def keyword_search(postings: DataFrame, stg: DataFrame, queries: DataFrame, k: i
         "query_id", "document_id")
     # substring matches on sender or summary
     hay = enriched.select("document_id", F.lower(F.concat_ws("\u0000", F.col("sender"), F.col("summary"))).alias("h"))
-    keyed = q.withColumn("_gl", F.least(F.length("q"), F.lit(3))).withColumn("_g", F.substring("q", 1, 3))
-    doc_grams = hay.select("document_id", "h", F.inline(F.concat(
-        *[F.transform(_grams(F.col("h"), n), _tagged_gram(n)) for n in (1, 2, 3)]
-    )))
-    sub = keyed.filter(F.length("q") > 0).join(doc_grams, (keyed["_gl"] == doc_grams["gl"]) & (keyed["_g"] == doc_grams["g"])).filter(
-        F.col("h").contains(F.col("q"))).select("query_id", "document_id").distinct()
+    sub = containing_documents(hay, q)
     matched = all_terms.unionByName(sub).distinct()
     res = matched.join(scored.select("query_id", "document_id", "score"), ["query_id", "document_id"], "left").join(
         enriched.select("document_id", "document_date"), "document_id")
@@ -539,10 +557,6 @@ def _written(spark, df: DataFrame, folder: str, name: str) -> DataFrame:
 
 def job_route_extraction(spark, root, run_id: str = "route_extraction"):
     """Route pending documents, merge their text and status into the document table, and log each outcome."""
-    from tidewater.operators.merge import upsert
-    from tidewater.session import run_folder
-    from tidewater.sources.tables import processing_log
-
     folder = run_folder(spark, "route_extraction")
     routed = _written(spark, route_extraction(_pages(spark, root)), folder, "routed")
     batch = routed.select(F.col("document_id").alias("id"), F.col("text").alias("raw_text"), "extraction_method",
@@ -563,34 +577,31 @@ def job_enrichment_requests(spark, root):
     return enrichment_requests(_docs(spark, root))
 
 
-def job_parse_enrichments(spark, root, run_id: str = "parse_enrichments"):
-    """Parse the replies, upsert them by document id, and log the replies that are not valid JSON."""
-    from tidewater.session import run_folder
-    from tidewater.sources.tables import processing_log
-
-    folder = run_folder(spark, "enrichments")
-    parsed = _written(spark, parse_enrichments(_responses(spark, root)), folder, "enrichments")
-    failures = parsed.filter(~F.col("parse_ok")).select(
+def job_parse_enrichments(spark, root, run_id: str = "parse_enrichments", folder: str | None = None):
+    """Parse the replies, upsert them by document id into the standing table, and log those that are not valid JSON."""
+    folder = folder or state_folder(spark, "enrichments", root)
+    tables = StandingTables(spark, folder)
+    parsed, known = parse_enrichments(_responses(spark, root)), tables.read("enrichments")
+    stored = tables.write("enrichments", parsed if known is None else replace_keys(known, parsed, ["document_id"]).select(parsed.columns))
+    failures = stored.filter(~F.col("parse_ok")).select(
         "document_id", F.lit("enrichment").alias("stage"), F.lit("error").alias("status"),
         F.lit("reply is not a JSON object").alias("message"))
     processing_log(failures, run_id).write.mode("append").parquet(f"{folder}/processing_log")
-    return parsed
+    return stored
 
 
 def job_statement_chunks(spark, root):
     return statement_chunks(_docs(spark, root), parse_enrichments(_responses(spark, root)))
 
 
-def job_parse_transactions(spark, root):
-    """Itemize statement replies and replace every transaction of each reprocessed statement."""
-    from tidewater.operators.merge import replace_groups
-    from tidewater.session import run_folder
-
-    r = _responses(spark, root)
-    txns = parse_transactions(r)
-    reprocessed = r.filter(F.col("kind") == "transactions").select("document_id").distinct()
-    return _written(spark, replace_groups(txns.limit(0), txns, reprocessed, "document_id"),
-                    run_folder(spark, "bank_transactions"), "bank_transactions")
+def job_parse_transactions(spark, root, folder: str | None = None):
+    """Itemize statement replies and replace every transaction of each reprocessed statement in the standing table."""
+    tables = StandingTables(spark, folder or state_folder(spark, "bank_transactions", root))
+    responses = _responses(spark, root)
+    txns, known = parse_transactions(responses), tables.read("transactions")
+    reprocessed = responses.filter(F.col("kind") == "transactions").select("document_id")
+    return tables.write("transactions", txns if known is None else replace_groups(
+        known, txns, reprocessed, "document_id").select(txns.columns))
 
 
 def job_stage_mail(spark, root, as_of: str = DEFAULT_AS_OF):
@@ -605,11 +616,14 @@ def job_sender_rollup(spark, root, as_of: str = DEFAULT_AS_OF):
     return sender_rollup(_stg(spark, root, as_of), as_of)
 
 
-def job_text_postings(spark, root):
-    """Build the postings table; later runs call ``refresh_postings`` to redo only changed documents."""
-    from tidewater.session import run_folder
-
-    return _written(spark, text_postings(_docs(spark, root)), run_folder(spark, "postings"), "postings")
+def job_text_postings(spark, root, folder: str | None = None):
+    """Keep the standing postings current: a first run builds them, later ones redo only changed documents."""
+    tables, docs = StandingTables(spark, folder or state_folder(spark, "postings", root)), _docs(spark, root)
+    known, digests = tables.read("postings"), tables.read("digests")
+    fresh = text_postings(docs) if known is None or digests is None else refresh_postings(known, docs, digests)
+    postings = tables.write("postings", fresh)
+    tables.write("digests", text_digests(docs))
+    return postings
 
 
 def job_payee_totals(spark, root, patterns: tuple[str, ...] = ("market",), transaction_type: str = "debit",
@@ -619,7 +633,6 @@ def job_payee_totals(spark, root, patterns: tuple[str, ...] = ("market",), trans
 
 
 def job_processing_log(spark, root, run_id: str = "run"):
-    from tidewater.sources.tables import processing_log
     out = processing_outcomes(_docs(spark, root), _pages(spark, root), _responses(spark, root))
     return processing_log(out, run_id).select("document_id", "stage", "status", "message", "run_id")
 
@@ -637,9 +650,6 @@ def mail_document_run(spark: SparkSession, docs: DataFrame, pages: DataFrame, re
     id.  Transactions replace all rows of every reprocessed statement.
     Returns ``(stage, rows)`` per written table.
     """
-    from tidewater.operators.merge import replace_groups, upsert
-    from tidewater.sources.tables import processing_log
-
     routed = route_extraction(pages).select(
         F.col("document_id").alias("id"), F.col("text").alias("raw_text"), "extraction_method", "extraction_status")
     documents = upsert(docs, routed, ["id"], [F.lit(1)], ["raw_text", "extraction_method", "extraction_status"])
@@ -670,7 +680,6 @@ def mail_document_run(spark: SparkSession, docs: DataFrame, pages: DataFrame, re
 
 
 def job_mail_document_run(spark, root):
-    from tidewater.session import run_folder
     folder = run_folder(spark, "mail_document_run")
     return mail_document_run(spark, _docs(spark, root), _pages(spark, root), _responses(spark, root), folder,
                              run_id=folder.rsplit("/", 1)[-1])

@@ -146,7 +146,7 @@ WITH {_PAGES.strip()}
 SELECT document_id,
        coalesce(string_agg(CASE WHEN length(text_layer) > 0 THEN text_layer END, chr(10) || chr(10)
                            ORDER BY page_no, text_layer), '') AS text,
-       CAST(count(DISTINCT page_no) AS INT) AS page_count
+       CAST(count(*) AS INT) AS page_count
 FROM pages GROUP BY document_id
 """
 
@@ -158,7 +158,7 @@ per_doc AS (
                                ORDER BY page_no, text_layer), '') AS layer_text,
            coalesce(string_agg(coalesce(ocr_text, ''), chr(10) || chr(10) ORDER BY page_no, coalesce(ocr_text, '')),
                     '') AS ocr_joined,
-           count(DISTINCT page_no) AS page_count,
+           count(*) AS page_count,
            coalesce(avg(coalesce(list_avg(list_filter(ocr_confidences, lambda c: c > 0)), 0.0)), 0.0) AS conf,
            count(*) FILTER (WHERE ocr_text IS NULL) AS missing_ocr
     FROM pages GROUP BY document_id

@@ -1,9 +1,9 @@
 """Incremental refresh of date-partitioned marts from newly landed files.
 
-A refresh reads the target's high-water mark (the newest modified time of
-the files already processed), takes only newer files, merges their points
-into the staged point table for the dates they touch, and recomputes the
-mart for exactly those dates.  Untouched dates are never rewritten, and the
+A refresh takes the files it has not processed, merges their points into the
+staged point table for the dates they touch, and recomputes the mart for
+exactly those dates.  Processed files are logged by name and modified time; a
+newest time alone would miss files that land late.  Untouched dates are never rewritten, and the
 result equals a full rebuild whatever order files arrive in, late files for
 old dates included.
 """
@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.merge import after_high_water
+from tidewater.operators.merge import unseen
 from tidewater.sources.tables import path_exists, remove_own_path
 
 
@@ -31,17 +31,18 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partitio
 
 
 class DatePartitionedRefresh:
-    """A staged point table, a mart over it and a high-water mark, all under ``folder``.
+    """A staged point table, a mart over it and a log of processed files, all under ``folder``.
 
     ``points_of(files)`` turns landed files into distinct points carrying a
     ``date`` column; ``mart_of(points)`` aggregates points into mart rows
-    carrying ``date``; ``modified`` is the files' modified instant.
+    carrying ``date``; ``modified`` is the files' modified instant and
+    ``file_key`` the column that names a file.
     """
 
     def __init__(self, spark: SparkSession, folder: str, points_of: Callable[[DataFrame], DataFrame],
-                 mart_of: Callable[[DataFrame], DataFrame], modified: Callable[[], Column]):
+                 mart_of: Callable[[DataFrame], DataFrame], modified: Callable[[], Column], file_key: str):
         self.spark, self.folder = spark, folder.rstrip("/")
-        self.points_of, self.mart_of, self.modified = points_of, mart_of, modified
+        self.points_of, self.mart_of, self.modified, self.file_key = points_of, mart_of, modified, file_key
 
     @property
     def points_path(self) -> str:
@@ -52,38 +53,32 @@ class DatePartitionedRefresh:
         return f"{self.folder}/table"
 
     @property
-    def mark_path(self) -> str:
-        return f"{self.folder}/high_water"
+    def log_path(self) -> str:
+        return f"{self.folder}/processed"
 
-    def high_water(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.mark_path):
-            return None
-        return self.spark.read.parquet(self.mark_path)
+    def _unprocessed(self, landed: DataFrame) -> DataFrame:
+        """The landed files, with ``_modified``, that are not in the log."""
+        files = landed.withColumn("_modified", self.modified())
+        if not path_exists(self.spark, self.log_path):
+            return files
+        log = self.spark.read.schema(files.select(self.file_key, "_modified").schema).parquet(self.log_path)
+        return unseen(files, log, [self.file_key, "_modified"])
 
     def refresh(self, landed: DataFrame, run_tag: str = "run") -> None:
-        """Process files of ``landed`` newer than the high-water mark."""
-        files = landed.withColumn("_modified", self.modified())
-        new_files = after_high_water(files, self.high_water(), "_modified", target_col="modified")
-        new_points = self.points_of(new_files.drop("_modified")).persist()
-        try:
-            dates = [r[0] for r in new_points.select("date").distinct().collect()]
-            if dates:
-                merged = new_points
-                if path_exists(self.spark, self.points_path):
-                    old = self.spark.read.parquet(self.points_path).filter(F.col("date").isin(dates))
-                    merged = old.unionByName(new_points).distinct()
-                overwrite_partitions(self.spark, merged, self.points_path, "date", f"{self.folder}/_staging_points_{run_tag}")
-                touched = self.spark.read.parquet(self.points_path).filter(F.col("date").isin(dates))
-                overwrite_partitions(self.spark, self.mart_of(touched), self.mart_path, "date",
-                                     f"{self.folder}/_staging_mart_{run_tag}")
-            mark = new_files.agg(F.max("_modified").alias("modified"))
-            if self.high_water() is not None:
-                mark = mark.unionByName(self.high_water()).agg(F.max("modified").alias("modified"))
-            mark.write.mode("overwrite").parquet(f"{self.folder}/_staging_mark_{run_tag}")
-            self.spark.read.parquet(f"{self.folder}/_staging_mark_{run_tag}").write.mode("overwrite").parquet(self.mark_path)
-            remove_own_path(self.spark, f"{self.folder}/_staging_mark_{run_tag}")
-        finally:
-            new_points.unpersist()
+        """Process the files of ``landed`` that were not processed before; the log is written last."""
+        staged = f"{self.folder}/_staging_new_{run_tag}"
+        new_files = self._unprocessed(landed)
+        self.points_of(new_files.drop("_modified")).write.mode("overwrite").parquet(staged)
+        new_points = self.spark.read.parquet(staged)
+        dates, merged = new_points.select("date").distinct(), new_points
+        if path_exists(self.spark, self.points_path):
+            old = self.spark.read.schema(new_points.schema).parquet(self.points_path)
+            merged = old.join(dates, "date", "left_semi").unionByName(new_points).distinct()
+        overwrite_partitions(self.spark, merged, self.points_path, "date", f"{self.folder}/_staging_points_{run_tag}")
+        touched = self.spark.read.schema(new_points.schema).parquet(self.points_path).join(dates, "date", "left_semi")
+        overwrite_partitions(self.spark, self.mart_of(touched), self.mart_path, "date", f"{self.folder}/_staging_mart_{run_tag}")
+        self._unprocessed(landed).select(self.file_key, "_modified").write.mode("append").parquet(self.log_path)
+        remove_own_path(self.spark, staged)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.mart_path)

@@ -28,14 +28,14 @@ def merge_batch(
     staging: str,
 ) -> None:
     """Merge one batch of rows (already carrying ``partition_col``) into ``target``."""
-    batch = latest_per_key(batch, keys, order)
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    if not touched:
+    if batch.isEmpty():
         return
+    batch = latest_per_key(batch, keys, order)
     merged = batch
     if path_exists(spark, target):
-        existing = spark.read.parquet(target).filter(F.col(partition_col).isin(touched))
-        merged = latest_per_key(existing.unionByName(batch), keys, order)
+        existing = spark.read.schema(batch.schema).parquet(target)
+        touched = existing.join(batch.select(partition_col).distinct(), partition_col, "left_semi")
+        merged = latest_per_key(touched.unionByName(batch), keys, order)
     merged.write.mode("overwrite").parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(target))

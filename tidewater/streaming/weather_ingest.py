@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.plans import weather
-from tidewater.session import run_folder
-from tidewater.sources.messages import message_stream
+from tidewater.session import state_folder
+from tidewater.sources.messages import MESSAGE_SCHEMA, message_stream
+from tidewater.sources.tables import path_exists
 from tidewater.streaming.upsert import stream_upsert
 
 PARTITION_COL = "observation_date"
@@ -40,14 +41,19 @@ def ingest_topic(spark: SparkSession, stream: DataFrame, kind: str, folder: str,
 
 
 def read_current(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """The table kept by ``ingest_topic`` in its published column order."""
+    """The table kept by ``ingest_topic`` in its published column order; no rows if no message was valid yet."""
     names = weather.OBSERVATION_COLUMNS if kind == "observations" else weather.AIR_QUALITY_COLUMNS
-    return spark.read.parquet(f"{folder}/table").select(*names)
+    empty = _prepare(kind)(spark.createDataFrame([], MESSAGE_SCHEMA))[0]
+    table = spark.read.schema(empty.schema).parquet(f"{folder}/table") if path_exists(spark, f"{folder}/table") else empty
+    return table.select(*names)
 
 
 def run_ingest(spark: SparkSession, messages_path: str, kind: str, folder: str | None = None) -> DataFrame:
-    """Run the stream over everything available now, then return the current table."""
-    folder = folder or run_folder(spark, f"{kind}_stream")
+    """Run the stream over every message not yet taken, then return the current table.
+
+    Table and checkpoint stay in one folder per message log, so the next run resumes where this one ends.
+    """
+    folder = folder or state_folder(spark, f"{kind}_stream", messages_path)
     stream = message_stream(spark, messages_path)
     topic = weather.TOPIC_OBSERVATIONS if kind == "observations" else weather.TOPIC_AIR_QUALITY
     q = ingest_topic(spark, stream.filter(F.col("topic") == topic), kind, folder)

@@ -7,8 +7,9 @@ then only the marts of the dates it touched are recomputed:
 * hourly conditions, combined weather and air quality, and alerts (by ``hour``),
 * the daily summary and the location comparison (by ``date``).
 
-Row-based lags look back a few hours, so a touched date's neighbours are read
-as context and the day after a touched date is recomputed too.  Each mart is
+Pressure changes look back up to three rows of a location, however far away,
+so the dates of the three rows after a touched date are recomputed too, and
+the three rows before any recomputed date are read with it.  Each mart is
 materialised in a staging folder before its partitions are swapped, and the
 stream's checkpoint records a batch only after all writes, so a replayed
 batch recomputes the same partitions to the same rows.
@@ -16,55 +17,70 @@ batch recomputes the same partitions to the same rows.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.plans import weather
-from tidewater.sources.messages import message_stream
-from tidewater.session import run_folder
-from tidewater.sources.tables import path_exists, read_table
+from tidewater.sources.messages import MESSAGE_SCHEMA, message_stream
+from tidewater.session import state_folder
+from tidewater.sources.tables import path_exists, read_table, remove_own_path
 from tidewater.streaming.refresh import overwrite_partitions
 from tidewater.streaming.upsert import merge_batch
 
 PARTITION_COL = "observation_date"
+LAG_ROWS = 3
 MARTS = ("hourly", "combined", "alerts", "daily", "comparison")
 
 
-def _touched_dates(rows: list[DataFrame]) -> list[dt.date]:
-    """Distinct observation dates of the batch (one small row per date reaches the driver)."""
-    dates = None
-    for r in rows:
-        d = r.select(PARTITION_COL)
-        dates = d if dates is None else dates.unionByName(d)
-    return sorted(x[0] for x in dates.distinct().collect() if x[0] is not None)
-
-
-def recompute_marts(spark: SparkSession, folder: str, locations: DataFrame, touched: list[dt.date], run: str) -> None:
-    """Rebuild every mart for the touched dates and the day after each, from the current tables."""
-    redo = sorted(set(touched) | {d + dt.timedelta(days=1) for d in touched})
-    context = sorted(set(redo) | {d - dt.timedelta(days=1) for d in redo})
-    obs = spark.read.parquet(f"{folder}/observations").filter(F.col(PARTITION_COL).isin(context))
-    if path_exists(spark, f"{folder}/air_quality"):
-        aq = spark.read.parquet(f"{folder}/air_quality").filter(F.col(PARTITION_COL).isin(context))
-    else:
-        aq = obs.limit(0).select(*[F.lit(None).cast("string").alias(c) for c in weather.AIR_QUALITY_COLUMNS])
-    obs = obs.select(*weather.OBSERVATION_COLUMNS)
-    aq = aq.select(*weather.AIR_QUALITY_COLUMNS)
-    hourly = weather.hourly_rollup(obs)
-    combined = weather.combined_hourly(obs, aq)
+def dates_to_redo(hours: DataFrame, touched: DataFrame) -> DataFrame:
+    """``(date, redo)``: the dates whose marts change with the ``touched`` dates, and those that must be read for them.
+
+    ``hours`` holds the ``location_id, hour, date`` of every hourly row.  A date changes when it is touched or one of its
+    rows follows a touched row within ``LAG_ROWS`` rows of its location.
+    """
+    by_hour = Window.partitionBy("location_id").orderBy("hour")
+    flagged = hours.join(touched.withColumn("_touched", F.lit(True)), "date", "left")
+    near = F.max(F.coalesce("_touched", F.lit(False))).over(by_hour.rowsBetween(-LAG_ROWS, 0))
+    redo = flagged.withColumn("_near", near).groupBy("date").agg(F.max("_near").alias("redo"))
+    needed = F.max("redo").over(by_hour.rowsBetween(0, LAG_ROWS))
+    return hours.join(redo, "date").withColumn("_needed", needed).groupBy("date").agg(
+        F.max("redo").alias("redo"), F.max("_needed").alias("_needed")).filter("_needed").select("date", "redo")
+
+
+def _marts(observations: DataFrame, air_quality: DataFrame, locations: DataFrame) -> dict[str, DataFrame]:
+    """Every mart with its partition column ``date``."""
+    combined = weather.combined_hourly(observations, air_quality)
     by_hour = F.to_date("hour")
-    marts = {
-        "hourly": hourly.withColumn("date", by_hour),
+    return {
+        "hourly": weather.hourly_rollup(observations).withColumn("date", by_hour),
         "combined": combined.withColumn("date", by_hour),
         "alerts": weather.weather_alerts(combined).withColumn("date", by_hour),
         "daily": weather.daily_summary(combined),
         "comparison": weather.compare_locations(combined, locations),
     }
-    for name in MARTS:
-        overwrite_partitions(spark, marts[name].filter(F.col("date").isin(redo)), f"{folder}/{name}", "date",
-                             f"{folder}/_staging/{run}/{name}")
+
+
+def _current(spark: SparkSession, folder: str, kind: str, dates: DataFrame) -> DataFrame:
+    """The current rows of one kind on some dates (no rows while none have arrived)."""
+    empty, path = _prepare(spark.createDataFrame([], MESSAGE_SCHEMA), kind), f"{folder}/{kind}"
+    rows = spark.read.schema(empty.schema).parquet(path) if path_exists(spark, path) else empty
+    return rows.join(dates.select(F.col("date").alias(PARTITION_COL)), PARTITION_COL, "left_semi").select(
+        *(weather.OBSERVATION_COLUMNS if kind == "observations" else weather.AIR_QUALITY_COLUMNS))
+
+
+def recompute_marts(spark: SparkSession, folder: str, locations: DataFrame, touched: DataFrame, run: str) -> None:
+    """Rebuild every mart from the current tables for all dates that the ``touched`` ones (``date``) bear on."""
+    staging = f"{folder}/_staging/{run}"
+    hourly = _marts(_current(spark, folder, "observations", touched), _current(spark, folder, "air_quality", touched), locations)["hourly"]
+    overwrite_partitions(spark, hourly, f"{folder}/hourly", "date", f"{staging}/hourly")
+    hours = spark.read.schema(hourly.schema).parquet(f"{folder}/hourly").select("location_id", "hour", "date")
+    dates_to_redo(hours, touched).write.mode("overwrite").parquet(f"{staging}/dates")
+    dates = spark.read.parquet(f"{staging}/dates")
+    marts = _marts(_current(spark, folder, "observations", dates), _current(spark, folder, "air_quality", dates), locations)
+    for name in MARTS[1:]:
+        overwrite_partitions(spark, marts[name].join(dates.filter("redo").select("date"), "date", "left_semi"),
+                             f"{folder}/{name}", "date", f"{staging}/{name}")
+    remove_own_path(spark, f"{staging}/dates")
 
 
 def _prepare(batch: DataFrame, kind: str) -> DataFrame:
@@ -79,16 +95,14 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, folder: str, locations:
     try:
         obs = _prepare(batch, "observations")
         aq = _prepare(batch, "air_quality")
-        touched = _touched_dates([obs, aq])
-        if not touched:
-            return
         order = weather.revision_order()
         merge_batch(spark, obs, f"{folder}/observations", weather.KEY, order, PARTITION_COL,
                     f"{folder}/_staging/{batch_id}/observations")
         merge_batch(spark, aq, f"{folder}/air_quality", weather.KEY, order, PARTITION_COL,
                     f"{folder}/_staging/{batch_id}/air_quality")
-        if path_exists(spark, f"{folder}/observations"):
-            recompute_marts(spark, folder, locations, touched, str(batch_id))
+        touched = obs.select(F.col(PARTITION_COL).alias("date")).unionByName(
+            aq.select(F.col(PARTITION_COL).alias("date"))).distinct()
+        recompute_marts(spark, folder, locations, touched, str(batch_id))
     finally:
         batch.unpersist()
 
@@ -108,9 +122,12 @@ def start_refresh(spark: SparkSession, stream: DataFrame, folder: str, locations
     return writer.start()
 
 
-def read_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A mart kept by the refresh, without its partition helper column where the mart has none."""
-    df = spark.read.parquet(f"{folder}/{name}")
+def read_mart(spark: SparkSession, folder: str, name: str, locations: DataFrame) -> DataFrame:
+    """A mart kept by the refresh, without its partition helper column where the mart has none; it may have no rows."""
+    nothing = spark.createDataFrame([], "date date")
+    like = _marts(*[_current(spark, folder, kind, nothing) for kind in ("observations", "air_quality")], locations)[name]
+    path = f"{folder}/{name}"
+    df = spark.read.schema(like.schema).parquet(path) if path_exists(spark, path) else like.limit(0)
     return df.drop("date") if name in ("hourly", "combined", "alerts") else df
 
 
@@ -121,9 +138,8 @@ def run_refresh(spark: SparkSession, messages_path: str, locations: DataFrame, f
     start_refresh(spark, stream, folder, locations).awaitTermination()
 
 
-def job_weather_marts_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Run the refresh over the landed message log and return the daily summary mart it keeps."""
-    folder = run_folder(spark, "weather_marts")
-    run_refresh(spark, f"{root.rstrip('/')}/weather_messages.parquet", read_table(spark, root, "weather_locations"),
-                folder)
-    return read_mart(spark, folder, "daily")
+def job_weather_marts_refresh(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Bring the standing marts up to date with the landed message log and return the daily summary."""
+    folder, locations = folder or state_folder(spark, "weather_marts", root), read_table(spark, root, "weather_locations")
+    run_refresh(spark, f"{root.rstrip('/')}/weather_messages.parquet", locations, folder)
+    return read_mart(spark, folder, "daily", locations)
