@@ -29,7 +29,6 @@ from tidewater.streaming.upsert import merge_batch
 
 PARTITION_COL = "observation_date"
 LAG_ROWS = 3
-MARTS = ("hourly", "combined", "alerts", "daily", "comparison")
 
 
 def dates_to_redo(hours: DataFrame, touched: DataFrame) -> DataFrame:
@@ -47,16 +46,22 @@ def dates_to_redo(hours: DataFrame, touched: DataFrame) -> DataFrame:
         F.max("redo").alias("redo"), F.max("_needed").alias("_needed")).filter("_needed").select("date", "redo")
 
 
+def _marts_of_combined(combined: DataFrame, locations: DataFrame) -> dict[str, DataFrame]:
+    """The marts that need no more than the combined hours of their own date."""
+    return {
+        "alerts": weather.weather_alerts(combined).withColumn("date", F.to_date("hour")),
+        "daily": weather.daily_summary(combined),
+        "comparison": weather.compare_locations(combined, locations),
+    }
+
+
 def _marts(observations: DataFrame, air_quality: DataFrame, locations: DataFrame) -> dict[str, DataFrame]:
     """Every mart with its partition column ``date``."""
     combined = weather.combined_hourly(observations, air_quality)
-    by_hour = F.to_date("hour")
     return {
-        "hourly": weather.hourly_rollup(observations).withColumn("date", by_hour),
-        "combined": combined.withColumn("date", by_hour),
-        "alerts": weather.weather_alerts(combined).withColumn("date", by_hour),
-        "daily": weather.daily_summary(combined),
-        "comparison": weather.compare_locations(combined, locations),
+        "hourly": weather.hourly_rollup(observations).withColumn("date", F.to_date("hour")),
+        "combined": combined.withColumn("date", F.to_date("hour")),
+        **_marts_of_combined(combined, locations),
     }
 
 
@@ -71,15 +76,19 @@ def _current(spark: SparkSession, folder: str, kind: str, dates: DataFrame) -> D
 def recompute_marts(spark: SparkSession, folder: str, locations: DataFrame, touched: DataFrame, run: str) -> None:
     """Rebuild every mart from the current tables for all dates that the ``touched`` ones (``date``) bear on."""
     staging = f"{folder}/_staging/{run}"
-    hourly = _marts(_current(spark, folder, "observations", touched), _current(spark, folder, "air_quality", touched), locations)["hourly"]
+    hourly = weather.hourly_rollup(_current(spark, folder, "observations", touched)).withColumn("date", F.to_date("hour"))
     overwrite_partitions(spark, hourly, f"{folder}/hourly", "date", f"{staging}/hourly")
     hours = spark.read.schema(hourly.schema).parquet(f"{folder}/hourly").select("location_id", "hour", "date")
     dates_to_redo(hours, touched).write.mode("overwrite").parquet(f"{staging}/dates")
     dates = spark.read.parquet(f"{staging}/dates")
-    marts = _marts(_current(spark, folder, "observations", dates), _current(spark, folder, "air_quality", dates), locations)
-    for name in MARTS[1:]:
-        overwrite_partitions(spark, marts[name].join(dates.filter("redo").select("date"), "date", "left_semi"),
-                             f"{folder}/{name}", "date", f"{staging}/{name}")
+    redo = dates.filter("redo").select("date")
+    combined = weather.combined_hourly(_current(spark, folder, "observations", dates), _current(spark, folder, "air_quality", dates))
+    combined = combined.withColumn("date", F.to_date("hour"))
+    overwrite_partitions(spark, combined.join(redo, "date", "left_semi"), f"{folder}/combined", "date", f"{staging}/combined")
+    kept = spark.read.schema(combined.schema).parquet(f"{folder}/combined").join(redo, "date", "left_semi").drop("date")
+    marts = _marts_of_combined(kept, locations)
+    for name, mart in marts.items():
+        overwrite_partitions(spark, mart, f"{folder}/{name}", "date", f"{staging}/{name}")
     remove_own_path(spark, f"{staging}/dates")
 
 
