@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.operators.merge import unseen
 from tidewater.sources.tables import path_exists, remove_own_path
