@@ -4,6 +4,10 @@ Any window of ``length`` tokens names an anchor: the token n-gram in it with the
 equal anchors at the same place, so only text around anchors that occur more than once can repeat.  Documents are
 dealt into parts of bounded size.  A part reports each anchor once, and later each piece of text around a repeated
 anchor once, so that a passage found in a third of all documents costs one row per part, not one per document.
+
+Around an anchor that very many places have, such as a frequent short line, most pieces also carry words of their own
+document.  Those pieces are not gathered by anchor: their windows are dealt out one by one by a digest, and a part
+reports each window once, as how often it has it and the smallest and largest id.
 """
 
 from __future__ import annotations
@@ -21,6 +25,9 @@ PART_BYTES = 8 << 20
 BUCKET_BYTES = 64 << 20
 ALWAYS = np.iinfo(np.int64).min
 NO_ID = np.iinfo(np.int64).max
+CROWD = 1 << 14
+WINDOW = np.dtype([("high", "<u8"), ("low", "<u8"), ("anchor", "<i8"), ("times", "<i8"), ("least", "<i8"), ("most", "<i8")])
+VERDICT = np.dtype([("high", "<u8"), ("low", "<u8"), ("anchor", "<i8"), ("id", "<i8")])
 
 
 @dataclass(frozen=True)
@@ -43,12 +50,16 @@ class Windows:
 
     ``repeats`` gets pieces of text, how often each occurs and the smallest and largest id that has it.  For each
     piece it returns runs ``(first, last, id)`` of window places; a document is hit if its id is larger than ``id``.
+    ``rule`` decides the same for single windows: which of them repeat, and the ``id`` of each.  Windows are dealt out
+    singly around anchors that more than about ``crowd`` places have.
     """
 
     split: Callable[[str | None], Tokens]
     length: int
     gram: int
     repeats: Callable[[list[bytes], np.ndarray, np.ndarray, np.ndarray], list[list[tuple[int, int, int]]]]
+    rule: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+    crowd: int = CROWD
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -94,8 +105,15 @@ def _packed(keys: np.ndarray) -> Iterator[tuple[int, bytes]]:
         yield int(group[0] >> np.uint64(32)), group.astype(np.uint32).tobytes()
 
 
-def _shared_anchors(bucket: pd.DataFrame) -> pd.DataFrame:
-    """Per part, the anchors of a bucket that are reported more than once by any parts together."""
+def _logarithmic(keys: np.ndarray) -> np.ndarray:
+    """Sorted keys with fewer copies of each: two for 2 or 3, three for 4 to 7, and one more for each doubling."""
+    head = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    nth = np.arange(1, len(keys) + 1) - np.repeat(head, np.diff(np.append(head, len(keys))))
+    return keys[nth & (nth - 1) == 0]
+
+
+def _shared_anchors(bucket: pd.DataFrame, crowd: int) -> pd.DataFrame:
+    """Per part, the anchors of a bucket that all parts together have more than once, and which of them are crowded."""
     reports = [np.frombuffer(a, np.uint32) for a in bucket["anchors"]]
     anchor, source = np.concatenate(reports), np.repeat(np.arange(len(reports), dtype=np.int32), [len(r) for r in reports])
     order = np.argsort(anchor, kind="stable")
@@ -103,10 +121,49 @@ def _shared_anchors(bucket: pd.DataFrame) -> pd.DataFrame:
     equal = anchor[1:] == anchor[:-1]
     again = np.append(False, equal) | np.append(equal, False)
     anchor, source = anchor[again], source[again]
-    by = np.argsort(source, kind="stable")
-    rows = np.split(anchor[by], np.searchsorted(source[by], np.arange(1, len(reports))))
-    out = bucket[["part", "bucket"]].assign(anchors=[r.tobytes() for r in rows])
-    return out[out["anchors"].str.len() > 0]
+    own = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (source[1:] != source[:-1]))[: len(anchor)])
+    places = 2.0 ** (np.diff(np.append(own, len(anchor))) - 1)
+    anchor, source = anchor[own], source[own]
+    number = np.cumsum(np.append(False, anchor[1:] != anchor[:-1])[: len(anchor)])
+    crowded = np.bincount(number, places)[number] > crowd if len(anchor) else np.zeros(0, bool)
+
+    def by_source(chosen: np.ndarray) -> list[bytes]:
+        by = np.argsort(source[chosen], kind="stable")
+        rows = np.split(anchor[chosen][by], np.searchsorted(source[chosen][by], np.arange(1, len(reports))))
+        return [r.tobytes() for r in rows]
+
+    out = bucket[["part", "bucket"]].assign(anchors=by_source(~crowded), crowded=by_source(crowded))
+    return out[(out["anchors"].str.len() > 0) | (out["crowded"].str.len() > 0)]
+
+
+def _unpacked(buckets: pd.Series, packed: pd.Series) -> np.ndarray:
+    """The sorted keys that ``_packed`` made rows of."""
+    lists = [np.frombuffer(a, np.uint32) | (np.uint64(b) << np.uint64(32)) for b, a in zip(buckets, packed)]
+    return np.sort(np.concatenate(lists)) if lists else np.zeros(0, np.uint64)
+
+
+def _among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which keys are among the sorted ``known`` ones."""
+    return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys if len(known) else np.zeros(len(keys), bool)
+
+
+def _digests(tokens: Tokens, first: int, last: int, length: int) -> bytes:
+    """The 128-bit digests of the windows starting at ``first`` to ``last``."""
+    return b"".join([xxhash.xxh3_128_digest(tokens.piece(at, at + length)) for at in range(first, last + 1)])
+
+
+def _merged(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct window once, its counts added up and its ids reduced; and the place of every given one in them."""
+    order = np.lexsort((windows["low"], windows["high"]))
+    rows = windows[order]
+    new = np.append(True, (rows["high"][1:] != rows["high"][:-1]) | (rows["low"][1:] != rows["low"][:-1]))[: len(rows)]
+    head, place = np.flatnonzero(new), np.empty(len(rows), np.int64)
+    place[order] = np.cumsum(new) - 1
+    out = rows[head]
+    if len(head):
+        for name, reduce in (("times", np.add), ("least", np.minimum), ("most", np.maximum)):
+            out[name] = reduce.reduceat(rows[name], head)
+    return out, place
 
 
 def mark_repeats(docs: DataFrame, windows: Windows, finish: Callable[[str | None, Tokens, np.ndarray], tuple], schema: str) -> DataFrame:
@@ -123,44 +180,95 @@ def mark_repeats(docs: DataFrame, windows: Windows, finish: Callable[[str | None
 
     def report_anchors(part: pd.DataFrame) -> pd.DataFrame:
         keys = np.sort(_keys(np.concatenate([anchors(tokens, windows)[0] for _, _, tokens in rows(part)]), buckets))
-        third = np.append([False, False], keys[2:] == keys[:-2])[: len(keys)]
-        out = pd.DataFrame(list(_packed(keys[~third])), columns=["bucket", "anchors"])
+        out = pd.DataFrame(list(_packed(_logarithmic(keys))), columns=["bucket", "anchors"])
         return out.assign(part=part["part"].iloc[0])
 
     def report_pieces(part: pd.DataFrame, repeated: pd.DataFrame) -> pd.DataFrame:
-        lists = [np.frombuffer(a, np.uint32) | (np.uint64(b) << np.uint64(32)) for b, a in zip(repeated["bucket"], repeated["anchors"])]
-        known = np.sort(np.concatenate(lists)) if lists else np.zeros(0, np.uint64)
+        known, crowded = (_unpacked(repeated["bucket"], repeated[c]) for c in ("anchors", "crowded"))
         seen: dict[bytes, list[int]] = {}
-        for doc_id, _, tokens in rows(part) if len(known) else ():
+        single: dict[bytes, list[int]] = {}
+        digests: list[bytes] = []
+        for doc_id, _, tokens in rows(part) if len(known) or len(crowded) else ():
             anchor, first, last = anchors(tokens, windows)
             keys = _keys(anchor, buckets)
-            near = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            for i in np.flatnonzero(known[near] == keys):
+            alone = _among(keys, crowded)
+            for i in np.flatnonzero(_among(keys, known) | alone):
                 piece = tokens.piece(first[i], last[i] + windows.length)
-                old = seen.get(piece)
-                if old is None:
-                    seen[piece] = [int(anchor[i]) % parts, 1, doc_id, doc_id]
-                else:
+                place = single if alone[i] else seen
+                old = place.get(piece)
+                if old is not None:
                     old[1:] = old[1] + 1, min(old[2], doc_id), max(old[3], doc_id)
-        out = pd.DataFrame(list(seen.values()), columns=["bucket", "times", "least", "most"], dtype="int64")
-        return out.assign(piece=list(seen), part=part["part"].iloc[0] if len(part) else 0)
+                    continue
+                place[piece] = [int(anchor[i]) if alone[i] else int(anchor[i]) % parts, 1, doc_id, doc_id]
+                if alone[i]:
+                    digests.append(_digests(tokens, first[i], last[i], windows.length))
+        out = pd.DataFrame(list(seen.values()), columns=["bucket", "times", "least", "most"], dtype="int64").assign(piece=list(seen))
+        if single:
+            out = pd.concat([out, deal_windows(np.array(list(single.values()), np.int64), digests)], ignore_index=True)
+        return out.assign(part=part["part"].iloc[0] if len(part) else 0)
+
+    def deal_windows(pieces: np.ndarray, digests: list[bytes]) -> pd.DataFrame:
+        """The windows of pieces, each once, as one row per bucket; these buckets come after those of whole pieces."""
+        found = np.zeros(sum(map(len, digests)) // 16, WINDOW)
+        found["high"], found["low"] = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2).T
+        for name, column in zip(("anchor", "times", "least", "most"), pieces.T):
+            found[name] = np.repeat(column, [len(d) // 16 for d in digests])
+        found, _ = _merged(found)
+        bucket = (found["low"] % np.uint64(parts)).astype(np.int64) + parts
+        by = np.argsort(bucket, kind="stable")
+        found, bucket = found[by], bucket[by]
+        head = np.flatnonzero(np.append(True, np.diff(bucket) != 0))
+        packed = [g.tobytes() for g in np.split(found, head[1:])]
+        return pd.DataFrame({"bucket": bucket[head], "times": 0, "least": 0, "most": 0, "piece": packed})
 
     def judge(bucket: pd.DataFrame) -> pd.DataFrame:
+        if bucket["bucket"].iloc[0] >= parts:
+            return judge_windows(bucket)
         whole = bucket.groupby("piece", sort=False).agg(times=("times", "sum"), least=("least", "min"), most=("most", "max"))
         pieces = whole.index.tolist()
         runs = windows.repeats(pieces, *(whole[c].to_numpy() for c in ("times", "least", "most")))
         hit = {p: np.array(r, np.int64).tobytes() for p, r in zip(pieces, runs) if r}
         named = bucket[bucket["piece"].isin(hit)]
         key = [xxhash.xxh3_64_intdigest(p) - (1 << 63) for p in named["piece"]]
-        return pd.DataFrame({"part": named["part"], "piece": np.array(key, np.int64), "runs": [hit[p] for p in named["piece"]]})
+        return pd.DataFrame({"part": named["part"], "piece": np.array(key, np.int64), "runs": [hit[p] for p in named["piece"]], "single": False})
+
+    def judge_windows(bucket: pd.DataFrame) -> pd.DataFrame:
+        """For each part, those of its windows that repeat, in one row."""
+        found = np.frombuffer(b"".join(bucket["piece"]), WINDOW)
+        whole, place = _merged(found)
+        hit, ids = windows.rule(whole["times"], whole["least"], whole["most"])
+        out = np.zeros(len(found), VERDICT)
+        for name in ("high", "low", "anchor"):
+            out[name] = found[name]
+        out["id"] = ids[place]
+        ends = np.cumsum([len(p) // WINDOW.itemsize for p in bucket["piece"]])
+        runs = [o[h].tobytes() for o, h in zip(np.split(out, ends[:-1]), np.split(hit[place], ends[:-1]))]
+        rows = pd.DataFrame({"part": bucket["part"], "piece": 0, "runs": runs, "single": True})
+        return rows[rows["runs"].str.len() > 0]
 
     def cover(part: pd.DataFrame, verdicts: pd.DataFrame) -> pd.DataFrame:
-        runs, out = dict(zip(verdicts["piece"], verdicts["runs"])), []
+        whole, out = verdicts[~verdicts["single"].astype(bool)], []
+        runs = dict(zip(whole["piece"], whole["runs"]))
+        single = np.frombuffer(b"".join(verdicts["runs"][verdicts["single"].astype(bool)]), VERDICT)
+        single = single[np.lexsort((single["low"], single["high"]))]
+        crowded = set(single["anchor"].tolist())
+
+        def runs_of_windows(tokens: Tokens, a: int, b: int) -> bytes:
+            high, low = np.frombuffer(_digests(tokens, a, b, windows.length), "<u8").reshape(-1, 2).T
+            at = np.minimum(np.searchsorted(single["high"], high), len(single) - 1)
+            while (later := (single["high"][at] == high) & (single["low"][at] < low) & (at < len(single) - 1)).any():
+                at = at + later
+            places = np.flatnonzero((single["high"][at] == high) & (single["low"][at] == low))
+            return np.array(runs_of(np.zeros(len(places), np.int64), places, single["id"][at[places]], 1)[0], np.int64).tobytes()
+
         for doc_id, text, tokens in rows(part):
-            _, first, last = anchors(tokens, windows)
+            anchor, first, last = anchors(tokens, windows)
             edges = np.zeros(len(tokens.hashes) + windows.gram + windows.length, np.int64)
-            for a, b in zip(first.tolist(), last.tolist()) if runs else ():
-                found = runs.get(xxhash.xxh3_64_intdigest(tokens.piece(a, b + windows.length)) - (1 << 63))
+            for key, a, b in zip(anchor.tolist(), first.tolist(), last.tolist()) if runs or crowded else ():
+                piece = xxhash.xxh3_64_intdigest(tokens.piece(a, b + windows.length)) - (1 << 63)
+                found = runs.get(piece)
+                if found is None and key in crowded:
+                    found = runs[piece] = runs_of_windows(tokens, a, b)
                 for x, y, smaller in np.frombuffer(found, np.int64).reshape(-1, 3).tolist() if found else ():
                     if smaller < doc_id:
                         edges[a + x] += 1
@@ -171,10 +279,11 @@ def mark_repeats(docs: DataFrame, windows: Windows, finish: Callable[[str | None
     names = [c.split()[0] for c in schema.split(", ")]
     by_part = texts.groupBy("part")
     reports = by_part.applyInPandas(report_anchors, "bucket bigint, anchors binary, part int")
-    shared = reports.groupBy("bucket").applyInPandas(_shared_anchors, "part int, bucket bigint, anchors binary")
+    shared = reports.groupBy("bucket").applyInPandas(
+        lambda bucket: _shared_anchors(bucket, windows.crowd), "part int, bucket bigint, anchors binary, crowded binary")
     pieces = by_part.cogroup(shared.groupBy("part")).applyInPandas(
         report_pieces, "bucket bigint, times bigint, least bigint, most bigint, piece binary, part int")
-    verdicts = pieces.groupBy("bucket").applyInPandas(judge, "part int, piece bigint, runs binary")
+    verdicts = pieces.groupBy("bucket").applyInPandas(judge, "part int, piece bigint, runs binary, single boolean")
     marked = by_part.cogroup(verdicts.groupBy("part")).applyInPandas(cover, f"doc_id bigint, known boolean, {schema}")
     return marked.select(F.when(F.col("known"), F.col("doc_id")).alias("doc_id"), *names)
 

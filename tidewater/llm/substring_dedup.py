@@ -109,6 +109,10 @@ def repeated_windows(pieces: list[bytes], times: np.ndarray, least: np.ndarray,
     return runs_of(owner, hits - begin[owner], np.full(len(hits), ALWAYS), len(pieces))
 
 
+def _repeated(times: np.ndarray, least: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return times > 1, np.full(len(times), ALWAYS)
+
+
 def _finish(text: str | None, tokens: Tokens, covered: np.ndarray) -> tuple:
     n = len(tokens.starts)
     gone = covered[:n]
@@ -124,7 +128,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     Words inside a run of ``MIN_WORDS`` words that also starts anywhere else, in the same document too, are removed;
     ``kept`` has the others, joined by one blank.  A null text has no words; repeated rows repeat their passages.
     """
-    windows = Windows(word_tokens, MIN_WORDS, GRAM_WORDS, repeated_windows)
+    windows = Windows(word_tokens, MIN_WORDS, GRAM_WORDS, repeated_windows, _repeated)
     return mark_repeats(docs, windows, _finish, "n_words bigint, n_removed bigint, kept binary")
 
 

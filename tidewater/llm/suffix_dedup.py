@@ -118,6 +118,10 @@ def earlier_windows(pieces: list[bytes], times: np.ndarray, least: np.ndarray, m
     return runs_of(owner[by], at[by], first[by], len(pieces))
 
 
+def _earlier(times: np.ndarray, least: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return least < most, least
+
+
 def _finish(text: str | None, tokens: Tokens, covered: np.ndarray) -> tuple:
     gone = covered[: len(tokens.data)]
     runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
@@ -131,7 +135,7 @@ def without_earlier_strings(docs: DataFrame) -> DataFrame:
     Bytes inside a string of ``MIN_BYTES`` bytes that also starts in a document with a smaller id are removed; ``kept``
     has the others.  A null text is empty.  Rows with the same id do not remove each other's text.
     """
-    windows = Windows(byte_tokens, MIN_BYTES, GRAM_BYTES, earlier_windows)
+    windows = Windows(byte_tokens, MIN_BYTES, GRAM_BYTES, earlier_windows, _earlier)
     return mark_repeats(docs, windows, _finish, "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
