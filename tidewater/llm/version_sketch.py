@@ -15,11 +15,40 @@ FINGERPRINT_CELLS = 12
 SKETCH_CELLS = (18, 36, 60)
 BLOCK_DIGESTS = 5
 DIGESTS = "array<bigint>"
+LONG_CHARS = 200
+CUT_CHARS = 128
+SENTENCE_END = r"(?<=[.!?؟।]\s)|(?<=[。！？])"
+
+
+def _stretch_digests(stretch: Column) -> Column:
+    """Digests of a long text without sentence ends, cut about every ``CUT_CHARS`` characters where four of them say so."""
+
+    def cut(chars: Column) -> Column:
+        def chosen(i: Column) -> Column:
+            return F.pmod(F.xxhash64(*[F.get(chars, i - k) for k in range(1, 5)]), F.lit(CUT_CHARS)) == 0
+
+        inner = F.filter(F.sequence(F.lit(4), F.size(chars) - 1), chosen)
+        edges = F.concat(F.array(F.lit(0)), inner, F.array(F.size(chars)))
+        return F.transform(F.array(edges), lambda at: F.transform(
+            F.sequence(F.lit(1), F.size(at) - 1), lambda k: F.xxhash64(F.slice(chars, F.get(at, k - 1) + 1, F.get(at, k) - F.get(at, k - 1)))))[0]
+
+    return F.transform(F.array(F.split(stretch, "")), cut)[0]
 
 
 def paragraph_digests(text: Column) -> Column:
-    """The distinct 64-bit digests of a text's lines."""
-    return F.array_distinct(F.transform(F.split(text, "\n"), lambda line: F.xxhash64(line)))
+    """The distinct 64-bit digests of a text's paragraphs.
+
+    A paragraph is a line.  A long line is cut at its sentence ends and a long sentence where its characters say so, so
+    that an edit changes only the digests near it.
+    """
+
+    def whole_or(part: Column, smaller: Column) -> Column:
+        return F.when(F.length(part) <= LONG_CHARS, F.array(F.xxhash64(part))).otherwise(smaller)
+
+    def sentences(line: Column) -> Column:
+        return F.flatten(F.transform(F.split(line, SENTENCE_END), lambda s: whole_or(s, _stretch_digests(s))))
+
+    return F.array_distinct(F.flatten(F.transform(F.split(text, "\n"), lambda line: whole_or(line, sentences(line)))))
 
 
 def _check(digest: Column) -> Column:
