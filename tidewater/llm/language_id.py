@@ -78,17 +78,18 @@ def _count_grams(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def labelled_sample(labelled: DataFrame, rows: int) -> DataFrame:
-    """About ``rows`` labelled texts, as many of each language, picked by a hash of the row.
+    """About ``rows`` distinct labelled texts, as many of each language, picked by a hash of the text.
 
-    A first pass counts the languages without reading texts; the second keeps a hash range of each language, so
-    only rows of the sample are ever moved.  The window is the hard bound when many equal rows share a hash.
+    A first pass counts the distinct texts of each language by their hashes; the second keeps a hash range of each
+    language, so only texts of the sample are ever moved.  The range always has a language's smallest hash, so that no
+    language is lost, and copies count once.
     """
-    known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n_lang"))
-    each = F.greatest(F.lit(1), F.floor(F.lit(rows) / F.count(F.lit(1)).over(Window.partitionBy())))
-    shares = sizes.withColumn("most", each).withColumn("share", F.col("most") / F.col("n_lang"))
     pick = F.pmod(F.xxhash64("text"), F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
-    near = known.join(shares, "lang").withColumn("pick", pick).where(F.col("pick") <= 2 * F.col("share"))
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text", pick.alias("pick"))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("pick").alias("n_lang"), F.min("pick").alias("least"))
+    each = F.greatest(F.lit(1), F.floor(F.lit(rows) / F.count(F.lit(1)).over(Window.partitionBy())))
+    shares = sizes.withColumn("most", each).withColumn("reach", F.greatest("least", 2 * F.col("most") / F.col("n_lang")))
+    near = known.join(shares, "lang").where(F.col("pick") <= F.col("reach")).select("lang", "text", "pick", "most").distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy("pick"))
     return near.withColumn("place", place).where(F.col("place") <= F.col("most")).select("lang", "text")
 
