@@ -30,7 +30,7 @@ def test_matches_sql(spark, data_root, folder, name):
 
 def test_linear_model_is_least_squares(spark, data_root):
     root = f"{data_root}/sf0.1"
-    split, _ = features._split(spark, root)
+    split = features._split(features.features_from(spark, root))
     rows = split.toPandas()
     cols = features.FEATURES
     train = rows[rows.split == "train"]
@@ -56,7 +56,7 @@ def test_linear_model_is_least_squares(spark, data_root):
 
 def test_forest_predictions_stay_in_train_range(spark, data_root):
     root = f"{data_root}/sf0.1"
-    split, _ = features._split(spark, root)
+    split = features._split(features.features_from(spark, root))
     train = split.filter("split = 'train'").toPandas()[features.TARGET]
     preds = features.job_forest_sleep_model(spark, root).toPandas()
     assert set(preds.variant) == {"base", "knn"}

@@ -22,6 +22,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.entities import decode_entities
 from tidewater.functions.keys import surrogate_key
 from tidewater.functions.timeparse import instant
 from tidewater.operators.merge import intern_payloads, latest_per_key, replace_groups, replace_keys, sync_columns, unseen
@@ -115,11 +116,8 @@ def blank_to_null(col: Column) -> Column:
 
 
 def clean_text(col: Column) -> Column:
-    """HTML cell text: tags removed, common entities decoded, blank runs collapsed, ends trimmed."""
-    text = F.regexp_replace(col, r"<[^>]*>", " ")
-    for entity, char in (("&nbsp;", " "), ("&#39;", "'"), ("&apos;", "'"), ("&quot;", '"'), ("&lt;", "<"),
-                         ("&gt;", ">"), ("&amp;", "&")):
-        text = F.replace(text, F.lit(entity), F.lit(char))
+    """HTML cell text: tags removed, entities decoded, blank runs collapsed, ends trimmed."""
+    text = decode_entities(F.regexp_replace(col, r"<[^>]*>", " "))
     return F.regexp_replace(F.regexp_replace(text, r"(?U)\s+", " "), r"^ | $", "")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.jsontext import one_array, one_object
 from tidewater.functions.pii import redact, strip_ws
 from tidewater.operators.merge import latest_per_key, replace_groups, replace_keys, upsert
 from tidewater.operators import quality as Q
@@ -195,7 +196,6 @@ ENRICHMENT_SCHEMA = T.StructType([
     T.StructField("dollar_amounts", T.StringType()), T.StructField("action_required", T.StringType()),
     T.StructField("action_description", T.StringType()), T.StructField("summary", T.StringType()),
     T.StructField("addressee_name", T.StringType()), T.StructField("mail_owner", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
 ])
 TRANSACTION_ITEM = T.StructType([
     T.StructField("date", T.StringType()), T.StructField("payee", T.StringType()),
@@ -223,9 +223,8 @@ def parse_enrichments(responses: DataFrame) -> DataFrame:
     r = latest_per_key(responses.filter(F.col("kind") == "enrichment"), ["document_id"],
                        [F.col("responded_ts").desc_nulls_last(), F.col("response_text").desc()])
     body = strip_fences(F.col("response_text"))
-    j = r.select("*", body.alias("_body"), F.from_json(
-        body, ENRICHMENT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}).alias("j"))
-    ok = F.col("j._corrupt").isNull() & F.col("_body").startswith("{")
+    j = r.select("*", one_object(body, ENRICHMENT_SCHEMA).alias("j"))
+    ok = F.col("j").isNotNull()
 
     amounts = F.transform(F.from_json("j.dollar_amounts", _AMOUNT_TEXT), lambda a: F.struct(
         a["label"].alias("label"), a["value"].try_cast("decimal(12,2)").alias("value")))
@@ -252,13 +251,14 @@ def parse_enrichments(responses: DataFrame) -> DataFrame:
 def parse_transactions(responses: DataFrame) -> DataFrame:
     """Items of per-chunk replies; per statement the first copy of each (date, payee, amount) survives.
 
-    Overlapping chunks repeat items; order is chunk then array position.
+    Overlapping chunks repeat items; order is chunk then array position.  A reply that is no JSON array has no items; an
+    element that is no object is skipped.
     """
     r = latest_per_key(responses.filter(F.col("kind") == "transactions"), ["document_id", "chunk_no"],
                        [F.col("responded_ts").desc_nulls_last(), F.col("response_text").desc()])
-    items = r.select("document_id", "chunk_no",
-                     F.from_json(strip_fences(F.col("response_text")), T.ArrayType(TRANSACTION_ITEM)).alias("items"))
-    x = items.select("document_id", "chunk_no", F.posexplode("items").alias("position", "it"))
+    items = r.select("document_id", "chunk_no", F.posexplode(one_array(strip_fences(F.col("response_text")))).alias("position", "item"))
+    x = items.where(F.col("item").startswith("{")).select("document_id", "chunk_no", "position",
+                                                          F.from_json("item", TRANSACTION_ITEM).alias("it"))
     payee_key = F.lower(F.trim(F.col("it.payee")))
     w = Window.partitionBy("document_id", F.col("it.date"), payee_key, F.col("it.amount")).orderBy("chunk_no", "position")
     first = x.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
@@ -274,7 +274,7 @@ def parse_transactions(responses: DataFrame) -> DataFrame:
 def transaction_reply_errors(responses: DataFrame) -> DataFrame:
     """Documents with at least one transaction reply that is not a JSON array."""
     t = responses.filter(F.col("kind") == "transactions")
-    bad = F.from_json(strip_fences(F.col("response_text")), T.ArrayType(TRANSACTION_ITEM)).isNull()
+    bad = one_array(strip_fences(F.col("response_text"))).isNull()
     return t.filter(bad).select("document_id").distinct()
 
 

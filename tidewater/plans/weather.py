@@ -28,6 +28,7 @@ from tidewater.functions.bands import (
     UV_DEFAULT,
     band,
 )
+from tidewater.functions.jsontext import one_object
 from tidewater.functions.keys import surrogate_key
 from tidewater.functions.timeparse import floor_hour, instant, strict_wall_clock
 from tidewater.operators.merge import latest_per_key
@@ -92,14 +93,13 @@ WMO_CODES = {
 def _value_schema(kind: str) -> T.StructType:
     """Every field as text: a field of the wrong type then costs that field, not the message."""
     names = OBSERVATION_COLUMNS if kind == "observations" else AIR_QUALITY_COLUMNS
-    return T.StructType([T.StructField(c, T.StringType()) for c in [*names, "_corrupt"]])
+    return T.StructType([T.StructField(c, T.StringType()) for c in names])
 
 
 def _parsed(messages: DataFrame, topic: str, kind: str) -> DataFrame:
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, _value_schema(kind), {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
     return messages.filter(F.col("topic") == topic).select(
-        "topic", "partition", "offset", "value", text.alias("_text"), parsed.alias("j")
+        "topic", "partition", "offset", "value", one_object(text, _value_schema(kind)).alias("j")
     )
 
 
@@ -108,7 +108,7 @@ def _reason(df: DataFrame) -> Column:
     res = F.col("j.data_resolution")
     obs_time = strict_wall_clock(F.col("j.observation_time"))
     return (
-        F.when(F.col("j._corrupt").isNotNull() | ~F.ltrim(F.col("_text")).startswith("{"), "invalid_json")
+        F.when(F.col("j").isNull(), "invalid_json")
         .when(loc.isNull() | (F.length(loc) == 0), "missing_location_id")
         .when(res.isNull() | ~res.isin(RESOLUTIONS), "bad_data_resolution")
         .when(obs_time.isNull(), "bad_observation_time")

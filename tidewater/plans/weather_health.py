@@ -26,11 +26,13 @@ def workout_conditions(workout_exports: DataFrame, combined: DataFrame, location
     """Conditions at the nearest location with data for the hour in which each located workout started.
 
     An hour's locations, at most as many as are configured, travel as one array, so each workout meets its hour once and
-    picks the nearest place there.  Workouts in hours without any data stay, with NULL conditions.
+    picks the nearest place there.  Workouts in hours without any data stay, with NULL conditions; a location without
+    coordinates is near to none.
     """
     located = F.filter("w.route", lambda p: p["latitude"].isNotNull() & p["longitude"].isNotNull())
     ws = health.distinct_workouts(health.workouts(workout_exports, F.get(located, 0).alias("_place"))).filter("_place IS NOT NULL")
-    hours = combined.join(locations.select("location_id", "latitude", "longitude"), "location_id").groupBy("hour").agg(
+    places = locations.where("latitude IS NOT NULL AND longitude IS NOT NULL").select("location_id", "latitude", "longitude")
+    hours = combined.join(places, "location_id").groupBy("hour").agg(
         F.collect_list(F.struct("latitude", "longitude", "location_id", "apparent_temperature", "us_aqi", "outdoor_score"))
         .alias("_places"))
     place = F.col("_place")
