@@ -69,6 +69,16 @@ def test_overlaps_are_all_pairs_that_share_bytes(spark, folder):
     assert found == want
 
 
+def test_ids_are_those_of_the_tokenizer_file(folder):
+    from tokenizers import Tokenizer
+    whole = Tokenizer.from_file(os.path.join(folder, alignment.BYTE_LEVEL_FILE))
+    whole.encode_special_tokens = True
+    pair = alignment.TokenizerPair(*alignment.read_pair(folder))
+    for text in filter(None, TEXTS):
+        ids = pair.encode([text])[0][0].tolist()
+        assert ids in ([], whole.encode(f" {text}", add_special_tokens=False).ids)
+
+
 def test_slices_keep_order_and_bound_size(monkeypatch):
     monkeypatch.setattr(alignment, "SLICE_CHARS", 10)
     texts = ["abc", None, "defgh", "x" * 50, "", "yz"]

@@ -8,26 +8,28 @@ the text falls into groups that carry the same bytes.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
+from tidewater.llm.byte_bpe import SPLIT_PATTERN
 from tidewater.llm.components import store
 from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 18
 OVERLAPS = "a_place long, b_place long, a_id int, b_id int, together boolean"
-SUMMARY = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links array<struct<a_id:int,b_id:int,n:int>>"
+SUMMARY = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, link_a array<int>, link_b array<int>, link_n array<int>"
 
 
 def byte_level_letters() -> dict[str, int]:
@@ -38,56 +40,63 @@ def byte_level_letters() -> dict[str, int]:
 
 
 class TokenizerPair:
-    """A byte-level tokenizer (A) and a sentence-piece one (B), with the bytes of every token."""
+    """A byte-level tokenizer (A) and a sentence-piece one (B), with the bytes of every token.
+
+    A's merges are in the order of its ids, so its vocabulary alone says how it encodes; added tokens are left out, and their
+    strings in a text are ordinary text.
+    """
 
     def __init__(self, byte_level: str, pieces: bytes):
-        self.a = Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True
+        letters, vocabulary = byte_level_letters(), json.loads(byte_level)
+        added = {token["content"] for token in vocabulary["added_tokens"]}
+        ranks = {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary["model"]["vocab"].items() if token not in added}
+        self.a = tiktoken.Encoding("byte level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=pieces)
-        letters = byte_level_letters()
-        names = [self.a.id_to_token(i) for i in range(self.a.get_vocab_size())]
-        self.a_bytes = [bytes(map(letters.__getitem__, n)) if all(c in letters for c in n) else n.encode() for n in names]
+        a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            a_bytes[i] = token
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i in range(self.b.get_piece_size()) for piece in [self.b.id_to_piece(i)]]
-        self.sizes = [np.array([len(t) for t in side]) for side in (self.a_bytes, self.b_bytes)]
+        self.sizes = [np.array([len(t) for t in side]) for side in (a_bytes, self.b_bytes)]
         # Token ids as text with the sign that follows them: within a group, and at its end on either side.
         self.inner = [np.array([f"{i}," for i in range(len(side))], object) for side in self.sizes]
         self.last = [np.array([f"{i}{end}" for i in range(len(side))], object) for side, end in zip(self.sizes, "|;")]
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Token ids of both sides; none for an empty text and where a side does not spell a blank and the text."""
-        of_a = self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
         found = []
-        for text, a, b in zip(texts, of_a, self.b.encode(texts, num_threads=1)):
-            a_ids, want = a.ids, b" " + text.encode("utf-8", "replace")
-            same = text and want == b"".join(map(self.a_bytes.__getitem__, a_ids)) == b"".join(map(self.b_bytes.__getitem__, b))
-            found.append(tuple(np.array(ids if same else [], np.int64) for ids in (a_ids, b)))
+        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
+            want = b" " + text.encode("utf-8", "replace")
+            a = self.a.encode_to_numpy(f" {text}", disallowed_special=()) if text else ()
+            # Byte-level tokens always spell their text; pieces may stand for a rewritten one.
+            same = text and want == b"".join(map(self.b_bytes.__getitem__, b))
+            found.append((np.asarray(a, np.int64), np.array(b, np.int64)) if same else (np.zeros(0, np.int64),) * 2)
         return found
 
 
-def _tokens(ids: list[np.ndarray], sizes: np.ndarray, side: str) -> pd.DataFrame:
-    """Tokens of several documents in a row: document, start, end, id and place; starts run on across documents."""
-    flat = np.concatenate(ids)
-    end = np.cumsum(sizes[flat])
-    return pd.DataFrame({"doc": np.repeat(np.arange(len(ids)), [len(i) for i in ids]), "start": end - sizes[flat],
-                         f"{side}_end": end, f"{side}_id": flat, f"{side}_place": np.arange(len(flat)), f"{side}_start": end - sizes[flat]})
+def _tokens(ids: list[np.ndarray], starts: np.ndarray, side: str) -> pd.DataFrame:
+    """Tokens of several documents in a row: document, start and place; starts run on across documents."""
+    return pd.DataFrame({"doc": np.repeat(np.arange(len(ids)), [len(i) for i in ids]), "start": starts, side: np.arange(len(starts))})
 
 
 def overlaps(encoded: list[tuple[np.ndarray, np.ndarray]], sizes: list[np.ndarray]) -> pd.DataFrame:
-    """Every pair of tokens that share bytes, in text order; places count over all the documents given.
+    """Every pair of tokens that share bytes; places count over all the documents given.
 
     A pair whose tokens start together is found from both sides and kept once.
     """
-    a, b = (_tokens([e[side] for e in encoded], sizes[side], name) for side, name in enumerate("ab"))
-    from_a = pd.merge_asof(a, b, on="start", by="doc")
-    from_b = pd.merge_asof(b, a, on="start", by="doc")
-    pairs = pd.concat([from_a, from_b[from_b["a_start"] < from_b["b_start"]]], ignore_index=True)
-    return pairs.assign(together=pairs["a_end"] == pairs["b_end"])
+    ids = [np.concatenate([e[side] for e in encoded]) for side in (0, 1)]
+    ends = [np.cumsum(size[i]) for size, i in zip(sizes, ids)]
+    starts = [end - size[i] for end, size, i in zip(ends, sizes, ids)]
+    a, b = (_tokens([e[side] for e in encoded], starts[side], name) for side, name in enumerate(("a_place", "b_place")))
+    from_a, from_b = pd.merge_asof(a, b, on="start", by="doc"), pd.merge_asof(b, a, on="start", by="doc")
+    from_b = from_b[starts[0][from_b["a_place"]] < from_b["start"]]
+    doc, a_place, b_place = (np.concatenate([from_a[c], from_b[c]]) for c in ("doc", "a_place", "b_place"))
+    return pd.DataFrame({"doc": doc, "a_place": a_place, "b_place": b_place, "a_id": ids[0][a_place], "b_id": ids[1][b_place],
+                         "together": ends[0][a_place] == ends[1][b_place]}, copy=False)
 
 
 @lru_cache(maxsize=2)
 def _pair(byte_level: str, pieces: bytes) -> TokenizerPair:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core a task
     return TokenizerPair(byte_level, pieces)
 
 
@@ -106,31 +115,29 @@ def slices(texts: list[str | None]) -> Iterator[tuple[int, int]]:
 def summarize(pair: TokenizerPair, texts: list[str | None]) -> pd.DataFrame:
     """One row per text: token, group and link counts, a checksum of its groups, and its links counted by id pair."""
     encoded = pair.encode([t or "" for t in texts])
-    links = overlaps(encoded, pair.sizes)
-    links = links[links["together"]].sort_values("a_place", kind="stable")
+    pairs = overlaps(encoded, pair.sizes)
+    together = pairs["together"].to_numpy()
+    doc, a_last, b_last = (np.sort(pairs[c].to_numpy()[together], kind="stable") for c in ("doc", "a_place", "b_place"))
     n_a, n_b = (np.array([len(e[side]) for e in encoded]) for side in (0, 1))
-    n_links = np.bincount(links["doc"], minlength=len(texts))
-    a_last, b_last = links["a_place"].to_numpy(), links["b_place"].to_numpy()
+    n_links = np.bincount(doc, minlength=len(texts))
     # Groups are written one after the other, A's ids before B's: a token moves by the other side's tokens before it.
     a_ids, b_ids = (np.concatenate([e[side] for e in encoded]) for side in (0, 1))
-    a_group = np.searchsorted(a_last, np.arange(len(a_ids)))
-    b_group = np.searchsorted(b_last, np.arange(len(b_ids)))
+    a_group, b_group = (np.repeat(np.arange(len(last)), np.diff(last, prepend=-1)) for last in (a_last, b_last))
     written = np.empty(len(a_ids) + len(b_ids), object)
     a_at = np.arange(len(a_ids)) + np.concatenate([[0], b_last + 1])[a_group]
     b_at = np.arange(len(b_ids)) + (a_last + 1)[b_group]
     written[a_at], written[b_at] = pair.inner[0][a_ids], pair.inner[1][b_ids]
     written[a_at[a_last]], written[b_at[b_last]] = pair.last[0][a_ids[a_last]], pair.last[1][b_ids[b_last]]
     ends = np.cumsum(n_a + n_b)
-    digests = ["" if not n else hashlib.sha256("".join(written[end - n : end])[:-1].encode()).hexdigest()
+    digests = ["" if not n else hashlib.sha256("".join(written[end - n : end].tolist())[:-1].encode()).hexdigest()
                for end, n in zip(ends, n_a + n_b)]
-    width = len(pair.sizes[1])
-    key = (links["doc"].to_numpy() * len(pair.sizes[0]) + a_ids[a_last]) * width + b_ids[b_last]
-    key, count = np.unique(key, return_counts=True)
-    doc, a_id, b_id = key // width // len(pair.sizes[0]), key // width % len(pair.sizes[0]), key % width
-    counted = list(zip(a_id.tolist(), b_id.tolist(), count.tolist()))
-    cuts = np.searchsorted(doc, np.arange(len(texts) + 1))
-    return pd.DataFrame({"n_a": n_a, "n_b": n_b, "n_groups": n_links, "n_links": n_links, "groups_sha256": digests,
-                         "links": [[{"a_id": a, "b_id": b, "n": n} for a, b, n in counted[i:j]] for i, j in zip(cuts, cuts[1:])]})
+    # One number for document, A id and B id counts equal links of a document in one sort.
+    many_a, many_b = map(len, pair.sizes)
+    key, count = np.unique((doc * many_a + a_ids[a_last]) * many_b + b_ids[b_last], return_counts=True)
+    cuts = np.searchsorted(key, np.arange(1, len(texts)) * many_a * many_b)
+    links = {"link_a": key // many_b % many_a, "link_b": key % many_b, "link_n": count}
+    return pd.DataFrame({"n_a": n_a, "n_b": n_b, "n_groups": n_links, "n_links": n_links, "groups_sha256": digests}
+                        | {name: pd.Series(np.split(values.astype(np.int32), cuts), dtype=object) for name, values in links.items()})
 
 
 def read_pair(folder: str) -> tuple[str, bytes]:
@@ -165,23 +172,23 @@ def aligned_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """
     files = spark.sparkContext.broadcast(read_pair(folder))
 
-    @F.pandas_udf(SUMMARY)
-    def summary(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def summary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pair = _pair(*files.value)
         for batch in batches:
-            texts = batch.tolist()
-            yield pd.concat([summarize(pair, texts[i:j]) for i, j in slices(texts)], ignore_index=True)
-
-    written = run_folder(spark, "alignment")
-    rows = docs.select("doc_id", summary("text").alias("s")).select("doc_id", "s.*", F.monotonically_increasing_id().alias("row"))
-    rows = store(rows, f"{written}/documents")
-    links = rows.select("row", F.inline("links"))
+            texts = batch["text"].tolist()
+            for i, j in slices(texts):
+                yield pd.concat([batch[["doc_id"]].iloc[i:j].reset_index(drop=True), summarize(pair, texts[i:j])], axis=1)
+
+    written, id_type = run_folder(spark, "alignment"), docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", "text").mapInPandas(summary, f"doc_id {id_type}, {SUMMARY}")
+    rows = store(rows.withColumn("row", F.monotonically_increasing_id()), f"{written}/documents")
+    links = rows.select("row", F.inline(F.arrays_zip("link_a", "link_b", "link_n"))).toDF("row", "a_id", "b_id", "n")
     counts = store(links.groupBy("a_id", "b_id").agg(F.sum("n").alias("count")), f"{written}/counts")
     best = counts.groupBy("b_id").agg(F.max("count").alias("most"))
     ranked = counts.join(best, "b_id").select("a_id", "b_id", "count", (F.col("count") == F.col("most")).alias("is_best"))
     shares = links.join(ranked, ["a_id", "b_id"]).groupBy("row").agg(
         F.sum(F.when(F.col("is_best"), F.col("n")).otherwise(0)).alias("n_best"), F.sum(F.col("n") * F.col("count")).alias("count_sum"))
-    return rows.drop("links").join(shares, "row", "left").fillna(0, ["n_best", "count_sum"]).drop("row")
+    return rows.drop("link_a", "link_b", "link_n").join(shares, "row", "left").fillna(0, ["n_best", "count_sum"]).drop("row")
 
 
 def job_tokenizer_alignment(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
