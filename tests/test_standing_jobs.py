@@ -8,6 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from tidewater.plans import features, football, mail, season, weather
+from tidewater.sources.buckets import BucketedTables
 from tidewater.sources.standing import StandingTables
 from tidewater.streaming import weather_marts
 from tidewater.streaming.refresh import DatePartitionedRefresh
@@ -28,6 +29,48 @@ def test_standing_tables_skip_incomplete_versions(spark, tmp_path):
     assert tables.write("t", spark.range(0)).count() == 0
 
 
+def test_a_change_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    tables = BucketedTables(spark, str(tmp_path), "id", buckets=8)
+    assert tables.read("t") is None
+    rows = spark.range(100).withColumn("v", F.lit("old"))
+    tables.change("t", rows, lambda *_: None)
+    old = tables.read("t")
+    files = set(old.inputFiles())
+    one = spark.createDataFrame([(7, "new", 1.5)], "id long, v string, extra double")
+    seen = []
+
+    def merge(kept, batch):
+        seen.append(kept.count())
+        return kept.where("id <> 7").unionByName(batch, allowMissingColumns=True)
+
+    new = tables.change("t", one, merge)
+    assert 0 < seen[0] < 40 and len({f.rsplit("/", 2)[1] for f in set(new.inputFiles()) - files}) == 1
+    assert _rows(new) == sorted([(i, "old", None) for i in range(100) if i != 7] + [(7, "new", 1.5)], key=str)
+    assert old.count() == 100  # a reader of the older state is not disturbed
+    assert tables.change("t", one.limit(0), lambda kept, _: kept).count() == 100
+    assert tables.change("t", new, lambda kept, _: kept.limit(0)).count() == 0 and tables.read("t").columns == ["id", "v", "extra"]
+
+
+def test_a_refresh_parses_only_new_documents_and_touched_plays(spark, tiny_dir, tmp_path, monkeypatch):
+    docs, teams = spark.read.parquet(f"{tiny_dir}/sport_docs.parquet"), spark.read.parquet(f"{tiny_dir}/sport_teams.parquet")
+    football.refresh_play_facts(spark, docs, teams, str(tmp_path))
+    stat = docs.where("kind = 'stat'").orderBy("doc_url").limit(1)
+    later = stat.withColumns({"fetched_at": F.col("fetched_at") + F.expr("interval 9 days"),
+                              "body": F.regexp_replace("body", '"displayValue": ?"[^"]*"', '"displayValue": "77"')})
+    every = docs.unionByName(later)
+    parsed, whole = [], football._parsed_plays
+
+    def counted(some):
+        parsed.append(some.where("kind = 'play'").count())
+        return whole(some)
+
+    monkeypatch.setattr(football, "_parsed_plays", counted)
+    refreshed = football.refresh_play_facts(spark, every, teams, str(tmp_path))
+    assert len(parsed) == 2 and parsed[0] == 0 and 0 < parsed[1] <= 3
+    for name, df in football.build_play_facts(every, teams).items():
+        assert _rows(refreshed[name], df.columns) == _rows(df), name
+
+
 def test_season_loaded_in_parts_equals_one_load(spark, tiny_dir, tmp_path):
     teams = spark.read.parquet(f"{tiny_dir}/sport_teams.parquet")
     docs = spark.read.parquet(f"{tiny_dir}/sport_docs.parquet").unionByName(spark.read.parquet(f"{tiny_dir}/sport_updates.parquet"))
@@ -38,8 +81,10 @@ def test_season_loaded_in_parts_equals_one_load(spark, tiny_dir, tmp_path):
     for batch in (docs.filter(~late), docs.filter(late), docs):  # the last run finds nothing new
         season.load_games(spark, batch, teams, str(tmp_path / "parts"), 2, excluded)
     season.load_games(spark, docs, teams, str(tmp_path / "whole"), 2, excluded)
-    parts, whole = StandingTables(spark, str(tmp_path / "parts")), StandingTables(spark, str(tmp_path / "whole"))
-    for name in ("events", "plays", "participants", "statistics"):
+    parts, whole = (StandingTables(spark, str(tmp_path / name)) for name in ("parts", "whole"))
+    assert _rows(parts.read("events"), whole.read("events").columns) == _rows(whole.read("events"))
+    parts, whole = (BucketedTables(spark, str(tmp_path / name), "play_id") for name in ("parts", "whole"))
+    for name in ("plays", "participants", "statistics"):
         cols = whole.read(name).columns
         assert _rows(parts.read(name), cols) == _rows(whole.read(name), cols), name
     assert whole.read("statistics").filter("stat_key = 'attempts'").isEmpty()

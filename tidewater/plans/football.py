@@ -29,6 +29,7 @@ from tidewater.operators.merge import intern_payloads, latest_per_key, replace_g
 from tidewater.operators.ordering import number_in_order
 from tidewater.operators.quality import count_failures, quality_report
 from tidewater.session import run_folder, state_folder
+from tidewater.sources.buckets import BucketedTables
 from tidewater.sources.standing import StandingTables
 from tidewater.sources.tables import path_exists, read_table
 
@@ -315,11 +316,9 @@ def play_table(docs: DataFrame, teams: DataFrame) -> DataFrame:
     return normalize_plays(chosen_plays(docs), teams).select(*PLAY_COLUMNS)
 
 
-def upsert_plays(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+def upsert_plays(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Last-write-wins upsert of play rows by play id: the newer ``modified`` wins, of equal ones the batch."""
-    rows = batch.withColumn("_new", F.lit(1))
-    if current is not None:
-        rows = rows.unionByName(current.withColumn("_new", F.lit(0)))
+    rows = batch.withColumn("_new", F.lit(1)).unionByName(current.withColumn("_new", F.lit(0)))
     return latest_per_key(rows, ["play_id"], ["modified", "_new"]).drop("_new")
 
 
@@ -502,46 +501,57 @@ def build_play_facts(docs: DataFrame, teams: DataFrame, touched: DataFrame | Non
     }
 
 
-def document_keys(docs: DataFrame) -> DataFrame:
-    """What tells landed play and stat documents apart: URL, fetch time and a digest of the body."""
-    return docs.filter(F.col("kind").isin("play", "stat")).select("doc_url", "fetched_at", F.md5("body").alias("digest")).distinct()
+def play_references(docs: DataFrame) -> DataFrame:
+    """``(doc_url, play_id)``: the plays that each document is about, play documents and the statistics they name alike.
+
+    Every fetch counts, so a play keeps the documents that an earlier version named.
+    """
+    plays = _parsed_plays(docs).withColumn("play_id", F.when(F.col("j.id").rlike(r"^\d+$"), F.col("j.id").try_cast("bigint")))
+    named = F.flatten(F.transform("j.participants", lambda p: F.array(p["statistics"]["$ref"], p["playStatistics"]["$ref"])))
+    urls = F.explode(F.concat(F.array("doc_url"), F.coalesce(named, F.array().cast("array<string>"))))
+    return plays.where("play_id IS NOT NULL").select(urls.alias("doc_url"), "play_id").where("doc_url IS NOT NULL").distinct()
 
 
-def touched_plays(docs: DataFrame, landed: DataFrame) -> DataFrame:
-    """Ids of the plays with a newly landed document of their own, or one of the stat documents they name."""
-    new = landed.select("doc_url").distinct()
-    own = _parsed_plays(docs).join(new, "doc_url", "left_semi").select(
-        F.when(F.col("j.id").rlike(r"^\d+$"), F.col("j.id").try_cast("bigint")).alias("play_id"))
-    named = chosen_plays(docs).select("play_id", F.explode("j.participants").alias("p")).select(
-        "play_id", F.explode(F.array("p.statistics.$ref", "p.playStatistics.$ref")).alias("doc_url"))
-    return own.unionByName(named.join(new, "doc_url", "left_semi").select("play_id")).filter("play_id IS NOT NULL").distinct()
+def add_references(spark: SparkSession, landed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Parse newly landed documents into the stored index; returns the index and the ids of the plays they touch.
+
+    The index only ever grows by new pairs.  A pair appended twice, because a run was repeated, changes nothing.
+    """
+    index, touched = f"{folder}/references", f"{folder}/touched/{uuid.uuid4().hex}"
+    play_references(landed).write.mode("append").parquet(index)
+    references = spark.read.schema("doc_url string, play_id bigint").parquet(index)
+    references.join(landed.select("doc_url").distinct(), "doc_url", "left_semi").select("play_id").distinct().write.parquet(touched)
+    return references, spark.read.schema("play_id bigint").parquet(touched)
+
+
+def documents_of(docs: DataFrame, references: DataFrame, touched: DataFrame) -> DataFrame:
+    """The documents that some plays are built from, found by reference and not by parsing any."""
+    urls = references.join(touched, "play_id", "left_semi").select("doc_url").distinct()
+    return docs.join(urls, "doc_url", "left_semi")
 
 
 def refresh_play_facts(spark: SparkSession, docs: DataFrame, teams: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Incremental refresh of the play facts kept under ``folder``.
 
-    The keys of all documents used so far are kept beside the facts.  Plays
-    touched by any document not among them, however old, are recomputed and
-    replace every row of those plays in the three facts; without such keys all
-    plays are.  Columns new in this run's layout are added to the kept rows as
-    NULL.  The keys are written last, so a run that dies is repeated.
+    The keys of all documents used so far and an index from document to play are kept beside the facts.  Only documents
+    not among the keys, however old, are parsed for references; only the plays they touch are recomputed, from their own
+    documents, and replace every row of those plays in the touched buckets of the three facts.  Columns new in this run's
+    layout are NULL in the kept rows.  The keys are written last, so a run that dies is repeated.
     """
-    tables = StandingTables(spark, folder)
-    keys, done = document_keys(docs), tables.read("documents")
-    touched = None
+    tables, facts = StandingTables(spark, folder), BucketedTables(spark, folder, "play_id")
+    key, done = ["doc_url", "fetched_at", "digest"], tables.read("documents")
+    landed = docs.where(F.col("kind").isin("play", "stat")).withColumn("digest", F.md5("body"))
     if done is not None:
-        touched = touched_plays(docs, unseen(keys, done, ["doc_url", "fetched_at", "digest"]))
-        work = f"{folder}/touched/{uuid.uuid4().hex}"
-        touched.write.parquet(work)
-        touched = spark.read.schema("play_id bigint").parquet(work)
-    out = {}
-    for name, batch in build_play_facts(docs, teams, touched).items():
-        kept = tables.read(name)
-        if kept is not None:
-            group = touched if touched is not None else batch.select("play_id")
-            batch = replace_groups(sync_columns(kept, batch.limit(0)), batch, group, "play_id")
-        out[name] = tables.write(name, batch)
-    tables.write("documents", keys if done is None else done.unionByName(keys).distinct())
+        landed = unseen(landed, done, key)
+    references, touched = add_references(spark, landed, folder)
+
+    def merge(kept: DataFrame, batch: DataFrame) -> DataFrame:
+        return replace_groups(sync_columns(kept, batch.limit(0)), batch, touched, "play_id")
+
+    batches = build_play_facts(documents_of(docs, references, touched), teams, touched)
+    out = {name: facts.change(name, batch, merge, touched) for name, batch in batches.items()}
+    keys = landed.select(key).distinct()
+    tables.write("documents", keys if done is None else done.unionByName(keys))
     return out
 
 
@@ -903,12 +913,11 @@ def job_resolve_play_refs(spark, root):
 
 def job_play_ingest(spark, root, folder: str | None = None):
     """Upsert the landed plays into the standing play table, store their payloads once, and return the table."""
-    docs = _docs(spark, root)
-    tables = StandingTables(spark, folder or state_folder(spark, "plays", root))
+    docs, folder = _docs(spark, root), folder or state_folder(spark, "plays", root)
     _, payloads = play_payloads(docs)
-    stored = tables.read("payloads")
-    tables.write("payloads", payloads if stored is None else replace_keys(stored, payloads, ["payload_hash"]))
-    return tables.write("plays", upsert_plays(tables.read("plays"), play_table(docs, _teams(spark, root))))
+    BucketedTables(spark, folder, "payload_hash").change(
+        "payloads", payloads, lambda stored, batch: replace_keys(stored, batch, ["payload_hash"]))
+    return BucketedTables(spark, folder, "play_id").change("plays", play_table(docs, _teams(spark, root)), upsert_plays)
 
 
 def job_play_payload_store(spark, root):

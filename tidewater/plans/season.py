@@ -1,8 +1,8 @@
 """Load a season's games into standing tables as feed documents land, and report what each game has.
 
 Events, plays, participants and statistics live from run to run below one folder, next to the documents they came
-from.  A run adds the documents it has not seen, recomputes the plays that these touch and replaces all rows of those
-plays, so the tables always equal a rebuild from every document so far.
+from.  A run adds the documents it has not seen, recomputes the plays that these touch and rewrites only the buckets that
+hold those plays, so the tables always equal a rebuild from every document so far.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.merge import replace_groups, replace_keys, unseen
 from tidewater.plans import football
 from tidewater.session import state_folder
+from tidewater.sources.buckets import BucketedTables
 from tidewater.sources.standing import StandingTables
 from tidewater.sources.tables import path_exists, read_table
 
@@ -44,9 +45,9 @@ def load_games(spark: SparkSession, landed: DataFrame, teams: DataFrame, folder:
 
     The documents are stored last, so a run that dies is repeated in full.
     """
-    tables, store = StandingTables(spark, folder), f"{folder}/documents"
+    tables, by_play, store = StandingTables(spark, folder), BucketedTables(spark, folder, "play_id"), f"{folder}/documents"
     landed = landed.select("doc_url", "kind", "fetched_at", "body").withColumn("digest", F.md5("body")).distinct()
-    docs, touched = landed, None
+    docs = landed
     if path_exists(spark, store):
         kept = spark.read.schema(landed.schema).parquet(store)
         work = f"{folder}/landed/{uuid.uuid4().hex}"
@@ -55,8 +56,7 @@ def load_games(spark: SparkSession, landed: DataFrame, teams: DataFrame, folder:
         if landed.isEmpty():
             return
         docs = kept.unionByName(landed)
-        football.touched_plays(docs, landed).write.parquet(f"{work}-plays")
-        touched = spark.read.parquet(f"{work}-plays")
+    references, touched = football.add_references(spark, landed, folder)
 
     events = football.events_with_uid(docs, teams)
     uid = F.coalesce(football.blank_to_null(F.trim("uid")), F.concat(F.lit(UID_PREFIX), F.col("event_id")))
@@ -64,29 +64,30 @@ def load_games(spark: SparkSession, landed: DataFrame, teams: DataFrame, folder:
     known = tables.read("events")
     tables.write("events", events if known is None else replace_keys(known, events, ["event_id"]))
 
-    chosen = football.chosen_plays(docs)
-    if touched is not None:
-        chosen = chosen.join(touched, "play_id", "left_semi")
-    plays = football.normalize_plays(chosen, teams)
+    mine = football.documents_of(docs, references, touched)
+    plays = football.normalize_plays(football.chosen_plays(mine).join(touched, "play_id", "left_semi"), teams)
     participants = football.play_participants(plays)
-    statistics = football.play_stats(participants, docs).filter(~F.col("stat_key").isin(list(excluded)))
-    for name, batch in (("plays", plays.select(*football.PLAY_COLUMNS)),
-                        ("participants", participants.select(*football.PARTICIPANT_COLUMNS)), ("statistics", statistics)):
-        known = tables.read(name)
-        tables.write(name, batch if known is None else replace_groups(known, batch, touched or batch, "play_id"))
+    statistics = football.play_stats(participants, mine).filter(~F.col("stat_key").isin(list(excluded)))
+
+    def merge(kept: DataFrame, batch: DataFrame) -> DataFrame:
+        return replace_groups(kept, batch, touched, "play_id")
+
+    by_play.change("plays", plays.select(*football.PLAY_COLUMNS), merge, touched)
+    by_play.change("participants", participants.select(*football.PARTICIPANT_COLUMNS), merge, touched)
+    by_play.change("statistics", statistics, merge, touched)
     landed.write.mode("append").parquet(store)
 
 
 def season_report(spark: SparkSession, folder: str, season: int, week_from: int, week_to: int) -> DataFrame:
     """One row per regular-season game of those weeks, with the number of its plays, participants and statistics."""
-    tables = StandingTables(spark, folder)
-    events = tables.read("events").filter(
+    by_play = BucketedTables(spark, folder, "play_id")
+    events = StandingTables(spark, folder).read("events").filter(
         (F.col("season") == season) & (F.col("season_slug") == "regular") & F.col("week").between(week_from, week_to))
 
     def per_play(name: str) -> DataFrame:
-        return tables.read(name).groupBy("play_id").agg(F.count(F.lit(1)).alias(name))
+        return by_play.read(name).groupBy("play_id").agg(F.count(F.lit(1)).alias(name))
 
-    games = tables.read("plays").select("play_id", "event_id").join(per_play("participants"), "play_id", "left").join(
+    games = by_play.read("plays").select("play_id", "event_id").join(per_play("participants"), "play_id", "left").join(
         per_play("statistics"), "play_id", "left").groupBy("event_id").agg(
         F.count(F.lit(1)).alias("plays"), F.sum("participants").alias("participants"), F.sum("statistics").alias("statistics"))
     return events.join(games, "event_id", "left").select(
@@ -98,7 +99,7 @@ def job_season_load(spark, root, season: int = football.DEFAULT_SEASON, week_fro
                     league: str = "pro", leagues: Sequence[tuple] = LEAGUES, flags: Sequence[tuple] = STATISTIC_FLAGS,
                     folder: str | None = None) -> DataFrame:
     """Load the landed documents, then the later batch on top of the tables that the first load left."""
-    folder = folder or state_folder(spark, "season", f"{root.rstrip('/')}@{league}{leagues}{flags}")
+    folder = folder or state_folder(spark, "season-games", f"{root.rstrip('/')}@{league}{leagues}{flags}")
     for batch in ("sport_docs", "sport_updates"):
         load_games(spark, read_table(spark, root, batch), read_table(spark, root, "sport_teams"), folder,
                    league_id(leagues, league), excluded_statistics(flags))
