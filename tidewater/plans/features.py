@@ -9,7 +9,7 @@ the rows by date.
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -142,15 +142,21 @@ def linear_model(split_rows: DataFrame, cols: list[str] = FEATURES) -> DataFrame
                        (F.col(TARGET) - F.col("prediction")).alias("residual"))
 
 
-def forest_model(split_rows: DataFrame, cols: list[str], variant: str, trees: int = 200) -> DataFrame:
+def fit_forest(split_rows: DataFrame, cols: list[str], trees: int = 200) -> RandomForestRegressionModel | None:
+    """The forest fitted on the train rows; None without any."""
     rf = RandomForestRegressor(featuresCol="features", labelCol=TARGET, numTrees=trees, maxDepth=6,
                                minInstancesPerNode=4, featureSubsetStrategy="all", seed=SEED)
     fit_rows = _assemble(split_rows.filter(F.col("split") == "train"), cols)
-    test_rows = split_rows.filter(F.col("split") == "test")
-    if fit_rows.isEmpty():
+    return None if fit_rows.isEmpty() else rf.fit(fit_rows)
+
+
+def forest_model(split_rows: DataFrame, cols: list[str], variant: str, trees: int = 200) -> DataFrame:
+    """Predictions of the test rows by the forest fitted on the train rows."""
+    test_rows, forest = split_rows.filter(F.col("split") == "test"), fit_forest(split_rows, cols, trees)
+    if forest is None:
         pred = test_rows.limit(0).withColumn("prediction", F.lit(None).cast("double"))
     else:
-        pred = rf.fit(fit_rows).transform(_assemble(test_rows, cols))
+        pred = forest.transform(_assemble(test_rows, cols))
     return pred.select(F.lit(variant).alias("variant"), *KEY, F.col(TARGET).cast("double").alias("actual"),
                        "prediction")
 
@@ -179,11 +185,15 @@ def features_from(spark: SparkSession, root: str) -> DataFrame:
                           health.daily_workout_stats(health.workouts(wraw)), health.daily_steps(health.step_points(raw)))
 
 
+def _written(spark, rows, job):
+    folder = f"{run_folder(spark, job)}/rows"
+    rows.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def _written_features(spark, root):
     """The feature rows, computed once and read back by every statistic, search and fit of a job."""
-    folder = f"{run_folder(spark, 'features')}/rows"
-    features_from(spark, root).write.parquet(folder)
-    return spark.read.parquet(folder)
+    return _written(spark, features_from(spark, root), "features")
 
 
 def _split(features: DataFrame) -> DataFrame:
@@ -241,16 +251,43 @@ def job_linear_sleep_model(spark, root):
     return linear_model(_split(_written_features(spark, root)))
 
 
+FOREST_VARIANTS = {"base": FEATURES, "knn": [*FEATURES, "knn_estimate"]}
+
+
+def forest_rows(features: DataFrame) -> DataFrame:
+    """Split rows with the neighbour estimate, which only one of the two forests uses."""
+    return _split(features).join(knn_estimate(features), KEY, "left")
+
+
 def forest_models(features: DataFrame) -> DataFrame:
     """The forest without and with the neighbour estimate as a feature."""
-    rows = _split(features).join(knn_estimate(features), KEY, "left")
-    return forest_model(rows, FEATURES, "base").unionByName(forest_model(rows, FEATURES + ["knn_estimate"], "knn"))
+    rows = forest_rows(features)
+    base, knn = (forest_model(rows, cols, variant) for variant, cols in FOREST_VARIANTS.items())
+    return base.unionByName(knn)
+
+
+def forest_importances(rows: DataFrame, trees: int = 200) -> DataFrame:
+    """How much each feature counts in each fitted forest: its share in the reduction of squared error, and its rank.
+
+    One row per variant and feature, 1 in sum per variant, or 0 throughout where no tree splits; no rows without train rows.
+    """
+    found = []
+    for variant, cols in FOREST_VARIANTS.items():
+        forest = fit_forest(rows, cols, trees)
+        shares = zip(cols, forest.featureImportances.toArray().tolist()) if forest else ()
+        ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
+        found += [(variant, name, share, rank) for rank, (name, share) in enumerate(ranked, 1)]
+    return rows.sparkSession.createDataFrame(found, "variant string, feature string, importance double, importance_rank int")
 
 
 def job_forest_sleep_model(spark, root):
     return forest_models(_written_features(spark, root))
 
 
+def job_forest_importances(spark, root):
+    return forest_importances(_written(spark, forest_rows(_written_features(spark, root)), "forest"))
+
+
 def job_model_evaluation(spark, root):
     rows = _written_features(spark, root)
     linear = linear_model(_split(rows)).select(F.lit("linear").alias("model"), "actual", "prediction")

@@ -17,12 +17,15 @@ own measured size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions.entities import decode_entities
+from tidewater.functions.jsontext import one_object
 from tidewater.functions.keys import surrogate_key
 from tidewater.functions.timeparse import instant
 from tidewater.operators.merge import intern_payloads, latest_per_key, replace_groups, replace_keys, sync_columns, unseen
@@ -501,6 +504,39 @@ def build_play_facts(docs: DataFrame, teams: DataFrame, touched: DataFrame | Non
     }
 
 
+def missing_documents(docs: DataFrame) -> DataFrame:
+    """Feed documents that landed documents lead to but that never landed, to be fetched again.
+
+    An event leads to the first index page of its plays, an index page to all pages of its game and to its plays, and a play
+    to the athlete and statistics of each participant.  The latest fetch of each URL counts; a body that is no JSON object
+    leads nowhere.  URLs are compared exactly.
+    """
+    latest = latest_per_key(docs, ["doc_url"], ["fetched_at", "body"]).select("doc_url", "kind", "body")
+    url = F.col("doc_url")
+
+    def led(kind: str, fields: str, leads: Column) -> DataFrame:
+        parsed = latest.where(F.col("kind") == kind).select("doc_url", one_object(F.col("body"), T.StructType.fromDDL(fields)).alias("j"))
+        return parsed.where("j IS NOT NULL").select(F.col("doc_url").alias("source"), F.inline(leads))
+
+    def lead(kind: str, to: Column) -> Column:
+        return F.struct(to.alias("doc_url"), F.lit(kind).alias("kind"))
+
+    def each(parts: Column, leads: Callable[[Column], Column]) -> Column:
+        return F.coalesce(F.transform(parts, leads), F.array().cast("array<struct<doc_url:string,kind:string>>"))
+
+    first_page = F.concat(url, F.lit("/competitions/"), F.substring_index(url, "/", -1), F.lit("/plays?page=1"))
+    pages = F.when(F.col("j.pageCount") >= 1, F.sequence(F.lit(1), F.col("j.pageCount")))
+    of_page = F.concat(each(pages, lambda n: lead("index", F.concat(F.substring_index(url, "?", 1), F.lit("?page="), n))),
+                       each(F.col("j.items"), lambda item: lead("play", item["$ref"])))
+    of_play = F.flatten(F.transform("j.participants", lambda p: F.array(
+        lead("athlete", p["athlete"]["$ref"]), lead("stat", p["statistics"]["$ref"]), lead("stat", p["playStatistics"]["$ref"]))))
+    leads = led("event", "id STRING", F.array(lead("index", first_page))).unionByName(led("index", INDEX_SCHEMA, of_page)).unionByName(
+        led("play", PLAY_SCHEMA, of_play))
+    missing = leads.where("doc_url IS NOT NULL").distinct().join(latest.select("doc_url"), "doc_url", "left_anti")
+    return missing.groupBy("doc_url", "kind").agg(F.count(F.lit(1)).alias("referenced_by")).select(
+        "doc_url", "kind", url_events_id(F.col("doc_url")).alias("event_id"), "referenced_by")
+
+
 def play_references(docs: DataFrame) -> DataFrame:
     """``(doc_url, play_id)``: the plays that each document is about, play documents and the statistics they name alike.
 

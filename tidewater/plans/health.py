@@ -8,7 +8,9 @@ times are the text's wall clock with the offset dropped (TIMESTAMP_NTZ).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.keys import surrogate_key
@@ -411,6 +413,34 @@ def daily_workout_stats(ws: DataFrame, min_minutes: float = 5.0) -> DataFrame:
 # Freshness and checks on health marts
 # --------------------------------------------------------------------------------------------
 
+def recovery_measures(rhr: DataFrame, daily_hrv: DataFrame, nights: DataFrame, steps: DataFrame) -> DataFrame:
+    """``(person, date, measure, value)``: resting heart rate, overnight HRV, sleep and steps of each day that has them."""
+    day = F.col("date")
+    parts = [
+        ("resting_hr", rhr.where("resting_hr BETWEEN 30 AND 120").groupBy("person", F.col("record_date").alias("date")).agg(
+            F.avg("resting_hr").alias("value"))),
+        ("overnight_hrv", daily_hrv.select("person", day, F.col("overnight_avg").alias("value"))),
+        ("total_sleep", nights.where("total_sleep > 0").groupBy("person", F.col("record_date").alias("date")).agg(F.max("total_sleep").alias("value"))),
+        ("steps", steps.select("person", day, F.col("total_steps").alias("value"))),
+    ]
+    frames = [df.select("person", "date", F.lit(name).alias("measure"), F.col("value").cast("double").alias("value")) for name, df in parts]
+    return reduce(DataFrame.unionByName, frames).where("value IS NOT NULL AND date IS NOT NULL")
+
+
+def recovery_baselines(measures: DataFrame, days: int = 28) -> DataFrame:
+    """Each value against the same person's values of that measure on the ``days`` calendar days before.
+
+    ``deviation`` counts sample standard deviations; it is NULL below two earlier values and where these are all equal.
+    """
+    before = Window.partitionBy("person", "measure").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    same = F.min("value").over(before) == F.max("value").over(before)
+    spread = F.stddev_samp("value").over(before)
+    based = measures.select("*", F.count("value").over(before).alias("baseline_days"), F.avg("value").over(before).alias("baseline_mean"),
+                            spread.alias("baseline_sd"), same.alias("_same"))
+    deviation = F.when(~F.col("_same"), F.try_divide(F.col("value") - F.col("baseline_mean"), F.col("baseline_sd")))
+    return based.withColumn("deviation", deviation).drop("_same")
+
+
 def freshness(sources: dict[str, DataFrame], as_of) -> DataFrame:
     """Newest export modified time per source: pass within 72 h, warn within 168 h, else error."""
     parts = [
@@ -630,14 +660,21 @@ def build_health_marts(spark: SparkSession, raw: DataFrame, wraw: DataFrame, peo
             report.append(("mart", name, None, "skipped"))
             continue
         path = f"{folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        report.append(("mart", name, spark.read.parquet(path).count(), "built"))
+        written = Observation(name)  # counted by the job that writes the mart
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        report.append(("mart", name, written.get["rows"], "built"))
     if not blocked:
         for r in quality_report(raw, wraw).collect():
             report.append(("check", r["check_name"], r["failures"], r["status"]))
     return spark.createDataFrame(report, "step string, name string, rows long, status string")
 
 
+def job_recovery_baselines(spark, root):
+    raw = _raw(spark, root)
+    nights = sleep_nights(raw)
+    return recovery_baselines(recovery_measures(resting_hr_facts(raw), hrv_daily(hrv_readings(raw), nights), nights, daily_steps(step_points(raw))))
+
+
 def job_health_export_ingest(spark, root):
     from tidewater.session import run_folder
     return land_exports(spark, _raw(spark, root), run_folder(spark, "health_export_ingest"))

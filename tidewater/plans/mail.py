@@ -17,6 +17,7 @@ from tidewater.functions.jsontext import one_array, one_object
 from tidewater.functions.pii import redact, strip_ws
 from tidewater.operators.merge import latest_per_key, replace_groups, replace_keys, upsert
 from tidewater.operators import quality as Q
+from tidewater.operators.similarity import similar_sets
 from tidewater.session import run_folder, state_folder
 from tidewater.sources.standing import StandingTables
 from tidewater.sources.tables import processing_log, read_table
@@ -271,6 +272,28 @@ def parse_transactions(responses: DataFrame) -> DataFrame:
     )
 
 
+def payee_spellings(payees: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """For each spelling of a payee, the most frequent spelling that is like it.
+
+    ``payees`` has a row per payment with its ``payee``.  Case and runs of white space do not count; empty names and NULLs
+    are left out.  Two spellings are alike if they share enough of their three-character sequences; one under three
+    characters is like no other.  Of equally frequent ones the longest counts, then the first in code-point order.  A
+    spelling's likely payee may itself have another one: links are not followed.
+    """
+    spelling = F.trim(F.regexp_replace(F.lower("payee"), r"(?U)\s+", " "))
+    counted = payees.select(spelling.alias("spelling")).where("spelling <> ''").groupBy("spelling").agg(
+        F.count(F.lit(1)).alias("transaction_count"))
+    grams = F.transform(F.sequence(F.lit(1), F.length("spelling") - 2), lambda i: F.substring(F.col("spelling"), i, F.lit(3)))
+    sets = counted.where(F.length("spelling") >= 3).select(F.col("spelling").alias("id"), F.array_distinct(grams).alias("items"))
+    alike = similar_sets(sets, threshold).toDF("spelling", "other", "similarity").unionByName(
+        counted.select("spelling", F.col("spelling").alias("other"), F.lit(1.0).alias("similarity")))
+    others = counted.select(F.col("spelling").alias("other"), F.col("transaction_count").alias("n"))
+    rank = F.struct(-F.col("n"), -F.length("other"), F.col("other").alias("likely"), "similarity")
+    best = alike.join(others, "other").groupBy("spelling").agg(F.min(rank).alias("best"))
+    return counted.join(best, "spelling").select(
+        "spelling", "transaction_count", F.col("best.likely").alias("likely_payee"), F.col("best.similarity").alias("similarity"))
+
+
 def transaction_reply_errors(responses: DataFrame) -> DataFrame:
     """Documents with at least one transaction reply that is not a JSON array."""
     t = responses.filter(F.col("kind") == "transactions")
