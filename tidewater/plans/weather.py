@@ -514,12 +514,10 @@ def _response_schema(kind: str) -> T.StructType:
 
 def _responses(responses: DataFrame, locations: DataFrame, kind: str) -> DataFrame:
     locs = locations.select("location_id", F.col("name").alias("location_name"), "context")
-    return (
-        responses.filter(F.col("kind") == kind)
-        .join(locs, on="location_id", how="inner")
-        .select("location_id", "location_name", "context", "fetched_at",
-                F.from_json("body", _response_schema(kind)).alias("b"))
-    )
+    parsed = F.from_json("body", _response_schema(kind)).alias("b")
+    more = [c for c in responses.columns if c not in ("location_id", "kind", "fetched_at", "body")]
+    return responses.filter(F.col("kind") == kind).join(locs, on="location_id", how="inner").select(
+        "location_id", "location_name", "context", "fetched_at", parsed, *more)
 
 
 def _explode_block(df: DataFrame, block: str, resolution: str, names: list[str], source: str,
@@ -543,24 +541,44 @@ def _explode_block(df: DataFrame, block: str, resolution: str, names: list[str],
     return rows.select(*[cols[n].alias(n) for n in all_names])
 
 
-def flatten_forecast(responses: DataFrame, locations: DataFrame) -> DataFrame:
+def flatten_forecast(responses: DataFrame, locations: DataFrame, **more: Column) -> DataFrame:
     """One row per weather response, block and position of ``time[]``.
 
     A missing array, a shorter array or a null element gives NULL; response
-    coordinates override the configured ones.
+    coordinates override the configured ones.  ``more`` adds columns, over those of ``responses`` and the position ``_pos``.
     """
     df = _responses(responses, locations, "weather")
-    extra = {"elevation_m": F.col("b.elevation"), "model": F.lit("best_match")}
-    quarter = _explode_block(df, "minutely_15", "15min", SHARED_VARS, "forecast-api", extra, False, OBSERVATION_COLUMNS)
-    hourly = _explode_block(df, "hourly", "hourly", SHARED_VARS + HOURLY_ONLY_VARS, "forecast-api", extra, True,
-                            OBSERVATION_COLUMNS)
+    extra = {"elevation_m": F.col("b.elevation"), "model": F.lit("best_match"), **more}
+    names = [*OBSERVATION_COLUMNS, *more]
+    quarter = _explode_block(df, "minutely_15", "15min", SHARED_VARS, "forecast-api", extra, False, names)
+    hourly = _explode_block(df, "hourly", "hourly", SHARED_VARS + HOURLY_ONLY_VARS, "forecast-api", extra, True, names)
     return quarter.unionByName(hourly)
 
 
-def flatten_air_quality(responses: DataFrame, locations: DataFrame) -> DataFrame:
-    """One hourly row per air-quality response and position of ``hourly.time[]``."""
+def flatten_air_quality(responses: DataFrame, locations: DataFrame, **more: Column) -> DataFrame:
+    """One hourly row per air-quality response and position of ``hourly.time[]``; ``more`` as for the forecast."""
     df = _responses(responses, locations, "air_quality")
-    return _explode_block(df, "hourly", "hourly", AIR_VARS, "forecast-api-air", {}, False, AIR_QUALITY_COLUMNS)
+    return _explode_block(df, "hourly", "hourly", AIR_VARS, "forecast-api-air", more, False, [*AIR_QUALITY_COLUMNS, *more])
+
+
+def replay_archive(messages: DataFrame, responses: DataFrame, locations: DataFrame, kind: str) -> DataFrame:
+    """The observation table of one kind from its stream and the archived provider responses, with each row's ``origin``.
+
+    Per location, time and resolution the row ingested last counts as a whole, wherever it comes from: the archive fills
+    gaps and never overrides anything newer.  Of equally late rows the stream's count before the archive's, then the
+    greatest partition and offset; in the archive the greatest body, then the later place in it.  So replaying again, or in
+    another order, changes nothing.
+    """
+    valid, _ = decode_messages(messages, kind)
+    streamed = valid.withColumn("origin", F.lit("stream")).withColumnsRenamed({"partition": "_major", "offset": "_minor"})
+    # equally late responses are ranked by body before they become rows, so that no row carries its body along
+    same_fetch = Window.partitionBy("kind", "location_id", "fetched_at").orderBy("body")
+    ranked = responses.withColumn("_rank", F.row_number().over(same_fetch))
+    flatten = flatten_forecast if kind == "observations" else flatten_air_quality
+    archived = flatten(ranked, locations, origin=F.lit("archive"), _major=F.col("_rank"), _minor=F.col("_pos").cast("long"))
+    both = streamed.unionByName(archived.where("observation_time IS NOT NULL"))
+    order = [F.col("ingested_at").desc_nulls_last(), (F.col("origin") == "stream").desc(), F.col("_major").desc(), F.col("_minor").desc()]
+    return latest_per_key(both, KEY, order).drop("_major", "_minor")
 
 
 # ISO texts with microseconds, so that parsing a message gives back its row exactly.
@@ -601,6 +619,21 @@ def job_stage_weather(spark: SparkSession, root: str) -> DataFrame:
     return stage_weather(current_observations(m), current_air_quality(m))
 
 
+def job_weather_replay(spark, root):
+    """Replay archived responses into both observation tables, set invalid messages aside, and return what counts now."""
+    messages, folder = read_table(spark, root, "weather_messages"), run_folder(spark, "weather_replay")
+    responses, locations = read_table(spark, root, "forecast_responses"), read_table(spark, root, "weather_locations")
+    quarantine(messages).write.parquet(f"{folder}/quarantine")
+    shown = ["temperature_2m", "apparent_temperature", "precipitation", "pressure_msl", "us_aqi", "pm2_5"]
+    tables = []
+    for kind, name in (("observations", "weather"), ("air_quality", "air_quality")):
+        replay_archive(messages, responses, locations, kind).write.parquet(f"{folder}/{kind}")
+        table = spark.read.parquet(f"{folder}/{kind}")
+        values = [(F.col(c) if c in table.columns else F.lit(None)).cast("double").alias(c) for c in shown]
+        tables.append(table.select(F.lit(name).alias("kind"), *KEY, "ingested_at", "origin", *values))
+    return tables[0].unionByName(tables[1])
+
+
 def job_stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quarantine(_messages(spark, root))
 
