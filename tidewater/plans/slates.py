@@ -1,4 +1,4 @@
-"""The weekly player board: every salaried player of a slate with status, depth-chart rank and injuries as of that day."""
+"""Players as of a slate: the weekly board of status, depth-chart rank and injuries, and their form in the games before."""
 
 from __future__ import annotations
 
@@ -59,6 +59,39 @@ def player_board(salaries: DataFrame, profiles: DataFrame, pool: DataFrame, dept
         statuses, ["team", "_injury_slate", "_key"], "left").select(*BOARD_COLUMNS)
 
 
+def player_form(salaries: DataFrame, stats: DataFrame, plays: DataFrame, events: DataFrame) -> DataFrame:
+    """Each statistic of every salaried player over the games before the slate: all of them, and the last three.
+
+    A game counts from the day after its UTC date on.  Only values that are finite decimal numbers count, summed over the
+    game's plays.  Sums run along each player's games once, and each slate takes those of the last game before it.
+    """
+    listed = salaries.where("player_id IS NOT NULL AND slate_date IS NOT NULL").groupBy("slate_date", "player_id").agg(F.max("salary").alias("salary"))
+    text = F.trim("stat_value")
+    values = stats.where((F.col("stat_type") == "statistics") & text.rlike(football.NUMBER_TEXT)).select(
+        "play_id", F.col("athlete_id").try_cast("bigint").alias("player_id"), "category", "stat_key", text.cast("double").alias("value"))
+    games = values.where(F.abs("value") < float("inf")).join(plays.select("play_id", "event_id"), "play_id").groupBy(
+        "player_id", "category", "stat_key", "event_id").agg(F.sum("value").alias("value"))
+    dated = games.join(events.where("game_date IS NOT NULL").select("event_id", "game_date", F.to_date("game_date").alias("day")), "event_id")
+    order = Window.partitionBy("player_id", "category", "stat_key").orderBy("game_date", "event_id")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    running = dated.select(
+        "player_id", "category", "stat_key", "day", F.lead("day").over(order).alias("next_day"), F.count("value").over(so_far).alias("games"),
+        F.sum("value").over(so_far).alias("total"), F.sum("value").over(order.rowsBetween(-2, 0)).alias("last_three_total"))
+    latest = (F.col("slate_date") > F.col("day")) & (F.col("next_day").isNull() | (F.col("slate_date") <= F.col("next_day")))
+    return listed.join(running, "player_id").where(latest).select(
+        "slate_date", "player_id", "category", "stat_key", "games", "total", "last_three_total", "salary")
+
+
+def job_player_form(spark: SparkSession, root: str, as_of: str = "2025-01-15") -> DataFrame:
+    """Form of every salaried player, from all landed feed documents and salary files."""
+    teams = read_table(spark, root, "sport_teams")
+    docs = read_table(spark, root, "sport_docs").unionByName(read_table(spark, root, "sport_updates"))
+    lines = read_table(spark, root, "salary_lines").unionByName(read_table(spark, root, "salary_drops"))
+    plays = football.normalize_plays(football.chosen_plays(docs), teams)
+    stats = football.play_stats(football.play_participants(plays), docs)
+    return player_form(football.parse_salary_lines(lines, as_of)[0], stats, plays, football.game_events(docs, teams))
+
+
 def job_slate_player_board(spark: SparkSession, root: str, as_of: str = "2025-01-15", folder: str | None = None) -> DataFrame:
     """Bring in new salary files, store depth charts, injuries and the player pool, and join them to the board."""
     folder = folder or state_folder(spark, "slates", f"{root.rstrip('/')}@{as_of}")
