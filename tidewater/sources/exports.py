@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,9 +42,11 @@ def read_exports(spark: SparkSession, root: str, data_schema: T.StructType) -> D
     """
     schema = T.StructType([T.StructField("data", data_schema)])
     df = spark.read.schema(schema).option("multiLine", True).option("recursiveFileLookup", True).json(root)
-    base = root.rstrip("/") + "/"
+    base = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/", root.rstrip("/")) + "/"
+    # file paths come percent-encoded, except for the plus sign, which decoding would turn into a blank
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return df.select(
-        F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + base.replace(".", r"\."), "").alias("_ab_source_file_url"),
+        F.substring(path, F.locate(base, path) + len(base), F.length(path)).alias("_ab_source_file_url"),
         F.date_format(F.col("_metadata.file_modification_time"), "yyyy-MM-dd HH:mm:ss xx").alias("_ab_source_file_last_modified"),
         "data",
     )
