@@ -61,3 +61,15 @@ def test_export_files(spark, tmp_path, folder):
     assert row["_ab_source_file_url"] == "metrics/json/ann/day.json" and row["person"] == "ann"
     assert row["data"]["metrics"][0]["data"][0]["qty"] == 12.0
     assert dt.datetime.strptime(row["_ab_source_file_last_modified"], "%Y-%m-%d %H:%M:%S %z")
+
+
+def test_invalid_replies_are_logged_once(spark, tmp_path):
+    reply = "document_id long, chunk_no int, kind string, model_used string, response_text string, input_tokens int, output_tokens int, responded_ts timestamp"
+    rows = [(i, None, "enrichment", "m", text, 1, 1, dt.datetime(2025, 1, 1)) for i, text in enumerate(["{}", "sorry", "[]"])]
+    for _ in range(2):
+        spark.createDataFrame(rows, reply).write.mode("overwrite").parquet(f"{tmp_path}/mail_responses.parquet")
+        table = mail.job_parse_enrichments(spark, str(tmp_path), folder=str(tmp_path / "kept"))
+        assert {r["document_id"]: r["parse_ok"] for r in table.collect()} == {r[0]: r[4] == "{}" for r in rows}
+        logged = sorted(r["document_id"] for r in spark.read.parquet(f"{tmp_path}/kept/processing_log").collect())
+        assert logged == [r[0] for r in rows if r[4] != "{}"]
+        rows = [*rows, (7, None, "enrichment", "m", "no", 1, 1, dt.datetime(2025, 1, 2))]

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tidewater.functions.jsontext import one_array, one_object
 from tidewater.functions.pii import redact, strip_ws
-from tidewater.operators.merge import latest_per_key, replace_groups, replace_keys, upsert
+from tidewater.operators.merge import latest_per_key, replace_groups, replace_keys, unseen, upsert
 from tidewater.operators import quality as Q
 from tidewater.operators.similarity import similar_sets
 from tidewater.session import run_folder, state_folder
@@ -601,12 +601,15 @@ def job_enrichment_requests(spark, root):
 
 
 def job_parse_enrichments(spark, root, run_id: str = "parse_enrichments", folder: str | None = None):
-    """Parse the replies, upsert them by document id into the standing table, and log those that are not valid JSON."""
+    """Parse the replies, upsert them by document id into the standing table, and log the new ones that are not valid JSON."""
     folder = folder or state_folder(spark, "enrichments", root)
     tables = StandingTables(spark, folder)
     parsed, known = parse_enrichments(_responses(spark, root)), tables.read("enrichments")
     stored = tables.write("enrichments", parsed if known is None else replace_keys(known, parsed, ["document_id"]).select(parsed.columns))
-    failures = stored.filter(~F.col("parse_ok")).select(
+    invalid = stored.filter(~F.col("parse_ok"))
+    if known is not None:
+        invalid = unseen(invalid, known, ["document_id", "enriched_ts"])
+    failures = invalid.select(
         "document_id", F.lit("enrichment").alias("stage"), F.lit("error").alias("status"),
         F.lit("reply is not a JSON object").alias("message"))
     processing_log(failures, run_id).write.mode("append").parquet(f"{folder}/processing_log")
