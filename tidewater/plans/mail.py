@@ -9,7 +9,7 @@ the corpus-wide work on both sides of them is here.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -676,32 +676,30 @@ def mail_document_run(spark: SparkSession, docs: DataFrame, pages: DataFrame, re
     id.  Transactions replace all rows of every reprocessed statement.
     Returns ``(stage, rows)`` per written table.
     """
+    rows = []
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        """Write a table, count its rows on the way, and hand it on as written, so that nothing is computed twice."""
+        written = Observation(name)
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{folder}/{name}")
+        rows.append((name, written.get["rows"]))
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
     routed = route_extraction(pages).select(
         F.col("document_id").alias("id"), F.col("text").alias("raw_text"), "extraction_method", "extraction_status")
-    documents = upsert(docs, routed, ["id"], [F.lit(1)], ["raw_text", "extraction_method", "extraction_status"])
-    enrichments = parse_enrichments(responses)
+    documents = keep("documents", upsert(docs, routed, ["id"], [F.lit(1)], ["raw_text", "extraction_method", "extraction_status"]))
+    keep("redactions", redact_documents(documents))
+    keep("enrichment_requests", enrichment_requests(documents))
+    enrichments = keep("enrichments", parse_enrichments(responses))
+    keep("statement_chunks", statement_chunks(documents, enrichments))
     txns = parse_transactions(responses)
-    empty_txns = txns.limit(0)
-    reprocessed = enrichments.filter(F.col("parse_ok") & (F.col("document_type") == "statement")).select(
-        "document_id")
-    stg = stage_mail(documents, enrichments, as_of)
-    tables = {
-        "documents": documents,
-        "redactions": redact_documents(documents),
-        "enrichment_requests": enrichment_requests(documents),
-        "enrichments": enrichments,
-        "statement_chunks": statement_chunks(documents, enrichments),
-        "bank_transactions": replace_groups(empty_txns, txns, reprocessed, "document_id"),
-        "stg_mail": stg,
-        "action_inbox": action_inbox(stg, as_of),
-        "sender_rollup": sender_rollup(stg, as_of),
-        "postings": text_postings(documents),
-        "processing_log": processing_log(processing_outcomes(docs, pages, responses), run_id),
-    }
-    rows = []
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
-        rows.append((name, spark.read.parquet(f"{folder}/{name}").count()))
+    reprocessed = enrichments.filter(F.col("parse_ok") & (F.col("document_type") == "statement")).select("document_id")
+    keep("bank_transactions", replace_groups(txns.limit(0), txns, reprocessed, "document_id"))
+    stg = keep("stg_mail", stage_mail(documents, enrichments, as_of))
+    keep("action_inbox", action_inbox(stg, as_of))
+    keep("sender_rollup", sender_rollup(stg, as_of))
+    keep("postings", text_postings(documents))
+    keep("processing_log", processing_log(processing_outcomes(docs, pages, responses), run_id))
     return spark.createDataFrame(rows, "stage string, rows long")
 
 
