@@ -1,9 +1,12 @@
-"""Fingerprints of documents that tell which paragraphs differ between two versions.
+"""Fingerprints of documents that tell how many paragraphs differ between two versions.
 
-A fingerprint is an invertible Bloom lookup sketch: every paragraph digest is added to one cell of each third of the
-sketch.  Subtracting two sketches cancels what the versions share.  Peeling then takes out a cell that holds a single
-digest, which may leave others alone in their cells, until the differing digests are known.  Peeling that gets stuck
-is tried again with a larger sketch.  Everything runs on built-in functions.
+A fingerprint is an invertible Bloom lookup sketch: every paragraph digest is added, by exclusive or, to one cell of
+each third of the sketch.  Subtracting two sketches cancels what the versions share.  Peeling then takes out the cells
+that hold a single digest, which leaves others alone in their cells, until all differing digests are known.  Peeling
+that gets stuck is tried again with a larger sketch.
+
+A long text's digests are dealt by their leading bits into blocks with a sketch of their own, so the work and the size
+of a fingerprint grow with the text and not with its square.  Everything runs on built-in functions.
 """
 
 from __future__ import annotations
@@ -11,150 +14,184 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FINGERPRINT_CELLS = 12
-SKETCH_CELLS = (18, 36, 60)
-BLOCK_DIGESTS = 5
-DIGESTS = "array<bigint>"
-LONG_CHARS = 200
-CUT_CHARS = 128
-SENTENCE_END = r"(?<=[.!?؟।]\s)|(?<=[。！？])"
+BLOCK_DIGESTS = 10
+# Cells of each third of a sketch: of a fingerprint, and of the larger ones that are tried when peeling gets stuck.
+WIDTHS = (8, 16, 32, 64)
+PEEL_ROUNDS = 10
+MOST_LEVELS = 31
+
+SHORT_CHARS = 40
+LONG_CHARS = 100
+WORDS_A_CUT = 10
+CHARS_A_CUT = 64
+WORD_CHARS = 32
+SENTENCES = rf"(?s).{{{SHORT_CHARS},}}?(?:[.!?؟।]\s|[。！？])|(?s).+"
+
+CHECK_BITS = 24
+CHECK_MASK = (1 << CHECK_BITS) - 1
+
 
+def _with(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-def _stretch_digests(stretch: Column) -> Column:
-    """Digests of a long text without sentence ends, cut about every ``CUT_CHARS`` characters where four of them say so."""
 
-    def cut(chars: Column) -> Column:
-        def chosen(i: Column) -> Column:
-            return F.pmod(F.xxhash64(*[F.get(chars, i - k) for k in range(1, 5)]), F.lit(CUT_CHARS)) == 0
+def _sealed(hashed: Column) -> Column:
+    """A hash whose last bits check the others, so that a cell shows whether it holds a single digest."""
+    return hashed.bitwiseAND(F.lit(~CHECK_MASK)).bitwiseOR(_check(hashed))
+
+
+def _check(digest: Column) -> Column:
+    return F.xxhash64(F.shiftright(digest, CHECK_BITS)).bitwiseAND(F.lit(CHECK_MASK))
 
-        inner = F.filter(F.sequence(F.lit(4), F.size(chars) - 1), chosen)
-        edges = F.concat(F.array(F.lit(0)), inner, F.array(F.size(chars)))
-        return F.transform(F.array(edges), lambda at: F.transform(
-            F.sequence(F.lit(1), F.size(at) - 1), lambda k: F.xxhash64(F.slice(chars, F.get(at, k - 1) + 1, F.get(at, k) - F.get(at, k - 1)))))[0]
 
-    return F.transform(F.array(F.split(stretch, "")), cut)[0]
+def _stretch_hashes(stretch: Column) -> Column:
+    """Hashes of the pieces of a long stretch without sentence ends, cut after words (or characters) that say so."""
+
+    def pieces(units: Column, chosen) -> Column:
+        inner = F.filter(F.sequence(F.lit(1), F.size(units)), lambda i: chosen(units, i) & (i < F.size(units)))
+        return _with(F.concat(F.array(F.lit(0)), inner, F.array(F.size(units))), lambda at: F.transform(
+            F.slice(at, 2, F.size(at) - 1), lambda end, k: F.xxhash64(F.slice(units, F.get(at, k) + 1, end - F.get(at, k)))))
+
+    def after_word(units: Column, i: Column) -> Column:
+        return F.pmod(F.xxhash64(F.get(units, i - 1)), F.lit(WORDS_A_CUT)) == 0
+
+    def after_chars(units: Column, i: Column) -> Column:
+        return F.pmod(F.xxhash64(*[F.get(units, i - k) for k in range(1, 4)]), F.lit(CHARS_A_CUT)) == 0
+
+    def cut(words: Column) -> Column:
+        return F.when(F.size(words) * WORD_CHARS >= F.length(stretch), pieces(words, after_word)).otherwise(
+            _with(F.split(stretch, ""), lambda chars: pieces(chars, after_chars)))
+
+    return _with(F.split(stretch, r"(?<=\s)"), cut)
 
 
 def paragraph_digests(text: Column) -> Column:
-    """The distinct 64-bit digests of a text's paragraphs.
+    """The distinct 64-bit digests of a text's paragraphs; an empty text has one.
 
-    A paragraph is a line.  A long line is cut at its sentence ends and a long sentence where its characters say so, so
-    that an edit changes only the digests near it.
+    A paragraph is a line.  Longer lines are cut at sentence ends and long sentences where their words say so, so that
+    an edit changes only the digests near it.
     """
 
-    def whole_or(part: Column, smaller: Column) -> Column:
-        return F.when(F.length(part) <= LONG_CHARS, F.array(F.xxhash64(part))).otherwise(smaller)
+    def whole_or(part: Column, most: int, smaller: Column) -> Column:
+        return F.when(F.length(part) <= most, F.array(F.xxhash64(part))).otherwise(smaller)
 
     def sentences(line: Column) -> Column:
-        return F.flatten(F.transform(F.split(line, SENTENCE_END), lambda s: whole_or(s, _stretch_digests(s))))
+        return F.flatten(F.transform(F.regexp_extract_all(line, F.lit(SENTENCES), F.lit(0)), lambda s: whole_or(s, LONG_CHARS, _stretch_hashes(s))))
 
-    return F.array_distinct(F.flatten(F.transform(F.split(text, "\n"), lambda line: whole_or(line, sentences(line)))))
+    hashes = F.flatten(F.transform(F.split(text, "\n"), lambda line: whole_or(line, SHORT_CHARS, sentences(line))))
+    return F.array_distinct(F.transform(hashes, _sealed))
 
 
-def _check(digest: Column) -> Column:
-    return F.xxhash64(digest, F.lit(1))
+def _placed(digests: Column) -> Column:
+    """Digests beside the hash that chooses their cells."""
+    return F.transform(digests, lambda d: F.struct(d.alias("key"), F.xxhash64(d).alias("at")))
 
 
-def _places(check: Column, cells: Column) -> Column:
-    """One cell of each third of a sketch of at most 63 cells, as bits of an integer."""
-    third, one = (cells / 3).cast("int"), F.lit(1).cast("bigint")
-    return F.expr("0L") + sum(F.call_function("shiftleft", one, F.pmod(F.shiftright(check, 20 * i), third).cast("int") + third * i) for i in range(3))
+def sketch(placed: Column, width: int) -> Column:
+    """The ``3 * width`` cells of a sketch: each the exclusive or of its digests.  Each width reads bits of its own."""
+    bits = width.bit_length() - 1
+    first = 3 * sum(w.bit_length() - 1 for w in WIDTHS if w < width)
 
+    def third(t: int) -> Column:
+        def cell(i: Column) -> Column:
+            return F.aggregate(placed, F.lit(0).cast("bigint"), lambda sum_, d: F.when(
+                F.shiftright(d["at"], first + t * bits).bitwiseAND(F.lit(width - 1)) == i, sum_.bitwiseXOR(d["key"])).otherwise(sum_))
 
-def sketch(digests: Column, cells: Column) -> Column:
-    """Cells ``(n, key, check)``: how many digests a cell got, and the exclusive or of them and of their checks."""
+        return F.transform(F.array(*[F.lit(i).cast("bigint") for i in range(width)]), cell)
 
-    def place(d: Column) -> Column:
-        return F.transform(F.array(_check(d)), lambda c: F.struct(d.alias("key"), c.alias("check"), _places(c, cells).alias("places")))[0]
+    return F.concat(third(0), third(1), third(2))
 
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("key"), F.lit(0).cast("bigint").alias("check"))
 
-    def fill(placed: Column) -> Column:
-        def cell(i: Column) -> Column:
-            def add(c: Column, d: Column) -> Column:
-                return F.when(F.getbit(d["places"], i) == 1, F.struct(
-                    (c["n"] + 1).alias("n"), c["key"].bitwiseXOR(d["key"]).alias("key"), c["check"].bitwiseXOR(d["check"]).alias("check"))).otherwise(c)
+def subtract(left: Column, right: Column) -> Column:
+    """The sketch of the digests that only one of two sketches has."""
+    return F.zip_with(left, right, lambda a, b: a.bitwiseXOR(b))
 
-            return F.aggregate(placed, empty, add)
 
-        return F.transform(F.sequence(F.lit(0), cells - 1), cell)
+def peel(difference: Column, width: int) -> Column:
+    """How many digests a subtracted sketch holds; null if peeling gets stuck."""
 
-    # One round over a single value, so that the placed digests are computed once and not for every cell.
-    return F.transform(F.array(F.transform(digests, place)), fill)[0]
+    def step(state: Column, _: Column) -> Column:
+        single = F.array_distinct(F.filter(state["cells"], lambda c: (c != 0) & (_check(c) == c.bitwiseAND(F.lit(CHECK_MASK)))))
+        return _with(single, lambda keys: F.when(F.size(keys) == 0, state).otherwise(F.struct(
+            _with(_placed(keys), lambda placed: subtract(state["cells"], sketch(placed, width))).alias("cells"),
+            (state["found"] + F.size(keys)).alias("found"))))
 
+    def finish(state: Column) -> Column:
+        return F.when(F.forall(state["cells"], lambda c: c == 0), state["found"])
 
-def subtract(left: Column, right: Column) -> Column:
-    """The sketch of what only one side has; digests of the right side count -1."""
-    return F.zip_with(left, right, lambda a, b: F.struct(
-        (a["n"] - b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key"), a["check"].bitwiseXOR(b["check"]).alias("check")))
+    start = F.struct(difference.alias("cells"), F.lit(0).alias("found"))
+    return F.aggregate(F.array(*map(F.lit, range(PEEL_ROUNDS))), start, step, finish)
 
 
-def peel(difference: Column, most: Column, cells: Column) -> Column:
-    """The digests in a subtracted sketch, at most ``most``; null if peeling gets stuck."""
+def levels(digests: Column) -> Column:
+    """How often the digests are halved to leave at most about ``BLOCK_DIGESTS`` in a block."""
+    return F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(F.size(digests), F.lit(1)) / F.lit(BLOCK_DIGESTS)))).cast("int")
 
-    def take(state: Column, pure: Column) -> Column:
-        left = F.transform(state["cells"], lambda c, i: F.when(F.getbit(pure["places"], i) == 1, F.struct(
-            (c["n"] - pure["n"]).alias("n"), c["key"].bitwiseXOR(pure["key"]).alias("key"),
-            c["check"].bitwiseXOR(pure["check"]).alias("check"))).otherwise(c))
-        return F.struct(left.alias("cells"), F.concat(state["found"], F.array(pure["key"])).alias("found"))
 
-    def step(state: Column, _: Column) -> Column:
-        pure = F.slice(F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (_check(c["key"]) == c["check"])), 1, 1)
-        placed = F.transform(pure, lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"), c["check"].alias("check"), _places(c["check"], cells).alias("places")))
-        return F.aggregate(placed, state, take)
+def block_sketches(digests: Column, halvings: Column) -> Column:
+    """The blocks of a text's digests, ``(placed, cells)`` each, after ``halvings`` halvings by their leading bits."""
 
-    def finish(state: Column) -> Column:
-        stuck = F.exists(state["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0))
-        return F.when(~stuck, state["found"])
+    def halve(blocks: Column, level: Column) -> Column:
+        def half(block: Column, bit: int) -> Column:
+            return F.filter(block, lambda d: F.getbit(d["key"], F.lit(64) - level) == bit)
+
+        return F.flatten(F.transform(blocks, lambda b: F.array(half(b, 0), half(b, 1))))
 
-    start = F.struct(difference.alias("cells"), F.array().cast(DIGESTS).alias("found"))
-    return F.aggregate(F.sequence(F.lit(0), most), start, step, finish)
+    order = F.slice(F.array(*[F.lit(i) for i in range(1, MOST_LEVELS)]), F.lit(1), halvings)
+    blocks = F.aggregate(order, F.array(_placed(digests)), halve)
+    return F.transform(blocks, lambda b: F.struct(b.alias("placed"), sketch(b, WIDTHS[0]).alias("cells")))
 
 
-def differing_digests(left: Column, right: Column) -> Column:
-    """Digests that only one of two digest arrays has, recovered from sketches.
+def fingerprint(digests: Column, blocks: Column) -> Column:
+    """A sketch as text: the number of digests, and the cells of all blocks in base 64."""
+    cells = F.transform(F.flatten(F.transform(blocks, lambda b: b["cells"])), lambda c: F.lpad(F.hex(c), 16, "0"))
+    return F.concat_ws(":", F.size(digests).cast("string"), F.base64(F.unhex(F.array_join(cells, ""))))
 
-    The digests are dealt into blocks with a sketch of their own, so the work grows with the number of paragraphs and
-    not with its square; only a block that gets stuck is tried again larger.  A block stuck at every size gives what
-    a direct comparison of its digests gives.
+
+def differing(left: Column, right: Column) -> Column:
+    """How many digests only one of two texts has, from their block sketches of equal number.
+
+    The sketches of the fingerprints are subtracted and peeled.  A block that gets stuck is sketched again larger; one
+    stuck at every width, less than one in a billion, counts as sharing nothing.
     """
-    blocks = F.ceil((F.size(left) + F.size(right)) / BLOCK_DIGESTS).cast("int")
 
-    def recover(block: Column) -> Column:
-        def attempt(found: Column, cells: Column) -> Column:
-            difference = subtract(sketch(block["a"], cells), sketch(block["b"], cells))
-            return F.coalesce(found, peel(difference, F.size(block["a"]) + F.size(block["b"]), cells))
+    def recover(a: Column, b: Column) -> Column:
+        def larger(width: int) -> Column:
+            return peel(subtract(sketch(a["placed"], width), sketch(b["placed"], width)), width)
 
-        direct = F.concat(F.array_except(block["a"], block["b"]), F.array_except(block["b"], block["a"]))
-        return F.coalesce(F.aggregate(F.array(*map(F.lit, SKETCH_CELLS)), F.lit(None).cast(DIGESTS), attempt), direct)
+        return F.coalesce(peel(subtract(a["cells"], b["cells"]), WIDTHS[0]), *map(larger, WIDTHS[1:]), F.size(a["placed"]) + F.size(b["placed"]))
 
-    def own(digests: Column, i: Column) -> Column:
-        return F.filter(digests, lambda d: F.pmod(d, blocks) == i)
+    return F.aggregate(F.zip_with(left, right, recover), F.lit(0), lambda total, n: total + n)
 
-    dealt = F.transform(F.sequence(F.lit(0), F.greatest(blocks, F.lit(1)) - 1), lambda i: F.struct(own(left, i).alias("a"), own(right, i).alias("b")))
-    return F.flatten(F.transform(dealt, recover))
 
+def likeness(left: str, right: str) -> Column:
+    """Shared paragraphs as a part of all paragraphs of two texts, from 0 to 1.
 
-def likeness(left: Column, right: Column) -> Column:
-    """Shared paragraphs as a part of all paragraphs of two digest arrays, from 0 to 1."""
-    both, differ = F.size(left) + F.size(right), F.size(differing_digests(left, right))
-    return F.when(both == 0, 1.0).otherwise((both - differ) / (both + differ))
+    ``left`` and ``right`` name columns of digests, with their halvings and blocks in ``<name>_levels`` and
+    ``<name>_blocks``.  The text with fewer blocks gets a larger sketch, with as many as the other.
+    """
 
+    def matched(own: str, other: str) -> Column:
+        return F.when(F.col(f"{own}_levels") < F.col(f"{other}_levels"), block_sketches(F.col(own), F.col(f"{other}_levels"))).otherwise(F.col(f"{own}_blocks"))
 
-def fingerprint(digests: Column) -> Column:
-    """A small sketch as text: the count and the key of each cell."""
-    return F.array_join(F.transform(sketch(digests, F.lit(FINGERPRINT_CELLS)), lambda c: F.concat_ws(":", c["n"], F.lower(F.hex(c["key"])))), ",")
+    both, differ = F.size(left) + F.size(right), differing(matched(left, right), matched(right, left))
+    return _with(differ, lambda d: (both - d) / (both + d))
 
 
 def compare_versions(versions: DataFrame) -> DataFrame:
     """Fingerprints of ``text`` and ``edited``, and how much ``text`` is like ``edited`` and like ``next_text``.
 
-    Null texts are empty; an empty text is one empty paragraph.
+    Null texts are empty; an empty text is one empty paragraph.  Repeated rows are compared one by one, and other
+    columns are left out.
     """
-    texts = versions.select("doc_id", *[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "edited", "next_text")])
-    digests = texts.select(
-        "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited")).alias("new"), paragraph_digests(F.col("next_text")).alias("next"))
-    return digests.select(
-        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("new")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("new")).alias("near_edited"), likeness(F.col("own"), F.col("next")).alias("near_next"))
+    sides = {"own": "text", "new": "edited", "next": "next_text"}
+    texts = versions.select("doc_id", *[F.coalesce(c, F.lit("")).alias(c) for c in sides.values()])
+    digests = texts.select("doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                           *[paragraph_digests(F.col(c)).alias(side) for side, c in sides.items()])
+    sized = digests.withColumns({f"{side}_levels": levels(F.col(side)) for side in sides})
+    blocks = sized.withColumns({f"{side}_blocks": block_sketches(F.col(side), F.col(f"{side}_levels")) for side in sides})
+    return blocks.select(
+        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own"), F.col("own_blocks")).alias("fingerprint"),
+        fingerprint(F.col("new"), F.col("new_blocks")).alias("edited_fingerprint"),
+        likeness("own", "new").alias("near_edited"), likeness("own", "next").alias("near_next"))
