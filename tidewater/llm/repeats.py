@@ -3,7 +3,8 @@
 Any window of ``length`` tokens names an anchor: the token n-gram in it with the smallest hash.  Equal windows have
 equal anchors at the same place, so only text around anchors that occur more than once can repeat.  Documents are
 dealt into parts of bounded size.  A part reports each anchor once, and later each piece of text around a repeated
-anchor once, so that a passage found in a third of all documents costs one row per part, not one per document.
+anchor once, so that a passage found in a third of all documents costs one entry per part, not one per document.  What
+a part reports to the same place travels as one compressed row.
 
 Around an anchor that very many places have, such as a frequent short line, most pieces also carry words of their own
 document.  Those pieces are not gathered by anchor: their windows are dealt out one by one by a digest, and a part
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -166,6 +168,22 @@ def _merged(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return out, place
 
 
+def _pack(pieces: list[bytes], facts: np.ndarray) -> bytes:
+    """Pieces of text and a row of numbers for each, compressed together."""
+    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    raw = lengths.tobytes() + facts.T.tobytes() + b"".join(pieces)
+    return np.array([len(pieces), len(raw)]).tobytes() + pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> tuple[list[bytes], np.ndarray]:
+    """What ``_pack`` was given."""
+    count, size = np.frombuffer(packed, np.int64, 2).tolist()
+    raw = pa.decompress(packed[16:], decompressed_size=size, codec="zstd", asbytes=True)
+    table = np.frombuffer(raw, np.int64, 4 * count).reshape(4, count)
+    ends = (32 * count + np.cumsum(table[0])).tolist()
+    return [raw[a:b] for a, b in zip([32 * count, *ends], ends)], table[1:].T
+
+
 def mark_repeats(docs: DataFrame, windows: Windows, finish: Callable[[str | None, Tokens, np.ndarray], tuple], schema: str) -> DataFrame:
     """``finish(text, tokens, covered)`` for every row, ``covered`` telling which tokens lie in a repeated window.
 
@@ -202,11 +220,18 @@ def mark_repeats(docs: DataFrame, windows: Windows, finish: Callable[[str | None
                 place[piece] = [int(anchor[i]) if alone[i] else int(anchor[i]) % parts, 1, doc_id, doc_id]
                 if alone[i]:
                     digests.append(_digests(tokens, first[i], last[i], windows.length))
-        out = pd.DataFrame(list(seen.values()), columns=["bucket", "times", "least", "most"], dtype="int64").assign(piece=list(seen))
+        out = deal_pieces(list(seen), np.array(list(seen.values()), np.int64).reshape(-1, 4))
         if single:
             out = pd.concat([out, deal_windows(np.array(list(single.values()), np.int64), digests)], ignore_index=True)
         return out.assign(part=part["part"].iloc[0] if len(part) else 0)
 
+    def deal_pieces(pieces: list[bytes], facts: np.ndarray) -> pd.DataFrame:
+        """Whole pieces as one row per bucket."""
+        by = np.argsort(facts[:, 0], kind="stable")
+        groups = np.split(by, np.flatnonzero(np.diff(facts[by, 0])) + 1) if len(by) else []
+        packed = [_pack([pieces[i] for i in g.tolist()], facts[g, 1:]) for g in groups]
+        return pd.DataFrame({"bucket": np.array([facts[g[0], 0] for g in groups], np.int64), "pieces": packed})
+
     def deal_windows(pieces: np.ndarray, digests: list[bytes]) -> pd.DataFrame:
         """The windows of pieces, each once, as one row per bucket; these buckets come after those of whole pieces."""
         found = np.zeros(sum(map(len, digests)) // 16, WINDOW)
@@ -219,29 +244,33 @@ def mark_repeats(docs: DataFrame, windows: Windows, finish: Callable[[str | None
         found, bucket = found[by], bucket[by]
         head = np.flatnonzero(np.append(True, np.diff(bucket) != 0))
         packed = [g.tobytes() for g in np.split(found, head[1:])]
-        return pd.DataFrame({"bucket": bucket[head], "times": 0, "least": 0, "most": 0, "piece": packed})
+        return pd.DataFrame({"bucket": bucket[head], "pieces": packed})
 
     def judge(bucket: pd.DataFrame) -> pd.DataFrame:
         if bucket["bucket"].iloc[0] >= parts:
             return judge_windows(bucket)
-        whole = bucket.groupby("piece", sort=False).agg(times=("times", "sum"), least=("least", "min"), most=("most", "max"))
+        packs = [_unpack(p) for p in bucket["pieces"]]
+        reports = pd.DataFrame(np.concatenate([facts for _, facts in packs]), columns=["times", "least", "most"])
+        reports["piece"] = [p for pieces, _ in packs for p in pieces]
+        reports["part"] = np.repeat(bucket["part"].to_numpy(), [len(pieces) for pieces, _ in packs])
+        whole = reports.groupby("piece", sort=False).agg(times=("times", "sum"), least=("least", "min"), most=("most", "max"))
         pieces = whole.index.tolist()
         runs = windows.repeats(pieces, *(whole[c].to_numpy() for c in ("times", "least", "most")))
         hit = {p: np.array(r, np.int64).tobytes() for p, r in zip(pieces, runs) if r}
-        named = bucket[bucket["piece"].isin(hit)]
+        named = reports[reports["piece"].isin(hit)]
         key = [xxhash.xxh3_64_intdigest(p) - (1 << 63) for p in named["piece"]]
         return pd.DataFrame({"part": named["part"], "piece": np.array(key, np.int64), "runs": [hit[p] for p in named["piece"]], "single": False})
 
     def judge_windows(bucket: pd.DataFrame) -> pd.DataFrame:
         """For each part, those of its windows that repeat, in one row."""
-        found = np.frombuffer(b"".join(bucket["piece"]), WINDOW)
+        found = np.frombuffer(b"".join(bucket["pieces"]), WINDOW)
         whole, place = _merged(found)
         hit, ids = windows.rule(whole["times"], whole["least"], whole["most"])
         out = np.zeros(len(found), VERDICT)
         for name in ("high", "low", "anchor"):
             out[name] = found[name]
         out["id"] = ids[place]
-        ends = np.cumsum([len(p) // WINDOW.itemsize for p in bucket["piece"]])
+        ends = np.cumsum([len(p) // WINDOW.itemsize for p in bucket["pieces"]])
         runs = [o[h].tobytes() for o, h in zip(np.split(out, ends[:-1]), np.split(hit[place], ends[:-1]))]
         rows = pd.DataFrame({"part": bucket["part"], "piece": 0, "runs": runs, "single": True})
         return rows[rows["runs"].str.len() > 0]
@@ -282,7 +311,7 @@ def mark_repeats(docs: DataFrame, windows: Windows, finish: Callable[[str | None
     shared = reports.groupBy("bucket").applyInPandas(
         lambda bucket: _shared_anchors(bucket, windows.crowd), "part int, bucket bigint, anchors binary, crowded binary")
     pieces = by_part.cogroup(shared.groupBy("part")).applyInPandas(
-        report_pieces, "bucket bigint, times bigint, least bigint, most bigint, piece binary, part int")
+        report_pieces, "bucket bigint, pieces binary, part int")
     verdicts = pieces.groupBy("bucket").applyInPandas(judge, "part int, piece bigint, runs binary, single boolean")
     marked = by_part.cogroup(verdicts.groupBy("part")).applyInPandas(cover, f"doc_id bigint, known boolean, {schema}")
     return marked.select(F.when(F.col("known"), F.col("doc_id")).alias("doc_id"), *names)
