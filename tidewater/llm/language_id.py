@@ -20,6 +20,7 @@ from tidewater.sources.tables import read_table
 GRAM_BITS = 14
 GRAMS = 1 << GRAM_BITS
 SAMPLE_ROWS = 4000
+LISTED_LANGUAGES = 10_000
 AMBIGUOUS_BELOW = 0.02
 UNKNOWN = "und"
 PIECE_BYTES = 1 << 20
@@ -81,14 +82,19 @@ def labelled_sample(labelled: DataFrame, rows: int) -> DataFrame:
     """About ``rows`` distinct labelled texts, as many of each language, picked by a hash of the text.
 
     A first pass counts the distinct texts of each language by their hashes; the second keeps a hash range of each
-    language, so only texts of the sample are ever moved.  The range always has a language's smallest hash, so that no
-    language is lost, and copies count once.
+    language.  The ranges are listed first, one small row per language, and filter the texts where they are read, so
+    only texts of the sample are ever moved.  More than ``LISTED_LANGUAGES`` languages are joined by a shuffle instead.
+    The range always has a language's smallest hash, so that no language is lost, and copies count once.
     """
     pick = F.pmod(F.xxhash64("text"), F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text", pick.alias("pick"))
     sizes = known.groupBy("lang").agg(F.approx_count_distinct("pick").alias("n_lang"), F.min("pick").alias("least"))
     each = F.greatest(F.lit(1), F.floor(F.lit(rows) / F.count(F.lit(1)).over(Window.partitionBy())))
     shares = sizes.withColumn("most", each).withColumn("reach", F.greatest("least", 2 * F.col("most") / F.col("n_lang")))
+    shares = shares.select("lang", "most", "reach")
+    listed = shares.limit(LISTED_LANGUAGES + 1).collect()
+    if len(listed) <= LISTED_LANGUAGES:
+        shares = F.broadcast(labelled.sparkSession.createDataFrame(listed, shares.schema))
     near = known.join(shares, "lang").where(F.col("pick") <= F.col("reach")).select("lang", "text", "pick", "most").distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy("pick"))
     return near.withColumn("place", place).where(F.col("place") <= F.col("most")).select("lang", "text")
