@@ -11,7 +11,8 @@ import heapq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.session import run_folder
+from tidewater.session import state_folder
+from tidewater.sources.standing import StandingTables
 from tidewater.sources.tables import read_table
 
 SLOTS = 8192
@@ -20,9 +21,9 @@ RECORD_BYTES = 8
 MAP_SCHEMA = "version int, virtual_slot int, shard int, first_row bigint"
 
 
-def virtual_slot(key: Column, slots: int = SLOTS) -> Column:
-    """The slot of a record key; null keys share one slot."""
-    return F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
+def virtual_slot(*key: Column, slots: int = SLOTS) -> Column:
+    """The slot of a record key of one or more columns; only records equal in all of them are sure to share one."""
+    return F.pmod(F.xxhash64(*key), F.lit(slots)).cast("int")
 
 
 def slot_totals(records: DataFrame) -> dict[int, tuple[int, int]]:
@@ -71,19 +72,25 @@ def rebalance(placed: dict[int, int], totals: dict[int, tuple[int, int]], shards
     return placed
 
 
-def save_map(spark: SparkSession, placed: dict[int, int], totals: dict[int, tuple[int, int]], version: int, folder: str) -> DataFrame:
-    """Store a version of the map below ``folder`` and read it back.
+def update_map(spark: SparkSession, totals: dict[int, tuple[int, int]], shards: int, folder: str) -> DataFrame:
+    """The slot map kept below ``folder``, edited for new totals or more shards and stored as its next version.
 
+    The first run makes the map; a later one moves only the slots it must, and an unchanged map is not stored again.
     ``first_row`` is the place of a slot's first record in its shard, slots of a shard lying one after the other.
     """
-    rows, filled = [], {}
+    tables = StandingTables(spark, folder)
+    stored = tables.read("slots")
+    known = sorted(stored.select(*(c.split()[0] for c in MAP_SCHEMA.split(", "))).collect()) if stored is not None else []
+    old = {r["virtual_slot"]: r["shard"] for r in known}
+    placed = rebalance(old, totals, shards) if old else spread_slots(totals, shards)
+    version, rows, filled = known[0]["version"] if known else 0, [], {}
     for slot in sorted(placed):
         first = filled.get(placed[slot], 0)
-        rows.append((version, slot, placed[slot], first))
+        rows.append((slot, placed[slot], first))
         filled[placed[slot]] = first + totals.get(slot, (0, 0))[1]
-    path = f"{folder}/version-{version}"
-    spark.createDataFrame(rows, MAP_SCHEMA).coalesce(1).write.parquet(path)
-    return spark.read.schema(MAP_SCHEMA).parquet(path)
+    if stored is not None and rows == [tuple(r)[1:] for r in known]:
+        return stored
+    return tables.write("slots", spark.createDataFrame([(version + 1, *row) for row in rows], MAP_SCHEMA).coalesce(1))
 
 
 def place_records(records: DataFrame, slot_map: DataFrame) -> DataFrame:
@@ -98,16 +105,17 @@ def place_records(records: DataFrame, slot_map: DataFrame) -> DataFrame:
             .withColumn("slot", F.col("first_row") + F.col("within") - 1).drop("within", "first_row"))
 
 
-def job_shard_records(spark: SparkSession, root: str) -> DataFrame:
+def job_shard_records(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Every document's shard (0 to 23) under the law ``bytes``: shards of nearly equal size.
 
-    A null text has no bytes and the checksum of an empty one.  Rows that repeat an id share a virtual slot.
+    The slot map stays in ``folder`` (by default one for each ``root``), so documents added later move few others.  A
+    null text has no bytes and the checksum of an empty one.  Ids may be missing or repeat: the text takes part in
+    choosing the slot, so only rows equal in both share one.
     """
     text = F.coalesce("text", F.lit(""))
-    records = read_table(spark, root, "documents").select(
-        "doc_id", (F.octet_length(text) + RECORD_BYTES).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
-        virtual_slot(F.col("doc_id")).alias("virtual_slot"))
-    totals = slot_totals(records.select("virtual_slot", "size"))
-    slot_map = save_map(spark, spread_slots(totals, SHARDS), totals, 1, run_folder(spark, "slot_map"))
+    sized = read_table(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + RECORD_BYTES).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
+    records = sized.withColumn("virtual_slot", virtual_slot(F.col("doc_id"), F.col("size"), F.col("text_crc32")))
+    slot_map = update_map(spark, slot_totals(records.select("virtual_slot", "size")), SHARDS, folder or state_folder(spark, "slot_map", root))
     return place_records(records, slot_map).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
