@@ -14,8 +14,6 @@ from tidewater.llm.components import store
 from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
 
-ROW_KEY = "row_key"
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is recognised.
@@ -30,13 +28,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near copies: the one with the smallest id, a null id being larger than any other.
 
-    Ids may be missing or repeat, so rows are told apart by a key of their own, written with them.
+    Ids may be missing or repeat, so rows are told apart by a key of their own, written with them under a name that no
+    column has.
     """
-    keyed = store(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), f"{run_folder(spark, 'near-copies')}/rows")
-    groups = simhash.near_duplicates(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"))
-    members = groups.select(F.col("doc_id").alias(ROW_KEY), "component_id").join(keyed.select(ROW_KEY, "doc_id"), ROW_KEY)
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY)).alias("first"))
-    return keyed.join(first.select(f"first.{ROW_KEY}"), ROW_KEY, "left_semi").select(docs.columns)
+    row_key = "row_key" + "_" * max(map(len, docs.columns))
+    keyed = store(docs.withColumn(row_key, F.monotonically_increasing_id()), f"{run_folder(spark, 'near-copies')}/rows")
+    groups = simhash.near_duplicates(keyed.select(F.col(row_key).alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias(row_key), "component_id").join(keyed.select(row_key, "doc_id"), row_key)
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row_key)).alias("first"))
+    return keyed.join(first.select(f"first.{row_key}"), row_key, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
