@@ -216,6 +216,19 @@ def test_salary_inbox_processes_each_file_once(spark, tmp_path):
     assert len(first) == 1 and sorted(map(tuple, first)) == sorted(map(tuple, again))
 
 
+def test_a_new_salary_file_rewrites_one_bucket(spark, tmp_path):
+    def files(*numbers):
+        rows = [(f"inbox/Salaries_202410{n:02d}.csv", i, line) for n in numbers
+                for i, line in enumerate(("Name,ID,Roster Position,Position,Salary", f"Ann Bee,{n},QB,QB,{n}00"), 1)]
+        return spark.createDataFrame(rows, "source_file string, line_no int, line string")
+
+    folder = str(tmp_path / "salaries")
+    before = set(football.ingest_salary_inbox(spark, files(*range(1, 20)), folder).inputFiles())
+    table = football.ingest_salary_inbox(spark, files(*range(1, 21)), folder)
+    assert {r.player_id for r in table.collect()} == set(range(1, 21)) and table.count() == 20
+    assert len(set(table.inputFiles()) - before) == 1 and len(before - set(table.inputFiles())) <= 1
+
+
 def test_select_games_order_and_limit(spark):
     events = spark.createDataFrame(
         [(e, 2024, "regular", w) for e, w in [(30, 2), (10, 2), (20, 1), (40, 19), (50, 3)]]

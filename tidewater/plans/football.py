@@ -684,23 +684,27 @@ SALARY_KEY = ["slate_date", "source_file", "salary_key", "roster_position", "pos
 def ingest_salary_inbox(spark: SparkSession, lines: DataFrame, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Process the inbox files not processed before into the salary table kept under ``folder``.
 
-    The processed-file log is appended only after the table is replaced, so a
-    run that dies in between processes those files again on restart, and the
-    keyed upsert makes that replay harmless.  Unreadable files are recorded by
-    name in ``folder/quarantine`` and counted as processed.
+    The table lies in buckets of the file name, so a run rewrites only the
+    buckets of its new files.  The processed-file log is appended only after
+    that, so a run that dies in between processes those files again on
+    restart, and the keyed upsert makes that replay harmless.  Unreadable
+    files are recorded by name in ``folder/quarantine`` and counted as
+    processed.
     """
-    tables, done_path = StandingTables(spark, folder), f"{folder}/processed"
+    tables, done_path = BucketedTables(spark, folder, "source_file"), f"{folder}/processed"
     current = tables.read("salaries")
     new_lines = lines
-    if path_exists(spark, done_path):
+    if current is not None and path_exists(spark, done_path):
         new_lines = unseen(lines, spark.read.schema("source_file string").parquet(done_path), ["source_file"])
-    if current is not None and new_lines.isEmpty():
-        return current
+        if new_lines.isEmpty():
+            return current
     rows, quarantined = parse_salary_lines(new_lines, as_of)
-    if current is not None:
-        both = current.withColumn("_new", F.lit(0)).unionByName(rows.withColumn("_new", F.lit(1)))
-        rows = latest_per_key(both, SALARY_KEY, ["_new"]).drop("_new")
-    merged = tables.write("salaries", rows)
+
+    def upsert(present: DataFrame, batch: DataFrame) -> DataFrame:
+        both = present.withColumn("_new", F.lit(0)).unionByName(batch.withColumn("_new", F.lit(1)))
+        return latest_per_key(both, SALARY_KEY, ["_new"]).drop("_new")
+
+    merged = tables.change("salaries", rows, upsert, keys=new_lines.select("source_file"))
     quarantined.write.mode("append").parquet(f"{folder}/quarantine")
     new_lines.select("source_file").distinct().write.mode("append").parquet(done_path)
     return merged

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.plans.football import DEFAULT_AS_OF, ingest_salary_inbox
+from tidewater.sources.buckets import BucketedTables
 from tidewater.sources.inbox import line_inbox_stream
-from tidewater.sources.standing import StandingTables
 
 
 def start_salary_inbox(spark: SparkSession, inbox: str, folder: str, as_of: str = DEFAULT_AS_OF,
@@ -40,4 +40,4 @@ def start_salary_inbox(spark: SparkSession, inbox: str, folder: str, as_of: str
 
 def read_salaries(spark: SparkSession, folder: str) -> DataFrame:
     """The salary table kept by the inbox ingest."""
-    return StandingTables(spark, folder).read("salaries")
+    return BucketedTables(spark, folder, "source_file").read("salaries")
