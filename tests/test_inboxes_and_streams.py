@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
 
 from pyspark.sql import functions as F
 
@@ -24,6 +25,30 @@ def test_document_inbox_validity(spark, tmp_path):
     assert not rows["huge.pdf"].valid and rows["huge.pdf"].file_hash is None and rows["huge.pdf"].file_size_bytes == 109
 
 
+def test_uploads_are_taken_in_once(spark, tmp_path):
+    inbox, folder = tmp_path / "uploads", str(tmp_path / "documents")
+    inbox.mkdir()
+
+    def upload(name, content, at):
+        (inbox / name).write_bytes(content)
+        os.utime(inbox / name, (at, at))
+
+    def run():
+        rows = mail.take_in_uploads(spark, str(inbox), folder, max_bytes=64).collect()
+        return {r.minio_key.rsplit("/", 1)[-1]: (r.id, r.extraction_status, r.duplicate_of) for r in rows}
+
+    upload("note.pdf", b"named as a PDF only", 1_700_000_000)
+    upload("b.pdf", b"%PDF-1.7 letter", 1_700_000_100)
+    upload("a.pdf", b"%PDF-1.7 letter", 1_700_000_200)
+    upload("huge.pdf", b"%PDF-1.7 " + b"x" * 100, 1_700_000_300)
+    first = {"note.pdf": (1, "rejected", None), "b.pdf": (2, "pending", None), "a.pdf": (3, "duplicate", 2), "huge.pdf": (4, "rejected", None)}
+    assert run() == first == run()
+    upload("c.pdf", b"%PDF-1.7 bill", 1_600_000_000)
+    assert run() == first | {"c.pdf": (5, "pending", None)}
+    log = spark.read.parquet(f"{folder}/log").collect()
+    assert sorted((r.document_id, r.status) for r in log) == [(1, "rejected"), (2, "admitted"), (3, "duplicate"), (4, "rejected"), (5, "admitted")]
+
+
 def test_play_upsert_keeps_newer_modification(spark):
     cols = "play_id long, modified timestamp, text string"
     current = spark.createDataFrame([(1, dt.datetime(2024, 11, 3, 18, 5), "new"), (2, dt.datetime(2024, 11, 3), "b")], cols)

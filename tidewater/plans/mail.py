@@ -9,6 +9,8 @@ the corpus-wide work on both sides of them is here.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,8 +19,10 @@ from tidewater.functions.jsontext import one_array, one_object
 from tidewater.functions.pii import redact, strip_ws
 from tidewater.operators.merge import latest_per_key, replace_groups, replace_keys, unseen, upsert
 from tidewater.operators import quality as Q
+from tidewater.operators.ordering import number_in_order
 from tidewater.operators.similarity import similar_sets
 from tidewater.session import run_folder, state_folder
+from tidewater.sources.buckets import BucketedTables
 from tidewater.sources.standing import StandingTables
 from tidewater.sources.tables import processing_log, read_table
 
@@ -92,6 +96,53 @@ def dedup_documents(new: DataFrame, known: DataFrame) -> DataFrame:
     return j.select("id", "file_hash", dup.isNull().alias("admitted"), dup.cast("bigint").alias("duplicate_of"))
 
 
+def may_be_admitted(docs: DataFrame, max_bytes: int = MAX_FILE_BYTES) -> Column:
+    """Whether a listed document is named as a PDF and at most ``max_bytes`` long; an unknown size is no obstacle."""
+    return F.coalesce(F.lower(docs["minio_key"]).endswith(".pdf"), F.lit(False)) & F.coalesce(docs["file_size_bytes"] <= max_bytes, F.lit(True))
+
+
+def judge_documents(new: DataFrame, known: DataFrame) -> DataFrame:
+    """The outcome of every new document, as ``status`` (admitted, duplicate or rejected) and ``message``.
+
+    ``new`` tells by ``valid`` which files are readable PDFs of an accepted size.  The others are rejected and never
+    stand in the way of a valid copy; the rest goes through ``dedup_documents``.
+    """
+    judged = dedup_documents(new.filter("valid"), known).withColumns({
+        "status": F.when(F.col("admitted"), "admitted").otherwise("duplicate"),
+        "message": F.when(F.col("admitted"), "new file").otherwise(F.concat(F.lit("duplicate of "), F.col("duplicate_of").cast("string")))})
+    rejected = new.filter(~F.coalesce("valid", F.lit(False))).select(
+        "id", "file_hash", F.lit(False).alias("admitted"), F.lit(None).cast("bigint").alias("duplicate_of"),
+        F.lit("rejected").alias("status"), F.lit("no PDF, or too large").alias("message"))
+    return judged.unionByName(rejected)
+
+
+def take_in_uploads(spark: SparkSession, inbox: str, folder: str, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
+    """Bring the files uploaded since the last run into the document table kept below ``folder``, and return the table.
+
+    New files get the next ids in order of their upload.  Admitted ones wait for extraction as ``pending``, others stay
+    listed as ``duplicate`` or ``rejected`` and are not looked at again.  Each outcome is logged in ``folder/log``.
+    """
+    tables = BucketedTables(spark, folder, "minio_key")
+    known, files = tables.read("documents"), read_document_inbox(spark, inbox, max_bytes)
+    last = 0
+    if known is not None:
+        last = known.agg(F.max("id")).first()[0] or 0
+        files = unseen(files, known, ["minio_key"])
+        if files.isEmpty():
+            return known
+    new = number_in_order(files, ["ingest_ts", "minio_key"], "id").withColumn("id", F.col("id") + last)
+    stored = known if known is not None else new.limit(0).withColumn("extraction_status", F.lit(None).cast("string"))
+    outcomes = judge_documents(new, stored)
+    state = F.when(F.col("status") == "admitted", "pending").otherwise(F.col("status")).alias("extraction_status")
+    rows = new.drop("valid").join(outcomes.select("id", "duplicate_of", "message", state), "id")
+    table = tables.change("documents", rows, lambda present, batch: present.unionByName(batch), keys=new.select("minio_key"))
+    log = table.filter(F.col("id") > last).select(
+        F.col("id").alias("document_id"), F.lit("intake").alias("stage"),
+        F.when(F.col("extraction_status") == "pending", "admitted").otherwise(F.col("extraction_status")).alias("status"), "message")
+    processing_log(log, uuid.uuid4().hex).write.mode("append").parquet(f"{folder}/log")
+    return table
+
+
 def _distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.select("document_id", "page_no", "text_layer", "ocr_text", "ocr_confidences").distinct()
 
