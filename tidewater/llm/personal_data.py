@@ -172,9 +172,14 @@ def label_words(text: str) -> Iterator[tuple[list[int], list[int]]]:
 def labelled_words(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     """A small labelled table ``(shapes, labels)``: up to ``rows`` sequences of texts that have digits or ``@``.
 
-    The texts are those with the smallest hashes, so the choice does not depend on the file layout.
+    The texts are those with the smallest hashes, so the choice does not depend on the file layout, and copies count
+    once.  A first pass counts the texts; the second keeps a range of hashes with about twice as many texts as needed,
+    so only those are ever moved.
     """
-    some = docs.where(F.col("text").rlike("[0-9@]")).select("text").orderBy(F.xxhash64("text"), "text").limit(rows)
+    marked = docs.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("pick"))
+    known = marked.agg(F.approx_count_distinct("pick")).first()[0]
+    reach = min((2 * rows << 64) // max(known, 1), (1 << 64) - 1) - (1 << 63)
+    some = marked.where(F.col("pick") <= F.lit(reach)).distinct().orderBy("pick", "text").select("text").limit(rows)
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
