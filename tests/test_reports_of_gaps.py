@@ -31,6 +31,12 @@ def test_similar_sets_are_all_pairs_that_reach_the_threshold(spark, threshold):
     assert found == {pair: value for pair, value in want.items() if value >= threshold}
 
 
+def test_similar_sets_are_compared_where_they_meet(spark):
+    sets = spark.createDataFrame([(i, [f"common {i % 2}", "common", f"rare {i}"]) for i in range(20)], "id int, items array<string>")
+    plan = similar_sets(sets, 0.5)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "other#" in line], "pairs are moved before they are compared"
+
+
 def test_payee_spellings(spark):
     payees = ["Pier Cafe"] * 5 + ["PIER  CAFÉ ", "pier caf", "pier caf", "Pier Cafes", "ab", "ab", "abc", "Corner Market #12", "corner market #1", None, " "]
     names = [" ".join(p.lower().split()) for p in payees if p and p.strip()]
