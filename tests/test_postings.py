@@ -56,3 +56,24 @@ def test_refresh_postings_redoes_changed_documents_only(spark):
     kept_removed = refreshed.filter("document_id = 3")
     # document 3 vanished from the source but its postings are only dropped when it is reprocessed
     assert sorted(map(tuple, refreshed.subtract(kept_removed).collect())) == sorted(map(tuple, rebuilt.collect()))
+
+
+def test_common_terms_bring_no_documents(spark):
+    n = 60
+    postings = spark.createDataFrame([(t, i, 2) for i in range(n) for t in (f"own{i}", "shared")], "term string, document_id long, tf int")
+    stg = spark.createDataFrame([(i, "Pier", "Bill.", None) for i in range(n)], "id long, sender string, summary string, document_date date")
+    queries = spark.createDataFrame([(i, f"own{i} shared") for i in range(n)], "query_id long, query string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = mail.keyword_search(postings, stg, queries)
+        assert sorted(map(tuple, found.collect())) == [(i, 1, i, 4) for i in range(n)]
+        nodes, most = [found._jdf.queryExecution().executedPlan()], 0
+        while nodes:
+            node = nodes.pop()
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+            if "Join" in node.nodeName():
+                most = max(most, node.metrics().apply("numOutputRows").value())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert 0 < most < n * n / 4, "a common term brings every document to every query"
